@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fanmart.plans import kyc as kyc_plans
 from fanmart.plans import ledger, marts, pricing, quality, reports
 from fanmart.session import fresh_dir
+from fanmart.sources import staging
 from fanmart.sources.raw import read_raw, read_sources
+from fanmart.sources.schemas import DIM_USER, RAW_TABLES, USER_METRICS
+from fanmart.sources.store import TableStore
 
 
 def _tx(spark: SparkSession, d: str) -> DataFrame:
@@ -162,17 +165,31 @@ def rate_table_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # marts
 
-def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
+def _store(spark: SparkSession, label: str) -> TableStore:
+    return TableStore(spark, fresh_dir(spark, label))
+
+
+def _dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.dim_user(_users(spark, source_dir), _regs(spark, source_dir), _kyc(spark, source_dir))
 
 
+def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and write the user dimension; returns the written rows."""
+    store = _store(spark, "dim-user")
+    return store.write("dim_user", _dim_user(spark, source_dir)).select(*DIM_USER.fieldNames())
+
+
 def user_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim = dim_user(spark, source_dir)
-    return marts.user_metrics(dim, _countries(spark, source_dir), _tx(spark, source_dir), _rates(spark, source_dir))
+    """Build and write the metrics mart, numbered 1..N in user order; returns the written rows."""
+    store = _store(spark, "user-metrics")
+    dim = store.write("dim_user", _dim_user(spark, source_dir))
+    rows = marts.user_metrics_rows(dim, _countries(spark, source_dir), _tx(spark, source_dir),
+                                   _rates(spark, source_dir))
+    return staging.write_user_metrics(rows, store).select(*USER_METRICS.fieldNames())
 
 
 def user_metrics_independent(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim = dim_user(spark, source_dir)
+    dim = _dim_user(spark, source_dir)
     return marts.user_metrics_independent(dim, _countries(spark, source_dir), _tx(spark, source_dir),
                                           _rates(spark, source_dir))
 
@@ -259,3 +276,34 @@ def approx_distinct_traders_daily(spark: SparkSession, source_dir: str) -> DataF
 
 def transaction_sample_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.transaction_sample_by_type(_tx(spark, source_dir))
+
+
+def quarantine_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the clean ledger and the quarantined ids with their reasons; returns the quarantined."""
+    store = _store(spark, "quarantine")
+    clean, bad = quality.quarantine_transactions(_tx(spark, source_dir), _users(spark, source_dir))
+    store.write("fact_transaction_clean", clean)
+    return store.write("fact_transaction_quarantine", bad)
+
+
+# staging and the whole job
+
+def stage_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the six raw tables into a fresh store; one report row per table."""
+    results = staging.stage_sources(read_sources(spark, source_dir), _store(spark, "staging"))
+    return staging.stage_report(spark, results)
+
+
+def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole job into a fresh store: staging, dim_user, then user_metrics."""
+    return staging.build_marts(read_sources(spark, source_dir), _store(spark, "build-marts"))
+
+
+def rerun_build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole job twice into one fresh store and report each table's rows afterwards."""
+    store = _store(spark, "rerun-build-marts")
+    for _ in range(2):
+        staging.build_marts(read_sources(spark, source_dir), store)
+    tables = [*RAW_TABLES, "dim_user", "user_metrics"]
+    counts = [(t, store.row_count(t)) for t in tables]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")

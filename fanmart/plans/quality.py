@@ -75,7 +75,7 @@ def validate_transactions(tx: DataFrame, users: DataFrame) -> DataFrame:
         F.col("user_id").isNull() | F.coalesce(F.col("_unknown"), F.lit(False)),
     ]
     reasons = F.array_compact(F.array(*[F.when(c, F.lit(r)) for c, r in zip(checks, QUARANTINE_RULES)]))
-    return j.drop("_unknown").withColumn("reasons", reasons)
+    return j.withColumn("reasons", reasons).drop("_unknown")
 
 
 def quarantine_transactions(tx: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,0 +1,12 @@
+-- Net holding of each user's favourite-club token.
+WITH u AS (SELECT user_id, NULLIF(favorite_fan_token, '') AS fav FROM stg_user)
+SELECT u.user_id, u.fav AS favorite_club,
+       CAST(SUM(CASE WHEN t.transaction_type = 'D' THEN t.quantity ELSE 0 END)
+          + SUM(CASE WHEN t.transaction_type = 'B' THEN t.quantity ELSE 0 END)
+          - SUM(CASE WHEN t.transaction_type = 'S' THEN t.quantity ELSE 0 END)
+          - SUM(CASE WHEN t.transaction_type = 'W' THEN t.quantity ELSE 0 END) AS BIGINT) AS favorite_club_tokens
+FROM (SELECT DISTINCT id, transaction_timestamp, user_id, NULLIF(transaction_type, '') AS transaction_type,
+        NULLIF(token_code, '') AS token_code, quantity,
+        CASE WHEN isnan(unit_price_chz) THEN NULL ELSE unit_price_chz END AS unit_price_chz
+ FROM fact_transaction) t JOIN u ON t.user_id = u.user_id AND t.token_code = u.fav
+GROUP BY u.user_id, u.fav

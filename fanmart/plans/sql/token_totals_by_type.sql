@@ -1,0 +1,11 @@
+-- Deposited, bought, sold and withdrawn quantity per user and token.
+SELECT user_id, token_code,
+       CAST(SUM(CASE WHEN transaction_type = 'D' THEN quantity ELSE 0 END) AS BIGINT) AS total_deposits,
+       CAST(SUM(CASE WHEN transaction_type = 'B' THEN quantity ELSE 0 END) AS BIGINT) AS total_buys,
+       CAST(SUM(CASE WHEN transaction_type = 'S' THEN quantity ELSE 0 END) AS BIGINT) AS total_sells,
+       CAST(SUM(CASE WHEN transaction_type = 'W' THEN quantity ELSE 0 END) AS BIGINT) AS total_withdrawals
+FROM (SELECT DISTINCT id, transaction_timestamp, user_id, NULLIF(transaction_type, '') AS transaction_type,
+        NULLIF(token_code, '') AS token_code, quantity,
+        CASE WHEN isnan(unit_price_chz) THEN NULL ELSE unit_price_chz END AS unit_price_chz
+ FROM fact_transaction) t
+GROUP BY user_id, token_code
