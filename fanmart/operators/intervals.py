@@ -27,7 +27,8 @@ def bin_by_day(intervals: DataFrame, start: str, end: str, out: str = "_day") ->
             .withColumn(out, F.explode(F.sequence(s.cast("date"), e.cast("date")))))
 
 
-def _exploded_rows(intervals: DataFrame, start: str, end: str) -> int:
+def exploded_rows(intervals: DataFrame, start: str, end: str) -> int:
+    """Rows `bin_by_day` would produce, computed without exploding."""
     s, e = F.col(start), F.col(end)
     days = F.datediff(e.cast("date"), s.cast("date")) + 1
     return intervals.where(well_formed(s, e)).agg(F.coalesce(F.sum(days), F.lit(0))).collect()[0][0]
@@ -45,7 +46,7 @@ def containment_join(points: DataFrame, ts: str, intervals: DataFrame, start: st
     """
     binned = bin_by_day(intervals, start, end, "_iday")
     if broadcast is None:
-        broadcast = _exploded_rows(intervals, start, end) <= BROADCAST_ROW_LIMIT
+        broadcast = exploded_rows(intervals, start, end) <= BROADCAST_ROW_LIMIT
     right = F.broadcast(binned) if broadcast else binned
     left = points.withColumn("_pday", F.col(ts).cast("date"))
     cond = ((left["_pday"] == right["_iday"])

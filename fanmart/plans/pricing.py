@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanmart.functions.expressions import DEPOSIT, TRADE_TYPES, round_money, usd_amount
-from fanmart.operators.intervals import containment_join, well_formed
+from fanmart.operators.intervals import BROADCAST_ROW_LIMIT, exploded_rows, bin_by_day, containment_join, well_formed
 from fanmart.plans.ledger import first_transaction
 from fanmart.sources.raw import nan_as_null
 
@@ -25,6 +25,47 @@ def chz_rates(rates: DataFrame) -> DataFrame:
             .select(F.col("primary_key").alias("rate_primary_key"), "valid_from", "valid_to", "usd_rate"))
 
 
+def rate_pieces(rates: DataFrame) -> DataFrame:
+    """The CHZ rate in force as disjoint pieces of time: `lo`, `hi` and `usd_rate`.
+
+    Every start and end of a usable CHZ interval is a boundary.  Each
+    boundary is a closed point piece [b, b]; each stretch between two
+    consecutive boundaries is an open piece (b, next).  No interval ends
+    inside an open piece, so an interval covers a piece entirely or not at
+    all, and the piece takes the covering interval with the latest start,
+    then the largest key.  An instant falls in at most one piece, so a
+    lookup needs no ranking afterwards (which a stream-static join cannot
+    do).  The boundary list is as long as the rate table, a fixed-size
+    dimension, so ordering it in one partition is cheap.
+    """
+    chz = chz_rates(rates).where(well_formed(F.col("valid_from"), F.col("valid_to")))
+    bounds = chz.select(F.col("valid_from").alias("b")).union(chz.select(F.col("valid_to").alias("b"))).distinct()
+    nxt = bounds.withColumn("nb", F.lead("b").over(Window.orderBy("b")))
+    points = nxt.select(F.col("b").alias("lo"), F.col("b").alias("hi"), F.lit(True).alias("closed"))
+    opens = nxt.where(F.col("nb").isNotNull()).select(F.col("b").alias("lo"), F.col("nb").alias("hi"),
+                                                     F.lit(False).alias("closed"))
+    pieces = points.unionByName(opens).withColumn("_p", F.col("lo"))
+    cover = containment_join(pieces, "_p", chz, "valid_from", "valid_to").where(F.col("hi") <= F.col("valid_to"))
+    best = cover.groupBy("lo", "hi", "closed").agg(F.max(F.struct("valid_from", "rate_primary_key", "usd_rate")).alias("_r"))
+    return best.select("lo", "hi", "closed", F.col("_r.rate_primary_key").alias("rate_primary_key"),
+                       F.col("_r.usd_rate").alias("usd_rate"))
+
+
+def lookup_rate_in_force(points: DataFrame, ts: str, pieces: DataFrame, how: str = "left") -> DataFrame:
+    """Attach `rate_primary_key` and `usd_rate` in force at `ts` using disjoint rate pieces.
+
+    Works on streaming `points` too (a stream-static join).  The piece table
+    is broadcast only when its exploded size passes the row limit check.
+    """
+    binned = bin_by_day(pieces, "lo", "hi", "_iday")
+    right = F.broadcast(binned) if exploded_rows(pieces, "lo", "hi") <= BROADCAST_ROW_LIMIT else binned
+    left = points.withColumn("_pday", F.col(ts).cast("date"))
+    t = left[ts]
+    inside = F.when(right["closed"], t == right["lo"]).otherwise((right["lo"] < t) & (t < right["hi"]))
+    j = left.join(right, (left["_pday"] == right["_iday"]) & inside, how)
+    return j.select(*[left[c] for c in points.columns], right["rate_primary_key"], right["usd_rate"])
+
+
 def transactions_usd_value(tx: DataFrame, rates: DataFrame) -> DataFrame:
     """Every distinct transaction with the CHZ rate in force at its instant and its USD value.
 
