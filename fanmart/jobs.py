@@ -307,3 +307,30 @@ def rerun_build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = [*RAW_TABLES, "dim_user", "user_metrics"]
     counts = [(t, store.row_count(t)) for t in tables]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# analytics
+
+def fifo_realized_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fanmart.plans import analytics
+
+    return analytics.fifo_realized_pnl(_tx(spark, source_dir), _rates(spark, source_dir))
+
+
+def user_activity_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fanmart.plans import analytics
+
+    return analytics.user_activity_segments(_users(spark, source_dir), _tx(spark, source_dir))
+
+
+def conversion_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fanmart.plans import analytics
+
+    return analytics.conversion_propensity(_users(spark, source_dir), _regs(spark, source_dir),
+                                           _kyc(spark, source_dir), _tx(spark, source_dir))
+
+
+def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    from fanmart.plans import analytics
+
+    return analytics.transaction_anomaly_scores(_tx(spark, source_dir), _rates(spark, source_dir))
