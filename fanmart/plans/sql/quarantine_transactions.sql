@@ -6,6 +6,6 @@ c AS (SELECT id, list_filter([
         CASE WHEN token_code IS NULL OR NOT regexp_full_match(token_code, '[A-Z]{2,10}') THEN 'bad_token' END,
         CASE WHEN quantity IS NULL OR quantity <= 0 THEN 'bad_quantity' END,
         CASE WHEN unit_price_chz IS NULL OR isnan(unit_price_chz) OR unit_price_chz <= 0 THEN 'bad_price' END,
-        CASE WHEN user_id IS NULL OR user_id NOT IN (SELECT user_id FROM stg_user) THEN 'unknown_user' END], x -> x IS NOT NULL) AS reasons
+        CASE WHEN user_id IS NULL OR user_id NOT IN (SELECT user_id FROM stg_user) THEN 'unknown_user' END], lambda x: x IS NOT NULL) AS reasons
       FROM t)
 SELECT id, reasons FROM c WHERE len(reasons) > 0

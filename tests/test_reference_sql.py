@@ -7,7 +7,7 @@ from fanmart.plans import reference_sql, reference_sql_names
 from tests.support import assert_same_rows, duck_rows, spark_rows
 
 # Jobs whose result is returned by another job name in `fanmart.jobs`.
-NOT_PLAIN_JOBS = {"quarantine_transactions"}
+NOT_PLAIN_JOBS: set[str] = set()
 
 
 @pytest.mark.parametrize("name", [n for n in reference_sql_names() if n not in NOT_PLAIN_JOBS])
