@@ -32,6 +32,11 @@ def current_kyc(kyc: DataFrame) -> DataFrame:
                        F.col("updated_at").alias("last_updated_at"))
 
 
+def kept_levels(kyc: DataFrame) -> DataFrame:
+    """All verification rows with the level read as a whole number (null when it is not one)."""
+    return kyc.select("id", "user_id", F.trim(F.col("kyc_level")).try_cast("int").alias("kyc_level"), "updated_at")
+
+
 def kept_history(kyc: DataFrame) -> DataFrame:
     """Verification rows with a user and a time, the level read as a whole number."""
     k = kyc.where(F.col("user_id").isNotNull() & F.col("updated_at").isNotNull())

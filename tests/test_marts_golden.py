@@ -89,3 +89,33 @@ def test_result_does_not_depend_on_partitioning(spark):
     m = marts.user_metrics(dim, shuffled["dim_country"], shuffled["fact_transaction"],
                            shuffled["dim_conversion_rate"])
     assert_same_rows(spark_rows(m), golden.EXPECTED_USER_METRICS)
+
+
+def test_kyc_order_options(spark):
+    t = golden.frames(spark)
+    levels = {}
+    for order in ("text", "numeric", "latest"):
+        dim = marts.dim_user(t["stg_user"], t["str_user_registration"], t["stg_user_kyc"], kyc_order=order)
+        levels[order] = {r["user_id"]: r["current_kyc"] for r in dim.collect()}
+    assert levels["text"][2] == 9 and levels["numeric"][2] == 10 and levels["latest"][2] == 10
+    assert levels["text"][1] == 2 and levels["latest"][1] == 1
+    assert levels["text"][3] is None and levels["numeric"][3] == 3
+
+
+def test_serial_user_keys(spark):
+    t = golden.frames(spark)
+    users = t["stg_user"].withColumn("user_id", F.col("user_id") + 100)
+    dim = marts.dim_user(users, t["str_user_registration"], t["stg_user_kyc"], user_key="serial")
+    assert sorted(r["user_id"] for r in dim.collect()) == list(range(1, 8))
+
+
+def test_metric_options(spark):
+    t = golden.frames(spark)
+    dim = marts.dim_user(t["stg_user"], t["str_user_registration"], t["stg_user_kyc"])
+    rows = marts.user_metrics_rows(dim, t["dim_country"], t["fact_transaction"], t["dim_conversion_rate"],
+                                   country_join="left", closed="left", open_ended=True)
+    got = {r["username"]: r for r in rows.collect()}
+    assert "dee" in got
+    assert rows.where(F.col("username") == "ben").count() == 1
+    assert got["ben"]["conversion_amount_usd"] == 25.0
+    assert got["fay"]["conversion_date"] is not None
