@@ -95,24 +95,88 @@ def sequence_numbers(df: DataFrame, lead: Column, order: Sequence[Column], out:
     return numbered.drop("_lead", "_bucket", "_offset")
 
 
+def _chunk_join(rows: DataFrame, table: DataFrame, group: Sequence[str]) -> DataFrame:
+    cond = [rows[g].eqNullSafe(table[g]) for g in [*group, "_chunk"]]
+    extra = [c for c in table.columns if c not in (*group, "_chunk")]
+    return rows.join(table, cond, "left").select(rows["*"], *[table[c] for c in extra])
+
+
 def running_total(df: DataFrame, group: Sequence[str], chunk: Column, order: Sequence[Column],
-                  value: Column, out: str) -> DataFrame:
-    """Per-group cumulative sum of `value` in `order`, row by row.
+                  value: Column, out: str, how: str = "sum") -> DataFrame:
+    """Per-group running sum (or minimum) of `value` in `order`, row by row.
 
     `chunk` is an order-preserving coarse key inside each group (for example
-    the hour of a timestamp).  Each (group, chunk) is summed locally; the
-    chunk totals, a much smaller table, get their running offsets per group;
-    the offsets join back on (group, chunk).  A group larger than one task
-    can hold is therefore split across as many tasks as it has chunks.
+    the hour of a timestamp).  Each (group, chunk) is accumulated locally;
+    the chunk totals, a much smaller table, get their running offsets per
+    group; the offsets join back on (group, chunk).  A group larger than
+    one task can hold is therefore split across as many tasks as it has
+    chunks.  Nulls are skipped, as in SQL aggregates.
     """
+    agg, combine = (F.sum, lambda a, b: a + F.coalesce(b, F.lit(0))) if how == "sum" else \
+        (F.min, lambda a, b: F.least(a, b))
     keyed = df.withColumn("_chunk", chunk).withColumn("_v", value)
     local_w = (Window.partitionBy(*group, "_chunk").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = keyed.withColumn("_local", F.sum("_v").over(local_w))
-    totals = keyed.groupBy(*group, "_chunk").agg(F.sum("_v").alias("_t"))
+    local = keyed.withColumn("_local", agg("_v").over(local_w))
+    totals = keyed.groupBy(*group, "_chunk").agg(agg("_v").alias("_t"))
     prior = (Window.partitionBy(*group).orderBy(F.col("_chunk").asc_nulls_last())
              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*group, "_chunk", F.coalesce(F.sum("_t").over(prior), F.lit(0)).alias("_off"))
-    cond = [local[g].eqNullSafe(offsets[g]) for g in group] + [local["_chunk"].eqNullSafe(offsets["_chunk"])]
-    joined = local.join(offsets, cond, "inner").select(local["*"], offsets["_off"])
-    return joined.withColumn(out, (F.col("_local") + F.col("_off")).cast("long")).drop("_chunk", "_v", "_local", "_off")
+    offsets = totals.select(*group, "_chunk", agg("_t").over(prior).alias("_off"))
+    joined = _chunk_join(local, offsets, group)
+    result = combine(F.col("_local"), F.col("_off")) if how == "sum" else \
+        F.coalesce(F.least(F.col("_local"), F.col("_off")), F.col("_local"), F.col("_off"))
+    return joined.withColumn(out, result).drop("_chunk", "_v", "_local", "_off")
+
+
+def neighbour(df: DataFrame, group: Sequence[str], chunk: Column, order: Sequence[Column],
+              cols: Sequence[str], direction: str = "next", prefix: str = "next_") -> DataFrame:
+    """Values of `cols` from the next (or previous) row of the same group in `order`.
+
+    Inside a (group, chunk) this is `lead`/`lag`; at a chunk's edge the
+    value comes from the first (or last) row of the nearest non-empty chunk,
+    found on the small table of per-chunk edge rows.  `order` must be
+    compatible with `chunk` (rows of an earlier chunk sort first).
+    """
+    keyed = df.withColumn("_chunk", chunk)
+    w = Window.partitionBy(*group, "_chunk").orderBy(*order)
+    step = F.lead if direction == "next" else F.lag
+    for c in cols:
+        keyed = keyed.withColumn(f"{prefix}{c}", step(c).over(w))
+    keyed = keyed.withColumn("_edge", step(F.lit(1)).over(w).isNull())
+    edge_row = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in cols])
+    edges = keyed.groupBy(*group, "_chunk").agg(
+        (F.min(edge_row) if direction == "next" else F.max(edge_row)).alias("_e"))
+    cw = Window.partitionBy(*group).orderBy(F.col("_chunk").asc_nulls_last())
+    carry = edges.select(*group, "_chunk", step("_e").over(cw).alias("_carry"))
+    joined = _chunk_join(keyed, carry, group)
+    for c in cols:
+        joined = joined.withColumn(f"{prefix}{c}", F.when(F.col("_edge"), F.col(f"_carry.{c}"))
+                                   .otherwise(F.col(f"{prefix}{c}")))
+    return joined.drop("_chunk", "_edge", "_carry")
+
+
+def fill_forward(df: DataFrame, group: Sequence[str], chunk: Column, order: Sequence[Column],
+                 cols: Sequence[str], prefix: str = "filled_") -> DataFrame:
+    """For each row, the latest non-null value of each of `cols` at or before it in its group.
+
+    Within a (group, chunk) this is `last(..., ignorenulls)`; values missing
+    there come from the latest earlier chunk holding one, found on the
+    small table of per-chunk last values.
+    """
+    keyed = df.withColumn("_chunk", chunk)
+    w = (Window.partitionBy(*group, "_chunk").orderBy(*order)
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for c in cols:
+        keyed = keyed.withColumn(f"{prefix}{c}", F.last(c, ignorenulls=True).over(w))
+    ordering = [o.alias(f"_o{i}") for i, o in enumerate(order)]
+    lasts = keyed.groupBy(*group, "_chunk").agg(
+        *[F.max(F.when(F.col(c).isNotNull(), F.struct(*ordering, F.col(c).alias("v")))).alias(f"_l_{c}")
+          for c in cols])
+    cw = (Window.partitionBy(*group).orderBy(F.col("_chunk").asc_nulls_last())
+          .rowsBetween(Window.unboundedPreceding, -1))
+    carry = lasts.select(*group, "_chunk", *[F.last(F.col(f"_l_{c}.v"), ignorenulls=True).over(cw).alias(f"_c_{c}")
+                                            for c in cols])
+    joined = _chunk_join(keyed, carry, group)
+    for c in cols:
+        joined = joined.withColumn(f"{prefix}{c}", F.coalesce(F.col(f"{prefix}{c}"), F.col(f"_c_{c}")))
+    return joined.drop("_chunk", *[f"_c_{c}" for c in cols])

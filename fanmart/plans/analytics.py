@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanmart.functions.expressions import BUY, DEPOSIT, LEDGER_TYPES, SELL, TRADE_TYPES, elapsed_days, elapsed_seconds
+from fanmart.operators.relational import fill_forward, neighbour, running_total
 from fanmart.plans.kyc import current_kyc
 from fanmart.plans.pricing import lookup_rate_in_force, rate_pieces
 from fanmart.sources.raw import nan_as_null, normalize_missing
@@ -26,7 +27,11 @@ def _fifo_trades(tx: DataFrame) -> DataFrame:
                     F.col("quantity").cast("long").alias("qty"), F.col("unit_price_chz").alias("price"))
 
 
-def fifo_realized_pnl(tx: DataFrame, rates: DataFrame) -> DataFrame:
+# Units of quantity per chunk of the matching axis; bounds the rows one task orders.
+AXIS_CHUNK_UNITS = 1_000_000
+
+
+def fifo_realized_pnl(tx: DataFrame, rates: DataFrame, axis_chunk_units: int = AXIS_CHUNK_UNITS) -> DataFrame:
     """Realised profit per user and token, sells matched against earlier buys first in, first out.
 
     Quantities are laid on one axis per (user, token): buy lots occupy
@@ -38,47 +43,52 @@ def fifo_realized_pnl(tx: DataFrame, rates: DataFrame) -> DataFrame:
     boundary pairs each matched unit with its buy lot, and each piece is
     valued at both legs' CHZ prices and the CHZ rates in force at their times.
     Sell quantity beyond earlier buys stays unmatched.
+
+    Every running sum, running minimum, neighbour and fill is chunked (by
+    day in time, by `axis_chunk_units` on the quantity axis), so a hot
+    (user, token) pair is spread over many tasks.
     """
     t = _fifo_trades(tx)
-    pieces = rate_pieces(rates)
-    t = lookup_rate_in_force(t, "transaction_timestamp", pieces, how="left").withColumnRenamed("usd_rate", "rate")
+    t = lookup_rate_in_force(t, "transaction_timestamp", rate_pieces(rates), how="left").withColumnRenamed(
+        "usd_rate", "rate")
     grp = ["user_id", "token_code"]
-    order = Window.partitionBy(*grp).orderBy("transaction_timestamp", "id")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    day = F.date_format("transaction_timestamp", "yyyy-MM-dd")
+    order = [F.col("transaction_timestamp"), F.col("id")]
     is_buy, is_sell = F.col("transaction_type") == BUY, F.col("transaction_type") == SELL
-    t = (t.withColumn("cum_buy", F.sum(F.when(is_buy, F.col("qty")).otherwise(0)).over(upto))
-         .withColumn("cum_sell", F.sum(F.when(is_sell, F.col("qty")).otherwise(0)).over(upto))
-         .withColumn("slack", F.min(F.when(is_sell, F.col("cum_buy") - F.col("cum_sell"))).over(upto)))
-    buys = t.where(is_buy).select(*grp, (F.col("cum_buy") - F.col("qty")).alias("pos"),
+    t = running_total(t, grp, day, order, F.when(is_buy, F.col("qty")).otherwise(0), "cum_buy")
+    t = running_total(t, grp, day, order, F.when(is_sell, F.col("qty")).otherwise(0), "cum_sell")
+    t = running_total(t, grp, day, order, F.when(is_sell, F.col("cum_buy") - F.col("cum_sell")), "slack", how="min")
+    buys = t.where(is_buy).select(*grp, (F.col("cum_buy") - F.col("qty")).alias("pos"), F.lit(0).alias("_kind"),
                                   F.col("price").alias("b_price"), F.col("rate").alias("b_rate"),
                                   F.lit(None).cast("double").alias("s_price"), F.lit(None).cast("double").alias("s_rate"),
                                   F.lit(None).cast("long").alias("s_end"))
     sells = t.where(is_sell).withColumn("m_end", F.col("cum_sell") + F.least(F.lit(0), F.col("slack")))
-    sells = sells.withColumn("m_start", F.coalesce(F.lag("m_end").over(Window.partitionBy(*grp).orderBy(
-        "transaction_timestamp", "id")), F.lit(0)))
-    sell_starts = sells.select(*grp, F.col("m_start").alias("pos"), F.lit(None).cast("double").alias("b_price"),
-                               F.lit(None).cast("double").alias("b_rate"), F.col("price").alias("s_price"),
-                               F.col("rate").alias("s_rate"), F.col("m_end").alias("s_end"))
-    sell_ends = sells.select(*grp, F.col("m_end").alias("pos"), *[F.lit(None).cast(ty).alias(c) for c, ty in
-                             [("b_price", "double"), ("b_rate", "double"), ("s_price", "double"),
-                              ("s_rate", "double"), ("s_end", "long")]])
+    sells = neighbour(sells, grp, day, order, ["m_end"], "previous", "prev_") \
+        .withColumn("m_start", F.coalesce(F.col("prev_m_end"), F.lit(0)))
+    sells = sells.where(F.col("m_end") > F.col("m_start"))
+    sell_starts = sells.select(*grp, F.col("m_start").alias("pos"), F.lit(2).alias("_kind"),
+                               F.lit(None).cast("double").alias("b_price"), F.lit(None).cast("double").alias("b_rate"),
+                               F.col("price").alias("s_price"), F.col("rate").alias("s_rate"),
+                               F.col("m_end").alias("s_end"))
+    sell_ends = sells.select(*grp, F.col("m_end").alias("pos"), F.lit(1).alias("_kind"),
+                             *[F.lit(None).cast(ty).alias(c) for c, ty in
+                               [("b_price", "double"), ("b_rate", "double"), ("s_price", "double"),
+                                ("s_rate", "double"), ("s_end", "long")]])
     points = buys.unionByName(sell_starts).unionByName(sell_ends)
-    axis = Window.partitionBy(*grp).orderBy("pos", F.col("s_end").asc_nulls_first())
-    filled = axis.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seg = points.select(
-        *grp, "pos", F.lead("pos").over(axis).alias("next"),
-        F.last("b_price", ignorenulls=True).over(filled).alias("bp"),
-        F.last("b_rate", ignorenulls=True).over(filled).alias("br"),
-        F.last("s_price", ignorenulls=True).over(filled).alias("sp"),
-        F.last("s_rate", ignorenulls=True).over(filled).alias("sr"),
-        F.last("s_end", ignorenulls=True).over(filled).alias("se"))
-    matched = seg.where(F.col("next").isNotNull() & (F.col("next") > F.col("pos")) & (F.col("se") > F.col("pos")))
-    length = F.col("next") - F.col("pos")
-    usd_piece = length * (F.col("sp") * F.col("sr") - F.col("bp") * F.col("br"))
+    axis_chunk = F.floor(F.col("pos") / F.lit(axis_chunk_units))
+    axis_order = [F.col("pos"), F.col("_kind"), F.col("s_end")]
+    points = neighbour(points, grp, axis_chunk, axis_order, ["pos"], "next", "next_")
+    seg = fill_forward(points, grp, axis_chunk, axis_order, ["b_price", "b_rate", "s_price", "s_rate", "s_end"],
+                       prefix="f_")
+    matched = seg.where(F.col("next_pos").isNotNull() & (F.col("next_pos") > F.col("pos"))
+                        & (F.col("f_s_end") > F.col("pos")))
+    length = F.col("next_pos") - F.col("pos")
+    bp, br, sp, sr = F.col("f_b_price"), F.col("f_b_rate"), F.col("f_s_price"), F.col("f_s_rate")
+    usd_piece = length * (sp * sr - bp * br)
     per_pair = matched.groupBy(*grp).agg(
         F.sum(length).cast("long").alias("matched_quantity"),
-        F.sum(length * F.col("bp")).alias("cost_chz"),
-        F.sum(length * F.col("sp")).alias("proceeds_chz"),
+        F.sum(length * bp).alias("cost_chz"),
+        F.sum(length * sp).alias("proceeds_chz"),
         F.sum(usd_piece).alias("realized_pnl_usd"),
         F.sum(F.when(usd_piece.isNotNull(), length)).cast("long").alias("usd_priced_quantity"))
     sold = t.where(is_sell).groupBy(*grp).agg(F.sum("qty").cast("long").alias("sold_quantity"))

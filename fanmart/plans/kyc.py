@@ -8,11 +8,11 @@ read levels as numbers instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanmart.functions.expressions import WITHDRAWAL, level_as_int
-from fanmart.operators.relational import top_per_group
+from fanmart.operators.relational import neighbour, top_per_group
 from fanmart.sources.raw import normalize_missing
 
 
@@ -44,23 +44,30 @@ def kept_history(kyc: DataFrame) -> DataFrame:
                     F.trim(F.col("kyc_level")).try_cast("int").alias("kyc_level"), "updated_at")
 
 
-def _history_order() -> Window:
-    return Window.partitionBy("user_id").orderBy("updated_at", "kyc_id")
+# A user's history is ordered by time, then record id, and cut into calendar
+# months so that one user's records never have to fit in a single task.
+def _history_order():
+    return [F.col("updated_at"), F.col("kyc_id")]
+
+
+def _month(col: str = "updated_at"):
+    return F.date_format(F.col(col), "yyyy-MM")
 
 
 def kyc_level_intervals(kyc: DataFrame) -> DataFrame:
     """Each record's level holds from its time until the user's next record."""
-    h = kept_history(kyc)
+    h = neighbour(kept_history(kyc), ["user_id"], _month(), _history_order(), ["updated_at"], "next", "next_")
     return h.select("kyc_id", "user_id", "kyc_level", F.col("updated_at").alias("valid_from"),
-                    F.lead("updated_at").over(_history_order()).alias("valid_to"))
+                    F.col("next_updated_at").alias("valid_to"))
 
 
 def kyc_downgrades(kyc: DataFrame) -> DataFrame:
     """Records whose level is numerically lower than the user's previous record."""
-    h = kept_history(kyc).withColumn("previous_level", F.lag("kyc_level").over(_history_order()))
-    return h.where(F.col("previous_level").isNotNull() & F.col("kyc_level").isNotNull()
-                   & (F.col("kyc_level") < F.col("previous_level"))) \
-        .select("kyc_id", "user_id", "updated_at", "previous_level", F.col("kyc_level").alias("new_level"))
+    h = neighbour(kept_history(kyc), ["user_id"], _month(), _history_order(), ["kyc_level"], "previous", "prev_")
+    return h.where(F.col("prev_kyc_level").isNotNull() & F.col("kyc_level").isNotNull()
+                   & (F.col("kyc_level") < F.col("prev_kyc_level"))) \
+        .select("kyc_id", "user_id", "updated_at", F.col("prev_kyc_level").alias("previous_level"),
+                F.col("kyc_level").alias("new_level"))
 
 
 def current_kyc_latest(kyc: DataFrame) -> DataFrame:

@@ -57,11 +57,13 @@ def test_fifo_matches_lot_queue(spark):
     rows_delivered = rows + rows[:10]
     tx = spark.createDataFrame(rows_delivered, FACT_TRANSACTION)
     rates = spark.createDataFrame([(1, "CHZ", T0, T0 + dt.timedelta(days=10), 0.1)], DIM_CONVERSION_RATE)
+    # a tiny axis chunk forces every chunk boundary case
+    result = fifo_realized_pnl(tx, rates, axis_chunk_units=7).collect()
     got = {(r["user_id"], r["token_code"]): (r["sold_quantity"], r["matched_quantity"],
                                              None if r["realized_pnl_chz"] is None else round(r["realized_pnl_chz"], 6))
-           for r in fifo_realized_pnl(tx, rates).collect()}
+           for r in result}
     assert got == _fifo_brute(rows)
-    usd = {(r["user_id"], r["token_code"]): r["realized_pnl_usd"] for r in fifo_realized_pnl(tx, rates).collect()}
+    usd = {(r["user_id"], r["token_code"]): r["realized_pnl_usd"] for r in result}
     for key, (_, matched, pnl) in got.items():
         if matched:
             assert abs(usd[key] - pnl * 0.1) < 1e-6

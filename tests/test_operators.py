@@ -136,3 +136,38 @@ def test_level_as_int(spark):
     bad = spark.createDataFrame([("2.0",)], "l string").select(level_as_int(F.col("l")))
     with pytest.raises(PySparkException):
         bad.collect()
+
+
+def test_neighbour_and_fill_forward_across_chunks(spark):
+    from fanmart.operators.relational import fill_forward, neighbour
+
+    rnd = random.Random(9)
+    rows = [(f"r{i:04d}", rnd.choice([1, 2]), h(rnd.randint(0, 200) / 3), None if rnd.random() < 0.6 else rnd.randint(0, 9))
+            for i in range(300)]
+    df = spark.createDataFrame(rows, "id string, g long, ts timestamp_ntz, v long")
+    chunk = F.date_format("ts", "yyyy-MM-dd HH")
+    order = [F.col("ts"), F.col("id")]
+    nxt = {r["id"]: r["next_id"] for r in neighbour(df, ["g"], chunk, order, ["id"]).collect()}
+    prv = {r["id"]: r["prev_id"] for r in neighbour(df, ["g"], chunk, order, ["id"], "previous", "prev_").collect()}
+    fil = {r["id"]: r["filled_v"] for r in fill_forward(df, ["g"], chunk, order, ["v"]).collect()}
+    for g in (1, 2):
+        seq = sorted((r for r in rows if r[1] == g), key=lambda r: (r[2], r[0]))
+        last = None
+        for i, r in enumerate(seq):
+            assert nxt[r[0]] == (seq[i + 1][0] if i + 1 < len(seq) else None)
+            assert prv[r[0]] == (seq[i - 1][0] if i else None)
+            last = r[3] if r[3] is not None else last
+            assert fil[r[0]] == last
+
+
+def test_running_minimum_across_chunks(spark):
+    rnd = random.Random(4)
+    rows = [(f"r{i:04d}", 1, h(rnd.randint(0, 100) / 2), rnd.randint(-50, 50)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id string, g long, ts timestamp_ntz, v long")
+    out = running_total(df, ["g"], F.date_format("ts", "yyyy-MM-dd HH"), [F.col("ts"), F.col("id")],
+                        F.col("v"), "m", how="min")
+    got = {r["id"]: r["m"] for r in out.collect()}
+    cur = None
+    for r in sorted(rows, key=lambda r: (r[2], r[0])):
+        cur = r[3] if cur is None else min(cur, r[3])
+        assert got[r[0]] == cur
