@@ -27,8 +27,28 @@ def bin_by_day(intervals: DataFrame, start: str, end: str, out: str = "_day") ->
             .withColumn(out, F.explode(F.sequence(s.cast("date"), e.cast("date")))))
 
 
+_SIZE_CACHE: dict[tuple, int] = {}
+
+
 def exploded_rows(intervals: DataFrame, start: str, end: str) -> int:
-    """Rows `bin_by_day` would produce, computed without exploding."""
+    """Rows `bin_by_day` would produce, computed without exploding.
+
+    The count is remembered per plan and input files, so repeated joins
+    against the same rate table in one session check its size once.
+    """
+    try:
+        key = (intervals.semanticHash(), tuple(sorted(intervals.inputFiles())), start, end)
+    except Exception:
+        key = None
+    if key is not None and key in _SIZE_CACHE:
+        return _SIZE_CACHE[key]
+    n = _count_exploded(intervals, start, end)
+    if key is not None:
+        _SIZE_CACHE[key] = n
+    return n
+
+
+def _count_exploded(intervals: DataFrame, start: str, end: str) -> int:
     s, e = F.col(start), F.col(end)
     days = F.datediff(e.cast("date"), s.cast("date")) + 1
     return intervals.where(well_formed(s, e)).agg(F.coalesce(F.sum(days), F.lit(0))).collect()[0][0]

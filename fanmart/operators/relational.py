@@ -45,15 +45,15 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
 
 
-def _boundaries(df: DataFrame, lead: str, rows_per_bucket: int, max_buckets: int) -> list[float]:
-    """Approximate quantile boundaries of `lead`, sized for `rows_per_bucket` rows each."""
+def _boundaries(df: DataFrame, lead: str, rows_per_bucket: int, max_buckets: int) -> tuple[int, list[float]]:
+    """Row count and approximate quantile boundaries of `lead`, sized for `rows_per_bucket` rows each."""
     n = df.count()
     buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
     if buckets == 1:
-        return []
+        return n, []
     probes = [i / buckets for i in range(1, buckets)]
     qs = df.agg(F.percentile_approx(lead, probes, max(10_000, 4 * buckets)).alias("q")).collect()[0]["q"]
-    return sorted({float(v) for v in (qs or []) if v is not None and not math.isnan(v)})
+    return n, sorted({float(v) for v in (qs or []) if v is not None and not math.isnan(v)})
 
 
 def bucket_of(df: DataFrame, lead: str, splits: Sequence[float], out: str) -> DataFrame:
@@ -84,7 +84,10 @@ def sequence_numbers(df: DataFrame, lead: Column, order: Sequence[Column], out:
     most `max_buckets + 2` rows, which bounds its broadcast.
     """
     keyed = df.withColumn("_lead", lead.cast("double"))
-    splits = _boundaries(keyed, "_lead", rows_per_bucket, max_buckets)
+    n, splits = _boundaries(keyed, "_lead", rows_per_bucket, max_buckets)
+    if n <= rows_per_bucket:
+        # at most rows_per_bucket rows: one ordered partition is within bounds
+        return keyed.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long")).drop("_lead")
     keyed = bucket_of(keyed, "_lead", splits, "_bucket")
     counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,17 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fanmart.plans.marts import metric_rows_from_summaries
-from fanmart.plans.summaries import (
-    merge_pair_summaries,
-    merge_user_summaries,
-    pair_summary,
-    seen_ids,
-    user_summary,
-)
+from fanmart.plans.summaries import merge_pair_summaries, pair_summary, seen_ids, users_from_pairs
 from fanmart.sources.raw import normalize_missing
 from fanmart.sources.store import TableStore
 
-STATE_TABLES = ("metrics_pairs", "metrics_users", "metrics_ids")
+STATE_TABLES = ("metrics_pairs", "metrics_ids")
 
 
 def apply_batch(store: TableStore, batch: DataFrame) -> None:
@@ -31,13 +25,11 @@ def apply_batch(store: TableStore, batch: DataFrame) -> None:
     if store.exists("metrics_ids"):
         rows = rows.join(store.read("metrics_ids"), "id", "left_anti")
     rows = rows.dropDuplicates(["id"])
-    pairs, users, ids = pair_summary(rows), user_summary(rows), seen_ids(rows)
+    pairs, ids = pair_summary(rows), seen_ids(rows)
     if store.exists("metrics_pairs"):
         pairs = merge_pair_summaries(store.read("metrics_pairs"), pairs)
-        users = merge_user_summaries(store.read("metrics_users"), users)
         ids = store.read("metrics_ids").unionByName(ids)
     store.write("metrics_pairs", pairs)
-    store.write("metrics_users", users)
     store.write("metrics_ids", ids)
 
 
@@ -47,6 +39,6 @@ def refresh_user_metrics(store: TableStore, batch: DataFrame, dim: DataFrame, co
     from fanmart.sources.staging import write_user_metrics
 
     apply_batch(store, batch)
-    rows = metric_rows_from_summaries(dim, countries, store.read("metrics_pairs"), store.read("metrics_users"),
-                                      rates)
+    pairs = store.read("metrics_pairs")
+    rows = metric_rows_from_summaries(dim, countries, pairs, users_from_pairs(pairs), rates)
     return write_user_metrics(rows, store)

@@ -33,20 +33,31 @@ def _terms(kind: Column, qty: Column) -> dict[str, Column]:
 
 
 def pair_summary(tx: DataFrame) -> DataFrame:
-    """Per (user_id, token_code) of distinct transactions: sums and non-null term counts."""
+    """Per (user_id, token_code) of distinct transactions: sums, non-null term counts,
+    and the pair's first transaction and last deposit (see `user_summary`).
+
+    The ledger is deduplicated once and reduced once; per-user values come
+    from this much smaller table.
+    """
     t = tx.dropDuplicates(["id"])
     terms = _terms(F.col("transaction_type"), F.col("quantity"))
     aggs = []
     for name, term in terms.items():
         aggs += [F.sum(term).cast("long").alias(f"{name}_sum"), F.count(term).alias(f"{name}_n")]
-    return t.groupBy("user_id", "token_code").agg(*aggs)
+    return t.groupBy("user_id", "token_code").agg(*aggs, *_first_last())
 
 
 def merge_pair_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
     """Summary of the union of two disjoint batches."""
     cols = [c for n in SUM_TERMS for c in (f"{n}_sum", f"{n}_n")]
     return a.unionByName(b).groupBy("user_id", "token_code").agg(
-        *[F.sum(c).cast("long").alias(c) for c in cols])
+        *[F.sum(c).cast("long").alias(c) for c in cols],
+        F.min("first").alias("first"), F.max("last_deposit").alias("last_deposit"))
+
+
+def users_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Per user: first transaction and last deposit over all the user's pairs."""
+    return pairs.groupBy("user_id").agg(F.min("first").alias("first"), F.max("last_deposit").alias("last_deposit"))
 
 
 def _total(name: str) -> Column:
@@ -70,19 +81,18 @@ def traded_from_pairs(pairs: DataFrame) -> DataFrame:
 FIRST_FIELDS = ["id", "transaction_timestamp", "transaction_type", "token_code", "quantity", "unit_price_chz"]
 
 
-def user_summary(tx: DataFrame) -> DataFrame:
-    """Per user_id: the first transaction (null times last, then smallest id) and the last deposit."""
+def _first_last():
     ts = F.col("transaction_timestamp")
     first = F.struct(ts.isNull().alias("_late"), ts.alias("transaction_timestamp"), F.col("id"),
                      *[F.col(c) for c in FIRST_FIELDS if c not in ("id", "transaction_timestamp")])
     dep = F.when(F.col("transaction_type") == DEPOSIT,
                  F.struct(ts.isNull().alias("_late"), ts.alias("transaction_timestamp"), F.col("id")))
-    return tx.groupBy("user_id").agg(F.min(first).alias("first"), F.max(dep).alias("last_deposit"))
+    return [F.min(first).alias("first"), F.max(dep).alias("last_deposit")]
 
 
-def merge_user_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).groupBy("user_id").agg(F.min("first").alias("first"),
-                                                   F.max("last_deposit").alias("last_deposit"))
+def user_summary(tx: DataFrame) -> DataFrame:
+    """Per user_id: the first transaction (null times last, then smallest id) and the last deposit."""
+    return tx.groupBy("user_id").agg(*_first_last())
 
 
 def seen_ids(tx: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parqu
     schema = RAW_SCHEMAS[table]
     path = f"{source_dir.rstrip('/')}/{table}.{fmt}" if fmt == "parquet" else f"{source_dir.rstrip('/')}/{table}"
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        # the declared schema spares footer inference; columns bind by name, case-insensitively
+        df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
         df = spark.read.option("header", True).csv(path)
     else:
