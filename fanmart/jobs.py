@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fanmart.plans import kyc as kyc_plans
-from fanmart.plans import ledger, marts, pricing, quality, reports
+from fanmart.plans import ledger, marts, pricing, quality, reports, summaries
 from fanmart.session import fresh_dir
 from fanmart.sources import staging
 from fanmart.sources.raw import read_raw, read_sources
@@ -183,15 +183,18 @@ def user_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the metrics mart, numbered 1..N in user order; returns the written rows."""
     store = _store(spark, "user-metrics")
     dim = store.write("dim_user", _dim_user(spark, source_dir))
-    rows = marts.user_metrics_rows(dim, _countries(spark, source_dir), _tx(spark, source_dir),
-                                   _rates(spark, source_dir))
+    pairs = staging.write_pair_summary(_tx(spark, source_dir), store)
+    rows = marts.metric_rows_from_summaries(dim, _countries(spark, source_dir), pairs,
+                                            summaries.users_from_pairs(pairs), _rates(spark, source_dir))
     return staging.write_user_metrics(rows, store).select(*USER_METRICS.fieldNames())
 
 
 def user_metrics_independent(spark: SparkSession, source_dir: str) -> DataFrame:
-    dim = _dim_user(spark, source_dir)
-    return marts.user_metrics_independent(dim, _countries(spark, source_dir), _tx(spark, source_dir),
-                                          _rates(spark, source_dir))
+    """The metrics with every user kept and each metric on its own (written pair summary, then rows)."""
+    store = _store(spark, "user-metrics-independent")
+    pairs = staging.write_pair_summary(_tx(spark, source_dir), store)
+    return marts.independent_rows_from_summary(_dim_user(spark, source_dir), _countries(spark, source_dir),
+                                               pairs, _rates(spark, source_dir))
 
 
 def user_country_lookup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def _fifo_trades(tx: DataFrame) -> DataFrame:
     t = normalize_missing(tx).where(
         F.col("transaction_type").isin(*TRADE_TYPES) & F.col("user_id").isNotNull()
         & F.col("token_code").isNotNull() & F.col("transaction_timestamp").isNotNull()
-        & (F.col("quantity") > 0) & F.col("unit_price_chz").isNotNull()).dropDuplicates(["id"])
+        & (F.col("quantity") > 0) & F.col("unit_price_chz").isNotNull()).distinct()
     return t.select("id", "user_id", "token_code", "transaction_timestamp", "transaction_type",
                     F.col("quantity").cast("long").alias("qty"), F.col("unit_price_chz").alias("price"))
 
@@ -101,7 +101,7 @@ def fifo_realized_pnl(tx: DataFrame, rates: DataFrame, axis_chunk_units: int = A
 
 def user_activity_features(users: DataFrame, tx: DataFrame) -> DataFrame:
     """Per stg_user user: deposits, deposited and traded quantity, token spread and days since last activity."""
-    t = normalize_missing(tx).where(F.col("transaction_type").isin(*LEDGER_TYPES)).dropDuplicates(["id"])
+    t = normalize_missing(tx).where(F.col("transaction_type").isin(*LEDGER_TYPES)).distinct()
     ts = F.col("transaction_timestamp")
     end = t.agg(F.max(ts)).collect()[0][0]
     kind, qty = F.col("transaction_type"), F.coalesce(F.col("quantity"), F.lit(0)).cast("double")
@@ -216,7 +216,7 @@ def transaction_anomaly_scores(tx: DataFrame, rates: DataFrame) -> DataFrame:
     All statistics are grouped sums (partially aggregated before shuffles);
     `anomaly_score` is the largest absolute z-score plus the rarity.
     """
-    t = normalize_missing(tx).dropDuplicates(["id"])
+    t = normalize_missing(tx).distinct()
     t = t.withColumn("_lq", F.when(F.col("quantity") > 0, F.log(F.col("quantity").cast("double")))) \
         .withColumn("_lp", F.when(F.col("unit_price_chz") > 0, F.log(F.col("unit_price_chz")))) \
         .withColumn("_month", F.trunc(F.col("transaction_timestamp").cast("date"), "month")) \

@@ -24,7 +24,7 @@ def apply_batch(store: TableStore, batch: DataFrame) -> None:
     rows = normalize_missing(batch)
     if store.exists("metrics_ids"):
         rows = rows.join(store.read("metrics_ids"), "id", "left_anti")
-    rows = rows.dropDuplicates(["id"])
+    rows = rows.distinct()
     pairs, ids = pair_summary(rows), seen_ids(rows)
     if store.exists("metrics_pairs"):
         pairs = merge_pair_summaries(store.read("metrics_pairs"), pairs)

@@ -80,7 +80,7 @@ def current_kyc_latest(kyc: DataFrame) -> DataFrame:
 
 def _level_in_force(tx: DataFrame, kyc: DataFrame, extra: list[str]) -> DataFrame:
     t = (tx.where(F.col("user_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
-         .dropDuplicates(["id"]).select("id", "user_id", "transaction_timestamp", *extra))
+         .select("id", "user_id", "transaction_timestamp", *extra).distinct())
     iv = kyc_level_intervals(kyc)
     ts = t["transaction_timestamp"]
     cond = ((t["user_id"] == iv["user_id"]) & (iv["valid_from"] <= ts)

@@ -29,8 +29,13 @@ TX_TEXT = ["id", "transaction_type", "token_code"]
 
 
 def distinct_transactions(tx: DataFrame) -> DataFrame:
-    """One row per transaction id (repeated deliveries are exact copies)."""
-    return tx.dropDuplicates(["id"])
+    """One row per transaction id.
+
+    Rows repeated with one id are exact copies, so collapsing equal rows is
+    the same as keeping one row per id, and it runs as a hash aggregate
+    over the row (an id-keyed `dropDuplicates` needs a sort-based one).
+    """
+    return tx.distinct()
 
 
 def conformed_transactions(tx: DataFrame) -> DataFrame:

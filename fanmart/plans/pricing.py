@@ -70,18 +70,13 @@ def transactions_usd_value(tx: DataFrame, rates: DataFrame) -> DataFrame:
     """Every distinct transaction with the CHZ rate in force at its instant and its USD value.
 
     The rate in force is the containing CHZ interval with the latest start,
-    then the largest key.  Matching happens before deduplication, and one
-    grouping by id both collapses repeated deliveries and picks the rate,
-    so the ledger is shuffled once.
+    then the largest key; `rate_pieces` resolves that once on the rate
+    table, so each transaction matches at most one piece and needs no
+    ranking afterwards.
     """
-    t = tx.select(*TX_COLS).withColumn("unit_price_chz", nan_as_null(F.col("unit_price_chz")))
-    j = containment_join(t, "transaction_timestamp", chz_rates(rates), "valid_from", "valid_to", how="left")
-    rate = F.when(F.col("rate_primary_key").isNotNull(),
-                  F.struct("valid_from", "rate_primary_key", "usd_rate"))
-    g = j.groupBy("id").agg(*[F.first(c).alias(c) for c in TX_COLS[1:]], F.max(rate).alias("_r"))
-    return g.select(*TX_COLS, F.col("_r.rate_primary_key").alias("rate_primary_key"),
-                    F.col("_r.usd_rate").alias("usd_rate"),
-                    usd_amount(F.col("quantity"), F.col("unit_price_chz"), F.col("_r.usd_rate")).alias("usd_value"))
+    t = tx.select(*TX_COLS).withColumn("unit_price_chz", nan_as_null(F.col("unit_price_chz"))).distinct()
+    j = lookup_rate_in_force(t, "transaction_timestamp", rate_pieces(rates), how="left")
+    return j.withColumn("usd_value", usd_amount(F.col("quantity"), F.col("unit_price_chz"), F.col("usd_rate")))
 
 
 def transaction_usd_values(tx: DataFrame, rates: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def _unknown_user_ids(tx: DataFrame, users: DataFrame) -> DataFrame:
 
 def orphan_transactions(tx: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct transactions whose account is null or unknown to the user table."""
-    t = tx.dropDuplicates(["id"]).select("id", "user_id")
+    t = tx.select("id", "user_id").distinct()
     unknown = _unknown_user_ids(tx, users).withColumn("_unknown", F.lit(True))
     j = lookup_join(t, unknown, "user_id", "left")
     reason = F.when(F.col("user_id").isNull(), F.lit("null_user")).when(F.col("_unknown"), F.lit("unknown_user"))
@@ -62,7 +62,7 @@ QUARANTINE_RULES = ("null_timestamp", "bad_type", "bad_token", "bad_quantity", "
 
 def validate_transactions(tx: DataFrame, users: DataFrame) -> DataFrame:
     """Distinct transactions with `reasons`, the rules each breaks, in rule order."""
-    t = tx.dropDuplicates(["id"])
+    t = tx.distinct()
     unknown = _unknown_user_ids(tx, users).withColumn("_unknown", F.lit(True))
     j = lookup_join(t, unknown, "user_id", "left")
     price, qty = F.col("unit_price_chz"), F.col("quantity")
@@ -88,7 +88,7 @@ def quarantine_transactions(tx: DataFrame, users: DataFrame) -> tuple[DataFrame,
 
 def transactions_before_registration(tx: DataFrame, registrations: DataFrame) -> DataFrame:
     """Distinct transactions timestamped strictly before their user's registration."""
-    t = tx.dropDuplicates(["id"]).select("id", "user_id", "transaction_timestamp")
+    t = tx.select("id", "user_id", "transaction_timestamp").distinct()
     r = registrations.where(F.col("registered_at").isNotNull()).select("user_id", "registered_at")
     return t.join(r, "user_id").where(F.col("transaction_timestamp") < F.col("registered_at")) \
         .select("id", "user_id", "transaction_timestamp", "registered_at")

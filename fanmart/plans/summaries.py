@@ -39,7 +39,7 @@ def pair_summary(tx: DataFrame) -> DataFrame:
     The ledger is deduplicated once and reduced once; per-user values come
     from this much smaller table.
     """
-    t = tx.dropDuplicates(["id"])
+    t = tx.distinct()
     terms = _terms(F.col("transaction_type"), F.col("quantity"))
     aggs = []
     for name, term in terms.items():
