@@ -152,7 +152,10 @@ def daily_usd_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_traders_usd(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pricing.top_traders_usd(_tx(spark, source_dir), _rates(spark, source_dir))
+    """Per-user USD volumes are written once; the cut and the ranking both read them."""
+    tx, rates = _tx(spark, source_dir), _rates(spark, source_dir)
+    volumes = _store(spark, "top-traders").write("trader_volumes", pricing.trader_volumes(tx, rates))
+    return pricing.top_traders_usd(tx, rates, volumes=volumes)
 
 
 def approx_trade_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanmart.functions.expressions import WITHDRAWAL, level_as_int
+from fanmart.operators.joins import skew_safe_join
 from fanmart.operators.relational import neighbour, top_per_group
 from fanmart.sources.raw import normalize_missing
 
@@ -81,12 +82,14 @@ def current_kyc_latest(kyc: DataFrame) -> DataFrame:
 def _level_in_force(tx: DataFrame, kyc: DataFrame, extra: list[str]) -> DataFrame:
     t = (tx.where(F.col("user_id").isNotNull() & F.col("transaction_timestamp").isNotNull())
          .select("id", "user_id", "transaction_timestamp", *extra).distinct())
-    iv = kyc_level_intervals(kyc)
-    ts = t["transaction_timestamp"]
-    cond = ((t["user_id"] == iv["user_id"]) & (iv["valid_from"] <= ts)
-            & (iv["valid_to"].isNull() | (ts < iv["valid_to"])))
-    return t.join(iv, cond, "left").select(t["id"], t["user_id"], ts, *[t[c] for c in extra],
-                                           iv["kyc_id"], iv["kyc_level"])
+    iv = kyc_level_intervals(kyc).select("user_id", "kyc_id", "kyc_level", "valid_from", "valid_to")
+
+    def in_force(b, s):
+        ts = b["transaction_timestamp"]
+        return (s["valid_from"] <= ts) & (s["valid_to"].isNull() | (ts < s["valid_to"]))
+
+    j = skew_safe_join(t, iv, "user_id", in_force, how="left", salt_source="id")
+    return j.select("id", "user_id", "transaction_timestamp", *extra, "kyc_id", "kyc_level")
 
 
 def kyc_at_transaction(tx: DataFrame, kyc: DataFrame) -> DataFrame:

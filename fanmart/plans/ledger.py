@@ -22,6 +22,7 @@ from fanmart.functions.expressions import (
     quantity_if_type,
     signed_quantity,
 )
+from fanmart.operators.joins import skew_safe_join
 from fanmart.operators.relational import running_total, sequence_numbers, top_per_group
 from fanmart.sources.raw import normalize_missing
 
@@ -192,9 +193,9 @@ def deposit_to_first_trade(tx: DataFrame) -> DataFrame:
     ts = F.col("transaction_timestamp")
     deposits = (t.where(F.col("transaction_type") == DEPOSIT)
                 .groupBy("user_id").agg(F.min(ts).alias("first_deposit_at")))
-    trades = t.where(F.col("transaction_type").isin(*TRADE_TYPES)).select("user_id", ts.alias("trade_at"))
-    after = (trades.join(deposits, "user_id")
-             .where(F.col("trade_at") >= F.col("first_deposit_at"))
+    trades = t.where(F.col("transaction_type").isin(*TRADE_TYPES)).select("user_id", "id", ts.alias("trade_at"))
+    after = (skew_safe_join(trades, deposits, "user_id", lambda b, s: b["trade_at"] >= s["first_deposit_at"],
+                            salt_source="id")
              .groupBy("user_id").agg(F.min("trade_at").alias("first_trade_at")))
     out = deposits.join(after, "user_id", "left")
     hours = (elapsed_seconds(F.col("first_deposit_at"), F.col("first_trade_at")) / 3600).cast("double")

@@ -137,15 +137,22 @@ def daily_usd_volume(tx: DataFrame, rates: DataFrame) -> DataFrame:
         F.sum("usd_value").alias("usd_volume"))
 
 
-def top_traders_usd(tx: DataFrame, rates: DataFrame, top: int = 100) -> DataFrame:
+def trader_volumes(tx: DataFrame, rates: DataFrame) -> DataFrame:
+    """USD trading value per user over buys and sells with a USD value."""
+    t = _trades(tx).where(F.col("user_id").isNotNull())
+    v = transactions_usd_value(t, rates).where(F.col("usd_value").isNotNull())
+    return v.groupBy("user_id").agg(F.sum("usd_value").alias("usd_volume"))
+
+
+def top_traders_usd(tx: DataFrame, rates: DataFrame, top: int = 100, volumes: DataFrame | None = None) -> DataFrame:
     """The `top` users by USD trading value, every user tied at the cut included.
 
     The cut value comes from a distributed top-k (`orderBy().limit()` keeps
-    `top` rows per partition); only users at or above it are ranked.
+    `top` rows per partition); only users at or above it are ranked.  Pass
+    `volumes` (from `trader_volumes`, ideally written out) to avoid pricing
+    the ledger twice.
     """
-    t = _trades(tx).where(F.col("user_id").isNotNull())
-    v = transactions_usd_value(t, rates).where(F.col("usd_value").isNotNull())
-    vols = v.groupBy("user_id").agg(F.sum("usd_value").alias("usd_volume"))
+    vols = volumes if volumes is not None else trader_volumes(tx, rates)
     cut_rows = vols.orderBy(F.col("usd_volume").desc()).limit(top).agg(F.min("usd_volume")).collect()
     cut = cut_rows[0][0] if cut_rows else None
     if cut is None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fanmart.functions.expressions import LEDGER_TYPES
 from fanmart.operators.graph import connected_components
-from fanmart.operators.joins import lookup_join
+from fanmart.operators.joins import lookup_join, skew_safe_join
 from fanmart.sources.schemas import primary_key
 
 
@@ -90,8 +90,9 @@ def transactions_before_registration(tx: DataFrame, registrations: DataFrame) ->
     """Distinct transactions timestamped strictly before their user's registration."""
     t = tx.select("id", "user_id", "transaction_timestamp").distinct()
     r = registrations.where(F.col("registered_at").isNotNull()).select("user_id", "registered_at")
-    return t.join(r, "user_id").where(F.col("transaction_timestamp") < F.col("registered_at")) \
-        .select("id", "user_id", "transaction_timestamp", "registered_at")
+    j = skew_safe_join(t, r, "user_id", lambda b, s: b["transaction_timestamp"] < s["registered_at"],
+                       salt_source="id")
+    return j.select("id", "user_id", "transaction_timestamp", "registered_at")
 
 
 def user_profile_quality(users: DataFrame, registrations: DataFrame, kyc: DataFrame,

@@ -171,3 +171,25 @@ def test_running_minimum_across_chunks(spark):
     for r in sorted(rows, key=lambda r: (r[2], r[0])):
         cur = r[3] if cur is None else min(cur, r[3])
         assert got[r[0]] == cur
+
+
+def test_skew_safe_join_matches_plain_join(spark):
+    from fanmart.operators.joins import skew_safe_join
+
+    rnd = random.Random(2)
+    big = [(f"b{i:04d}", 1 if i % 3 else rnd.randint(2, 30), rnd.randint(0, 50)) for i in range(600)]
+    small = [(k, lo, lo + rnd.randint(0, 20)) for k in range(1, 31) for lo in (0, 25)]
+    b = spark.createDataFrame(big, "id string, k long, v long")
+    s = spark.createDataFrame(small + [(None, 0, 100)], "k long, lo long, hi long")
+    for how in ("inner", "left"):
+        j = skew_safe_join(b, s, "k", lambda x, y: (y["lo"] <= x["v"]) & (x["v"] <= y["hi"]), how=how,
+                           salt_source="id", min_rows=50, buckets=8)
+        def order(x):
+            return x[0], x[1] is not None, x[1] or 0
+
+        got = sorted(((r["id"], r["lo"]) for r in j.collect()), key=order)
+        expected = []
+        for i, k, v in big:
+            m = [lo for kk, lo, hi in small if kk == k and lo <= v <= hi]
+            expected += [(i, lo) for lo in m] or ([(i, None)] if how == "left" else [])
+        assert got == sorted(expected, key=order)
