@@ -22,9 +22,9 @@ def _fifo_trades(tx: DataFrame) -> DataFrame:
     t = normalize_missing(tx).where(
         F.col("transaction_type").isin(*TRADE_TYPES) & F.col("user_id").isNotNull()
         & F.col("token_code").isNotNull() & F.col("transaction_timestamp").isNotNull()
-        & (F.col("quantity") > 0) & F.col("unit_price_chz").isNotNull()).distinct()
+        & (F.col("quantity") > 0) & F.col("unit_price_chz").isNotNull())
     return t.select("id", "user_id", "token_code", "transaction_timestamp", "transaction_type",
-                    F.col("quantity").cast("long").alias("qty"), F.col("unit_price_chz").alias("price"))
+                    F.col("quantity").cast("long").alias("qty"), F.col("unit_price_chz").alias("price")).distinct()
 
 
 # Units of quantity per chunk of the matching axis; bounds the rows one task orders.
@@ -101,7 +101,8 @@ def fifo_realized_pnl(tx: DataFrame, rates: DataFrame, axis_chunk_units: int = A
 
 def user_activity_features(users: DataFrame, tx: DataFrame) -> DataFrame:
     """Per stg_user user: deposits, deposited and traded quantity, token spread and days since last activity."""
-    t = normalize_missing(tx).where(F.col("transaction_type").isin(*LEDGER_TYPES)).distinct()
+    t = normalize_missing(tx).where(F.col("transaction_type").isin(*LEDGER_TYPES)) \
+        .select("id", "user_id", "transaction_type", "token_code", "quantity", "transaction_timestamp").distinct()
     ts = F.col("transaction_timestamp")
     end = t.agg(F.max(ts)).collect()[0][0]
     kind, qty = F.col("transaction_type"), F.coalesce(F.col("quantity"), F.lit(0)).cast("double")

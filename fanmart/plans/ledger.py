@@ -29,13 +29,16 @@ from fanmart.sources.raw import normalize_missing
 TX_TEXT = ["id", "transaction_type", "token_code"]
 
 
-def distinct_transactions(tx: DataFrame) -> DataFrame:
-    """One row per transaction id.
+def distinct_transactions(tx: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per transaction id, keeping `id` and `columns` (all columns by default).
 
-    Rows repeated with one id are exact copies, so collapsing equal rows is
-    the same as keeping one row per id, and it runs as a hash aggregate
-    over the row (an id-keyed `dropDuplicates` needs a sort-based one).
+    Rows repeated with one id are exact copies, so collapsing equal rows of
+    the projection is the same as keeping one row per id.  It runs as a hash
+    aggregate (an id-keyed `dropDuplicates` needs a sort-based one), and
+    projecting first keeps the Parquet scan to the columns used.
     """
+    if columns is not None:
+        tx = tx.select("id", *[c for c in columns if c != "id"])
     return tx.distinct()
 
 
@@ -50,7 +53,7 @@ def token_totals_by_type(tx: DataFrame) -> DataFrame:
     Every row creates its pair; other types add 0; a total is null only when
     all the pair's rows are of that type with a null quantity.
     """
-    t = distinct_transactions(normalize_missing(tx, TX_TEXT))
+    t = distinct_transactions(normalize_missing(tx, TX_TEXT), ["user_id", "token_code", "transaction_type", "quantity"])
     kind, qty = F.col("transaction_type"), F.col("quantity")
     return t.groupBy("user_id", "token_code").agg(
         F.sum(quantity_if_type(kind, DEPOSIT, qty)).cast("long").alias("total_deposits"),
@@ -62,7 +65,7 @@ def token_totals_by_type(tx: DataFrame) -> DataFrame:
 
 def traded_volume(tx: DataFrame) -> DataFrame:
     """Bought plus sold quantity per (user_id, token_code); a volume, not a count."""
-    t = distinct_transactions(tx.where(F.col("transaction_type").isin(*TRADE_TYPES)))
+    t = distinct_transactions(tx.where(F.col("transaction_type").isin(*TRADE_TYPES)), ["user_id", "token_code", "transaction_type", "quantity"])
     kind, qty = F.col("transaction_type"), F.col("quantity")
     return t.groupBy("user_id", "token_code").agg(
         (F.sum(quantity_if_type(kind, BUY, qty)) + F.sum(quantity_if_type(kind, SELL, qty)))
@@ -113,11 +116,12 @@ def favorite_club_balance(users: DataFrame, tx: DataFrame) -> DataFrame:
     return joined.select(fav["user_id"], "favorite_club", balance.cast("long").alias("favorite_club_tokens"))
 
 
-def _counted(tx: DataFrame) -> DataFrame:
+def _counted(tx: DataFrame, timed: bool = False) -> DataFrame:
     """Rows that move a balance: known user and token, a standard type."""
+    cols = ["user_id", "token_code", "transaction_type", "quantity"] + (["transaction_timestamp"] if timed else [])
     return distinct_transactions(
         tx.where(F.col("user_id").isNotNull() & F.col("token_code").isNotNull()
-                 & F.col("transaction_type").isin(*LEDGER_TYPES)))
+                 & F.col("transaction_type").isin(*LEDGER_TYPES)), cols)
 
 
 def net_token_balances(tx: DataFrame) -> DataFrame:
@@ -129,7 +133,7 @@ def net_token_balances(tx: DataFrame) -> DataFrame:
 
 def running_token_balance(tx: DataFrame) -> DataFrame:
     """The user's balance in the token right after each transaction, in time order."""
-    t = _counted(tx).where(F.col("transaction_timestamp").isNotNull())
+    t = _counted(tx, timed=True).where(F.col("transaction_timestamp").isNotNull())
     ts = F.col("transaction_timestamp")
     hour = F.date_format(ts, "yyyy-MM-dd HH")
     out = running_total(t, ["user_id", "token_code"], hour, [ts, F.col("id")],
@@ -169,7 +173,8 @@ def user_lifetime_summary(tx: DataFrame) -> DataFrame:
     Rows are first reduced per (user, token), so the distinct-token count
     needs no separate distinct aggregation.
     """
-    t = distinct_transactions(tx.where(F.col("user_id").isNotNull()))
+    t = distinct_transactions(tx.where(F.col("user_id").isNotNull()),
+                              ["user_id", "token_code", "transaction_type", "transaction_timestamp"])
     ts, kind = F.col("transaction_timestamp"), F.col("transaction_type")
 
     def n(code: str):
@@ -204,8 +209,8 @@ def deposit_to_first_trade(tx: DataFrame) -> DataFrame:
 
 def daily_token_activity(tx: DataFrame) -> DataFrame:
     """Per calendar day, token and type: rows, distinct users and quantity moved."""
-    t = distinct_transactions(normalize_missing(tx, TX_TEXT)
-                              .where(F.col("transaction_timestamp").isNotNull()))
+    t = distinct_transactions(normalize_missing(tx, TX_TEXT).where(F.col("transaction_timestamp").isNotNull()),
+                              ["transaction_timestamp", "token_code", "transaction_type", "user_id", "quantity"])
     return t.groupBy(F.col("transaction_timestamp").cast("date").alias("activity_date"),
                      "token_code", "transaction_type").agg(
         F.count(F.lit(1)).alias("transactions"),
@@ -221,7 +226,7 @@ def epoch_seconds(ts):
 
 def ledger_sequence_numbers(tx: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
     """A dense sequence number from 1 per distinct id, by time (nulls last), then id."""
-    t = distinct_transactions(tx.select("id", "transaction_timestamp"))
+    t = distinct_transactions(tx, ["transaction_timestamp"])
     ts = F.col("transaction_timestamp")
     numbered = sequence_numbers(t, epoch_seconds(ts), [ts.asc_nulls_last(), F.col("id")], "seq",
                                 rows_per_bucket=rows_per_bucket)

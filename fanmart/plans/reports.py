@@ -43,7 +43,8 @@ def affiliate_performance(registrations: DataFrame, tx: DataFrame) -> DataFrame:
     """Per referring affiliate: sign-ups, converted users, depositors, deposited CHZ value."""
     r = normalize_missing(registrations, ["affiliate_key"]).select("user_id", "affiliate_key")
     active = tx.where(F.col("user_id").isNotNull()).select("user_id").distinct().withColumn("_c", F.lit(True))
-    deposits = (tx.where(F.col("transaction_type") == DEPOSIT).distinct()
+    deposits = (tx.where(F.col("transaction_type") == DEPOSIT)
+                .select("id", "user_id", "quantity", "unit_price_chz").distinct()
                 .groupBy("user_id").agg(
                     F.sum(F.col("quantity").cast("double") * nan_as_null(F.col("unit_price_chz"))).alias("_v"))
                 .withColumn("_d", F.lit(True)))
@@ -84,7 +85,8 @@ def monthly_active_traders(tx: DataFrame) -> DataFrame:
 def top_tokens_per_month(tx: DataFrame, top: int = 3) -> DataFrame:
     """Each month's most traded tokens by bought plus sold quantity, ties kept."""
     t = tx.where(F.col("transaction_type").isin(*TRADE_TYPES) & F.col("transaction_timestamp").isNotNull()
-                 & F.col("token_code").isNotNull() & F.col("quantity").isNotNull()).distinct()
+                 & F.col("token_code").isNotNull() & F.col("quantity").isNotNull()) \
+        .select("id", "transaction_timestamp", "token_code", "quantity").distinct()
     month = F.trunc(F.col("transaction_timestamp").cast("date"), "month")
     per = t.groupBy(month.alias("month"), "token_code").agg(F.sum("quantity").cast("long").alias("traded_quantity"))
     rank = F.rank().over(Window.partitionBy("month").orderBy(F.col("traded_quantity").desc()))
