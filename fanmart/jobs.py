@@ -368,7 +368,8 @@ def fifo_realized_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Realised profit per user and token, sells matched against earlier buys first in, first out."""
     from fanmart.plans import analytics
 
-    return analytics.fifo_realized_pnl(_tx(spark, source_dir), _rates(spark, source_dir))
+    return analytics.fifo_realized_pnl(_tx(spark, source_dir), _rates(spark, source_dir),
+                                       work_dir=fresh_dir(spark, "fifo"))
 
 
 def user_activity_segments(spark: SparkSession, source_dir: str) -> DataFrame:

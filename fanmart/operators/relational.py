@@ -106,29 +106,43 @@ def _chunk_join(rows: DataFrame, table: DataFrame, group: Sequence[str]) -> Data
 
 def running_total(df: DataFrame, group: Sequence[str], chunk: Column, order: Sequence[Column],
                   value: Column, out: str, how: str = "sum") -> DataFrame:
-    """Per-group running sum (or minimum) of `value` in `order`, row by row.
+    """Per-group running sum (or minimum) of `value` in `order`; see `running_totals`."""
+    return running_totals(df, group, chunk, order, {out: value}, how)
+
+
+def running_totals(df: DataFrame, group: Sequence[str], chunk: Column, order: Sequence[Column],
+                   outputs: dict[str, Column], how: str = "sum") -> DataFrame:
+    """Per-group running sums (or minimums) of several values in `order`, row by row.
 
     `chunk` is an order-preserving coarse key inside each group (for example
     the hour of a timestamp).  Each (group, chunk) is accumulated locally;
     the chunk totals, a much smaller table, get their running offsets per
     group; the offsets join back on (group, chunk).  A group larger than
     one task can hold is therefore split across as many tasks as it has
-    chunks.  Nulls are skipped, as in SQL aggregates.
+    chunks.  All outputs share one local window, one aggregation and one
+    join.  Nulls are skipped, as in SQL aggregates.
     """
-    agg, combine = (F.sum, lambda a, b: a + F.coalesce(b, F.lit(0))) if how == "sum" else \
-        (F.min, lambda a, b: F.least(a, b))
-    keyed = df.withColumn("_chunk", chunk).withColumn("_v", value)
+    agg = F.sum if how == "sum" else F.min
+    keyed = df.withColumn("_chunk", chunk)
+    for i, v in enumerate(outputs.values()):
+        keyed = keyed.withColumn(f"_v{i}", v)
     local_w = (Window.partitionBy(*group, "_chunk").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = keyed.withColumn("_local", agg("_v").over(local_w))
-    totals = keyed.groupBy(*group, "_chunk").agg(agg("_v").alias("_t"))
+    local = keyed
+    for i in range(len(outputs)):
+        local = local.withColumn(f"_local{i}", agg(f"_v{i}").over(local_w))
+    totals = keyed.groupBy(*group, "_chunk").agg(*[agg(f"_v{i}").alias(f"_t{i}") for i in range(len(outputs))])
     prior = (Window.partitionBy(*group).orderBy(F.col("_chunk").asc_nulls_last())
              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*group, "_chunk", agg("_t").over(prior).alias("_off"))
+    offsets = totals.select(*group, "_chunk", *[agg(f"_t{i}").over(prior).alias(f"_off{i}")
+                                                for i in range(len(outputs))])
     joined = _chunk_join(local, offsets, group)
-    result = combine(F.col("_local"), F.col("_off")) if how == "sum" else \
-        F.coalesce(F.least(F.col("_local"), F.col("_off")), F.col("_local"), F.col("_off"))
-    return joined.withColumn(out, result).drop("_chunk", "_v", "_local", "_off")
+    for i, out in enumerate(outputs):
+        lo, off = F.col(f"_local{i}"), F.col(f"_off{i}")
+        result = lo + F.coalesce(off, F.lit(0)) if how == "sum" else F.coalesce(F.least(lo, off), lo, off)
+        joined = joined.withColumn(out, result)
+    drop = ["_chunk"] + [f"_{k}{i}" for i in range(len(outputs)) for k in ("v", "local", "off")]
+    return joined.drop(*drop)
 
 
 def neighbour(df: DataFrame, group: Sequence[str], chunk: Column, order: Sequence[Column],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanmart.functions.expressions import BUY, DEPOSIT, LEDGER_TYPES, SELL, TRADE_TYPES, elapsed_days, elapsed_seconds
-from fanmart.operators.relational import fill_forward, neighbour, running_total
+from fanmart.operators.relational import fill_forward, neighbour, running_total, running_totals
 from fanmart.plans.kyc import current_kyc
 from fanmart.plans.pricing import lookup_rate_in_force, rate_pieces
 from fanmart.sources.raw import nan_as_null, normalize_missing
@@ -31,7 +31,17 @@ def _fifo_trades(tx: DataFrame) -> DataFrame:
 AXIS_CHUNK_UNITS = 1_000_000
 
 
-def fifo_realized_pnl(tx: DataFrame, rates: DataFrame, axis_chunk_units: int = AXIS_CHUNK_UNITS) -> DataFrame:
+def _materialize(df: DataFrame, work_dir: str | None, name: str) -> DataFrame:
+    """Write `df` under `work_dir` and read it back (cuts the lineage); checkpoint when no folder is given."""
+    if work_dir is None:
+        return df.checkpoint(eager=True)
+    path = f"{work_dir}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def fifo_realized_pnl(tx: DataFrame, rates: DataFrame, axis_chunk_units: int = AXIS_CHUNK_UNITS,
+                      work_dir: str | None = None) -> DataFrame:
     """Realised profit per user and token, sells matched against earlier buys first in, first out.
 
     Quantities are laid on one axis per (user, token): buy lots occupy
@@ -46,7 +56,9 @@ def fifo_realized_pnl(tx: DataFrame, rates: DataFrame, axis_chunk_units: int = A
 
     Every running sum, running minimum, neighbour and fill is chunked (by
     day in time, by `axis_chunk_units` on the quantity axis), so a hot
-    (user, token) pair is spread over many tasks.
+    (user, token) pair is spread over many tasks.  Intermediate tables are
+    written to `work_dir` (or checkpointed) between stages, which keeps
+    each stage's plan to one pass over its input.
     """
     t = _fifo_trades(tx)
     t = lookup_rate_in_force(t, "transaction_timestamp", rate_pieces(rates), how="left").withColumnRenamed(
@@ -55,9 +67,12 @@ def fifo_realized_pnl(tx: DataFrame, rates: DataFrame, axis_chunk_units: int = A
     day = F.date_format("transaction_timestamp", "yyyy-MM-dd")
     order = [F.col("transaction_timestamp"), F.col("id")]
     is_buy, is_sell = F.col("transaction_type") == BUY, F.col("transaction_type") == SELL
-    t = running_total(t, grp, day, order, F.when(is_buy, F.col("qty")).otherwise(0), "cum_buy")
-    t = running_total(t, grp, day, order, F.when(is_sell, F.col("qty")).otherwise(0), "cum_sell")
+    t = _materialize(t, work_dir, "trades")
+    t = running_totals(t, grp, day, order, {"cum_buy": F.when(is_buy, F.col("qty")).otherwise(0),
+                                            "cum_sell": F.when(is_sell, F.col("qty")).otherwise(0)})
+    t = _materialize(t, work_dir, "cumulative")
     t = running_total(t, grp, day, order, F.when(is_sell, F.col("cum_buy") - F.col("cum_sell")), "slack", how="min")
+    t = _materialize(t, work_dir, "slack")
     buys = t.where(is_buy).select(*grp, (F.col("cum_buy") - F.col("qty")).alias("pos"), F.lit(0).alias("_kind"),
                                   F.col("price").alias("b_price"), F.col("rate").alias("b_rate"),
                                   F.lit(None).cast("double").alias("s_price"), F.lit(None).cast("double").alias("s_rate"),
@@ -74,7 +89,7 @@ def fifo_realized_pnl(tx: DataFrame, rates: DataFrame, axis_chunk_units: int = A
                              *[F.lit(None).cast(ty).alias(c) for c, ty in
                                [("b_price", "double"), ("b_rate", "double"), ("s_price", "double"),
                                 ("s_rate", "double"), ("s_end", "long")]])
-    points = buys.unionByName(sell_starts).unionByName(sell_ends)
+    points = _materialize(buys.unionByName(sell_starts).unionByName(sell_ends), work_dir, "axis")
     axis_chunk = F.floor(F.col("pos") / F.lit(axis_chunk_units))
     axis_order = [F.col("pos"), F.col("_kind"), F.col("s_end")]
     points = neighbour(points, grp, axis_chunk, axis_order, ["pos"], "next", "next_")
