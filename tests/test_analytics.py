@@ -100,3 +100,37 @@ def test_segments_cover_every_user(spark, sf001):
     users = jobs._users(spark, sf001)
     assert seg.count() == users.count()
     assert {r["segment"] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_linked_accounts_match_union_find(spark, sf001):
+    users = [(r["user_id"], r["username"]) for r in jobs._users(spark, sf001).collect()]
+    regs = [(r["user_id"], r["registration_ip"]) for r in jobs._regs(spark, sf001).collect()]
+    known = {u for u, _ in users}
+    parent = {u: u for u in known}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def link(groups):
+        first = {}
+        for u, g in groups:
+            if g is None or u not in known:
+                continue
+            if g in first:
+                a, b = find(u), find(first[g])
+                parent[max(a, b)] = min(a, b)
+            else:
+                first[g] = u
+
+    link((u, ip) for u, ip in regs if ip)
+    link((u, name.strip().lower() if name and name.strip() else None) for u, name in users)
+    comps = {}
+    for u in known:
+        comps.setdefault(find(u), []).append(u)
+    expected = {u: (min(c), len(c)) for c in comps.values() if len(c) >= 2 for u in c}
+    got = {r["user_id"]: (r["component_id"], r["component_size"])
+           for r in jobs.linked_account_components(spark, sf001).collect()}
+    assert got == expected
