@@ -95,3 +95,14 @@ def test_quarantine_puts_every_id_in_one_output(spark):
     clean_ids = [r["id"] for r in clean.collect()]
     assert len(clean_ids) == len(set(clean_ids)) and not set(clean_ids) & set(reasons)
     assert len(clean_ids) + len(reasons) == len({r[0] for r in rows})
+
+
+def test_insert_select_casts_and_appends(spark):
+    store = TableStore(spark, fresh_dir(spark, "insert-select"))
+    first = spark.createDataFrame([("7", "ana")], "USER_ID string, username string")
+    staging.insert_select(store, "stg_user", first, STG_USER)
+    staging.insert_select(store, "stg_user", first.withColumn("USER_ID", F.lit("8")), STG_USER, mode="append")
+    rows = store.read("stg_user")
+    assert rows.schema == STG_USER and sorted(r["user_id"] for r in rows.collect()) == [7, 8]
+    staging.insert_select(store, "stg_user", first, STG_USER)
+    assert store.row_count("stg_user") == 1
