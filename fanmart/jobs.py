@@ -184,6 +184,11 @@ def top_traders_usd(spark: SparkSession, source_dir: str) -> DataFrame:
     return pricing.top_traders_usd(tx, rates, volumes=volumes)
 
 
+def token_daily_vwap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per token and calendar day: trades, quantity and volume-weighted average price in CHZ and USD."""
+    return pricing.token_daily_vwap(_tx(spark, source_dir), _rates(spark, source_dir))
+
+
 def approx_trade_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of USD trade value per token."""
     return pricing.approx_trade_value_quantiles(_tx(spark, source_dir), _rates(spark, source_dir))

@@ -214,3 +214,26 @@ def rate_table_anomalies(rates: DataFrame) -> DataFrame:
            .join(covered, "primary_key", "left_anti")
            .select("primary_key", F.lit("gap_after").alias("anomaly"), "token_code"))
     return simple.unionByName(overlap).unionByName(gap)
+
+
+def token_daily_vwap(tx: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per token and calendar day: trades, quantity and volume-weighted average price in CHZ and USD.
+
+    Counted rows are distinct buys and sells with a time, a token, a
+    positive quantity and a positive CHZ price (NaN as missing).  The USD
+    price uses each trade's CHZ rate in force; trades without one are left
+    out of `vwap_usd` and counted in `priced_quantity` only when priced.
+    """
+    t = _trades(tx).where(F.col("transaction_timestamp").isNotNull() & F.col("token_code").isNotNull()
+                          & (F.col("quantity") > 0) & (nan_as_null(F.col("unit_price_chz")) > 0))
+    v = transactions_usd_value(t, rates)
+    qty = F.col("quantity").cast("long")
+    notional = qty.cast("double") * F.col("unit_price_chz")
+    priced = F.col("usd_value").isNotNull()
+    g = v.groupBy(F.col("transaction_timestamp").cast("date").alias("trade_date"), "token_code").agg(
+        F.count(F.lit(1)).alias("trades"), F.sum(qty).alias("quantity"), F.sum(notional).alias("_chz"),
+        F.sum(F.when(priced, qty)).alias("priced_quantity"), F.sum("usd_value").alias("_usd"))
+    return g.select("trade_date", "token_code", "trades", "quantity",
+                    (F.col("_chz") / F.col("quantity")).alias("vwap_chz"),
+                    F.coalesce(F.col("priced_quantity"), F.lit(0)).cast("long").alias("priced_quantity"),
+                    (F.col("_usd") / F.col("priced_quantity")).alias("vwap_usd"))
