@@ -24,12 +24,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def nulls_last(col: str | Column) -> list[Column]:
-    """Fields for a `min` over a struct that order `col` ascending with nulls last."""
-    c = _col(col)
-    return [c.isNull(), c]
-
-
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   payload: Sequence[str], pick: str = "min") -> DataFrame:
     """One row per `keys`: the row whose `order` struct is smallest (or largest).

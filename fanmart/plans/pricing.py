@@ -105,16 +105,6 @@ def first_transaction_usd(tx: DataFrame, rates: DataFrame) -> DataFrame:
                     "rate_primary_key", "usd_rate", amount.alias("conversion_amount_usd"))
 
 
-def priced_first_transaction(tx: DataFrame, rates: DataFrame) -> DataFrame:
-    """As `first_transaction_usd`, keeping the first row's token and quantity."""
-    first = _first_priced_inputs(tx)
-    r = rates.select(F.col("primary_key").alias("rate_primary_key"), "valid_from", "valid_to", "usd_rate")
-    j = containment_join(first, "transaction_timestamp", r, "valid_from", "valid_to", how="inner")
-    amount = round_money(usd_amount(F.col("quantity"), F.col("unit_price_chz"), F.col("usd_rate")))
-    return j.select("user_id", "transaction_timestamp", "token_code", "rate_primary_key",
-                    amount.alias("conversion_amount_usd"))
-
-
 def first_transaction_rate_matches(tx: DataFrame, rates: DataFrame) -> DataFrame:
     """How many rate intervals contain each user's first transaction (0 blanks the conversion)."""
     first = first_transaction(tx).select("user_id", "transaction_timestamp")

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from fanmart.plans.ledger import net_token_balances
+from fanmart.plans.pricing import large_deposits
 from fanmart.session import fresh_dir
 from fanmart.sources.schemas import DIM_CONVERSION_RATE, FACT_TRANSACTION
 from fanmart.streaming import ledger as streams
@@ -45,8 +46,10 @@ def test_dedupe_sink_and_alerts_are_exactly_once(spark):
         _land(spark, landing, golden.LEDGER + [big], f"again-{_}")
     sink = spark.read.parquet(f"{base}/sink")
     assert sink.count() == 13 and sink.select("id").distinct().count() == 13
-    alerts = spark.read.parquet(f"{base}/alerts").collect()
-    assert [(r["id"], r["usd_value"]) for r in alerts] == [("t99", 15000.0)]
+    alerts = spark.read.parquet(f"{base}/alerts")
+    assert [(r["id"], r["usd_value"]) for r in alerts.collect()] == [("t99", 15000.0)]
+    batch = large_deposits(spark.createDataFrame(golden.LEDGER + [big], FACT_TRANSACTION), rates)
+    assert_same_rows(spark_rows(alerts), spark_rows(batch, alerts.columns))
 
 
 def test_first_activity_takes_late_earlier_rows(spark):
