@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fanmart.functions.expressions import DEPOSIT, TRADE_TYPES, round_money, usd_amount
 from fanmart.operators.intervals import BROADCAST_ROW_LIMIT, exploded_rows, bin_by_day, containment_join, well_formed
+from fanmart.operators.relational import neighbour
 from fanmart.plans.ledger import first_transaction
 from fanmart.sources.raw import nan_as_null
 
@@ -36,11 +37,13 @@ def rate_pieces(rates: DataFrame) -> DataFrame:
     then the largest key.  An instant falls in at most one piece, so a
     lookup needs no ranking afterwards (which a stream-static join cannot
     do).  The boundary list is as long as the rate table, a fixed-size
-    dimension, so ordering it in one partition is cheap.
+    dimension; it is ordered per calendar day, and only one row per day is
+    ordered across days.
     """
     chz = chz_rates(rates).where(well_formed(F.col("valid_from"), F.col("valid_to")))
     bounds = chz.select(F.col("valid_from").alias("b")).union(chz.select(F.col("valid_to").alias("b"))).distinct()
-    nxt = bounds.withColumn("nb", F.lead("b").over(Window.orderBy("b")))
+    nxt = neighbour(bounds, [], F.col("b").cast("date"), [F.col("b")], ["b"], "next", "next_") \
+        .withColumnRenamed("next_b", "nb")
     points = nxt.select(F.col("b").alias("lo"), F.col("b").alias("hi"), F.lit(True).alias("closed"))
     opens = nxt.where(F.col("nb").isNotNull()).select(F.col("b").alias("lo"), F.col("nb").alias("hi"),
                                                      F.lit(False).alias("closed"))
