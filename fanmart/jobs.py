@@ -158,7 +158,7 @@ def kyc_level_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 # pricing
 
 def transactions_usd_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The published columns of `transactions_usd_value`."""
+    """Every distinct transaction valued in USD at the CHZ rate in force at its instant."""
     return pricing.transaction_usd_values(_tx(spark, source_dir), _rates(spark, source_dir))
 
 
@@ -178,7 +178,10 @@ def daily_usd_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_traders_usd(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per-user USD volumes are written once; the cut and the ranking both read them."""
+    """The hundred users with the largest USD trading value, ties at the cut kept.
+
+    Per-user USD volumes are written once; the cut and the ranking both read them.
+    """
     tx, rates = _tx(spark, source_dir), _rates(spark, source_dir)
     volumes = _store(spark, "top-traders").write("trader_volumes", pricing.trader_volumes(tx, rates))
     return pricing.top_traders_usd(tx, rates, volumes=volumes)
