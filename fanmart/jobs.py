@@ -192,6 +192,11 @@ def token_daily_vwap(spark: SparkSession, source_dir: str) -> DataFrame:
     return pricing.token_daily_vwap(_tx(spark, source_dir), _rates(spark, source_dir))
 
 
+def holdings_value_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value of every (user, token) holding at the end of the ledger, in CHZ and USD."""
+    return pricing.holdings_value_usd(_tx(spark, source_dir), _rates(spark, source_dir))
+
+
 def approx_trade_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of USD trade value per token."""
     return pricing.approx_trade_value_quantiles(_tx(spark, source_dir), _rates(spark, source_dir))

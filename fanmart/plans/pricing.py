@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fanmart.functions.expressions import DEPOSIT, TRADE_TYPES, round_money, usd_amount
 from fanmart.operators.intervals import BROADCAST_ROW_LIMIT, exploded_rows, bin_by_day, containment_join, well_formed
-from fanmart.operators.relational import neighbour
+from fanmart.operators.relational import neighbour, top_per_group
 from fanmart.plans.ledger import first_transaction
 from fanmart.sources.raw import nan_as_null
 
@@ -230,3 +230,31 @@ def token_daily_vwap(tx: DataFrame, rates: DataFrame) -> DataFrame:
                     (F.col("_chz") / F.col("quantity")).alias("vwap_chz"),
                     F.coalesce(F.col("priced_quantity"), F.lit(0)).cast("long").alias("priced_quantity"),
                     (F.col("_usd") / F.col("priced_quantity")).alias("vwap_usd"))
+
+
+def holdings_value_usd(tx: DataFrame, rates: DataFrame) -> DataFrame:
+    """Value of every (user, token) holding at the end of the ledger, in CHZ and USD.
+
+    Balances are those of `net_token_balances`.  A token's price is the CHZ
+    unit price of its latest buy or sell with a positive price (latest
+    timestamp, then largest id); CHZ itself is worth 1 CHZ.  The USD value
+    uses the CHZ rate in force at the ledger's latest timestamp.  Holdings
+    of a token that never traded have a null value.
+    """
+    from fanmart.plans.ledger import net_token_balances
+
+    ts = F.col("transaction_timestamp")
+    priced = _trades(tx).where(ts.isNotNull() & F.col("token_code").isNotNull()
+                               & (nan_as_null(F.col("unit_price_chz")) > 0))
+    last_price = top_per_group(priced, ["token_code"], [ts, F.col("id")], ["unit_price_chz"], pick="max") \
+        .withColumnRenamed("unit_price_chz", "price_chz")
+    end = tx.where(ts.isNotNull()).agg(F.max(ts)).collect()[0][0]
+    at_end = tx.sparkSession.createDataFrame([(end,)], "transaction_timestamp timestamp_ntz")
+    rate = lookup_rate_in_force(at_end, "transaction_timestamp", rate_pieces(rates), how="left") \
+        .select("usd_rate").collect()[0][0]
+    balances = net_token_balances(tx)
+    j = balances.join(F.broadcast(last_price) if last_price.count() <= 1_000_000 else last_price, "token_code", "left")
+    price = F.when(F.col("token_code") == "CHZ", F.lit(1.0)).otherwise(F.col("price_chz"))
+    value = F.col("balance").cast("double") * price
+    return j.select("user_id", "token_code", "balance", price.alias("price_chz"), value.alias("value_chz"),
+                    (value * F.lit(rate).cast("double")).alias("value_usd"))
