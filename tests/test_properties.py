@@ -13,7 +13,7 @@ from fanmart.operators.relational import sequence_numbers
 FAST = settings(max_examples=8, deadline=None)
 
 
-def _reference_round(x: float) -> float:
+def _decimal_round(x: float) -> float:
     return float(Decimal(f"{x:.14e}").quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
 
 
@@ -23,7 +23,7 @@ def _reference_round(x: float) -> float:
 def test_round_money_matches_decimal_rounding(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     got = [r[0] for r in df.select(round_money(F.col("x"))).collect()]
-    assert got == [_reference_round(float(v)) for v in values]
+    assert got == [_decimal_round(float(v)) for v in values]
 
 
 @FAST
