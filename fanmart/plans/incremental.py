@@ -10,9 +10,10 @@ numbered mart from them; the result equals a full rebuild over all rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fanmart.plans.marts import metric_rows_from_summaries
-from fanmart.plans.summaries import merge_pair_summaries, pair_summary, seen_ids, users_from_pairs
+from fanmart.plans.summaries import id_month, merge_pair_summaries, pair_summary, seen_ids, users_from_pairs
 from fanmart.sources.raw import normalize_missing
 from fanmart.sources.store import TableStore
 
@@ -20,17 +21,21 @@ STATE_TABLES = ("metrics_pairs", "metrics_ids")
 
 
 def apply_batch(store: TableStore, batch: DataFrame) -> None:
-    """Fold a ledger batch into the stored summaries; ids already applied are skipped."""
-    rows = normalize_missing(batch)
+    """Fold a ledger batch into the stored summaries; ids already applied are skipped.
+
+    The id state is partitioned by filing month and joined on (month, id), so
+    dynamic partition pruning reads only the months the batch touches.
+    """
+    rows = normalize_missing(batch).withColumn("id_month", id_month(F.col("transaction_timestamp")))
     if store.exists("metrics_ids"):
-        rows = rows.join(store.read("metrics_ids"), "id", "left_anti")
-    rows = rows.distinct()
+        rows = rows.join(store.read("metrics_ids"), ["id_month", "id"], "left_anti")
+    rows = rows.drop("id_month").distinct()
     pairs, ids = pair_summary(rows), seen_ids(rows)
     if store.exists("metrics_pairs"):
         pairs = merge_pair_summaries(store.read("metrics_pairs"), pairs)
         ids = store.read("metrics_ids").unionByName(ids)
     store.write("metrics_pairs", pairs)
-    store.write("metrics_ids", ids)
+    store.write("metrics_ids", ids, partition_by=["id_month"])
 
 
 def refresh_user_metrics(store: TableStore, batch: DataFrame, dim: DataFrame, countries: DataFrame,

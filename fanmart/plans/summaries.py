@@ -95,6 +95,15 @@ def user_summary(tx: DataFrame) -> DataFrame:
     return tx.groupBy("user_id").agg(*_first_last())
 
 
+def id_month(ts: Column) -> Column:
+    """The calendar month a transaction id is filed under; a missing timestamp files under 0001-01.
+
+    Copies of a transaction share its timestamp, so a re-sent id always
+    lands in the same month as its first delivery.
+    """
+    return F.coalesce(F.trunc(ts.cast("date"), "month"), F.lit("0001-01-01").cast("date"))
+
+
 def seen_ids(tx: DataFrame) -> DataFrame:
-    """Distinct transaction ids, kept so a later batch applies only new ids."""
-    return tx.select("id").distinct()
+    """Distinct transaction ids with their filing month, kept so a later batch applies only new ids."""
+    return tx.select(id_month(F.col("transaction_timestamp")).alias("id_month"), "id").distinct()

@@ -119,3 +119,19 @@ def test_metric_options(spark):
     assert rows.where(F.col("username") == "ben").count() == 1
     assert got["ben"]["conversion_amount_usd"] == 25.0
     assert got["fay"]["conversion_date"] is not None
+
+
+def test_incremental_refresh_equals_full_build(spark):
+    from fanmart.plans.incremental import refresh_user_metrics
+    from fanmart.session import fresh_dir
+    from fanmart.sources.store import TableStore
+
+    t = golden.frames(spark)
+    dim = marts.dim_user(t["stg_user"], t["str_user_registration"], t["stg_user_kyc"])
+    store = TableStore(spark, fresh_dir(spark, "incremental-test"))
+    early = [r for r in golden.LEDGER if r[1] < ts("2024-01-06")]
+    late = [r for r in golden.LEDGER if r[1] >= ts("2024-01-06")] + early[:2]   # re-sent rows too
+    for part in (early, late):
+        out = refresh_user_metrics(store, spark.createDataFrame(part, golden.SCHEMAS["fact_transaction"]), dim,
+                                   t["dim_country"], t["dim_conversion_rate"])
+    assert_same_rows(spark_rows(out.select(*USER_METRICS.fieldNames())), golden.EXPECTED_USER_METRICS)
