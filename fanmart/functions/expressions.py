@@ -57,6 +57,13 @@ def round_money(value: Column, scale: int = 2) -> Column:
     return F.round(exact, scale).cast("double")
 
 
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a Python datetime, independent of any time zone setting."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def start_of_day(ts: Column) -> Column:
     """Midnight of the timestamp's calendar date, as a zone-less timestamp."""
     return ts.cast("date").cast("timestamp_ntz")

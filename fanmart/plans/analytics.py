@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanmart.functions.expressions import BUY, DEPOSIT, LEDGER_TYPES, SELL, TRADE_TYPES, elapsed_days, elapsed_seconds
+from fanmart.functions.expressions import (
+    BUY,
+    DEPOSIT,
+    LEDGER_TYPES,
+    SELL,
+    TRADE_TYPES,
+    elapsed_days,
+    elapsed_seconds,
+    ntz_literal,
+)
 from fanmart.operators.relational import fill_forward, neighbour, running_total, running_totals
 from fanmart.plans.kyc import current_kyc
 from fanmart.plans.pricing import lookup_rate_in_force, rate_pieces
@@ -127,7 +136,7 @@ def user_activity_features(users: DataFrame, tx: DataFrame) -> DataFrame:
         F.sum(F.when(kind.isin(*TRADE_TYPES), F.abs(qty)).otherwise(0.0)).alias("traded_quantity"),
         F.countDistinct("token_code").alias("tokens"),
         F.max(ts).alias("last_at"))
-    days = elapsed_days(F.col("last_at"), F.lit(end).cast("timestamp_ntz")) if end is not None else F.lit(None)
+    days = elapsed_days(F.col("last_at"), ntz_literal(end)) if end is not None else F.lit(None)
     feats = users.select("user_id").join(per_user, "user_id", "left").select(
         "user_id", *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c)
                      for c in ("deposits", "deposited_quantity", "traded_quantity", "tokens")],
@@ -176,7 +185,7 @@ def conversion_training_set(users: DataFrame, registrations: DataFrame, kyc: Dat
     j = base.join(first, "user_id", "left").join(lvl.select("user_id", "current_kyc"), "user_id", "left")
     secs = elapsed_seconds(F.col("registered_at"), F.col("_first"))
     horizon = horizon_days * 86400
-    window_closed = elapsed_seconds(F.col("registered_at"), F.lit(end).cast("timestamp_ntz")) >= horizon
+    window_closed = elapsed_seconds(F.col("registered_at"), ntz_literal(end)) >= horizon
     label = F.when(F.col("_first").isNotNull() & (secs >= 0) & (secs <= horizon), 1.0) \
         .when(window_closed, 0.0)
     return j.select(

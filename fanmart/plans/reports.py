@@ -7,7 +7,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanmart.functions.expressions import DEPOSIT, LEDGER_TYPES, TRADE_TYPES, elapsed_days, elapsed_seconds
+from fanmart.functions.expressions import (
+    DEPOSIT,
+    LEDGER_TYPES,
+    TRADE_TYPES,
+    elapsed_days,
+    elapsed_seconds,
+    ntz_literal,
+)
 from fanmart.plans.kyc import current_kyc
 from fanmart.plans.ledger import traded_volume
 from fanmart.plans.marts import user_country_lookup
@@ -103,7 +110,7 @@ def dormant_users(users: DataFrame, tx: DataFrame, min_days: int = 90) -> DataFr
             .withColumn("days_inactive", F.lit(None).cast("long"))
     last = dated.groupBy("user_id").agg(F.max(ts).alias("last_activity"))
     j = last.join(users.select("user_id"), "user_id", "left_semi")
-    days = elapsed_days(F.col("last_activity"), F.lit(end).cast("timestamp_ntz"))
+    days = elapsed_days(F.col("last_activity"), ntz_literal(end))
     return j.select("user_id", "last_activity", days.alias("days_inactive")).where(F.col("days_inactive") >= min_days)
 
 

@@ -193,3 +193,19 @@ def test_skew_safe_join_matches_plain_join(spark):
             m = [lo for kk, lo, hi in small if kk == k and lo <= v <= hi]
             expected += [(i, lo) for lo in m] or ([(i, None)] if how == "left" else [])
         assert got == sorted(expected, key=order)
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from fanmart import jobs
+
+    rows = {}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            rows[tz] = (sorted(map(tuple, jobs.dormant_users(spark, sf001).collect())),
+                        sorted(map(tuple, jobs.holdings_value_usd(spark, sf001).collect()), key=repr),
+                        sorted(map(tuple, jobs.conversion_timing(spark, sf001).collect()), key=repr))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert rows["UTC"] == rows["America/Los_Angeles"]
