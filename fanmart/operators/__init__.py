@@ -1,2 +1,3 @@
-"""Column-name-agnostic operators: top-1 per group, dense numbering,
-running totals, interval joins and connected components."""
+"""Column-name-agnostic operators: top-1 per group, dense numbering, chunked
+running totals, neighbours and fills, day-binned interval joins, salted and
+size-checked joins, and connected components."""

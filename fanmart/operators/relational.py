@@ -7,8 +7,11 @@
   single-partition window: rows are cut into order-preserving buckets at
   fixed boundaries, numbered inside each bucket, and shifted by the running
   count of earlier buckets.
-* `running_total` is a per-group prefix sum whose groups are cut into
-  order-preserving chunks, so one hot group never lands in a single task.
+* `running_total(s)`, `neighbour` and `fill_forward` are per-group prefix
+  sums or minimums, next/previous rows and last-non-null fills whose groups
+  are cut into order-preserving chunks, so one hot group never lands in a
+  single task.  `sequence_numbers` takes at most `rows_per_bucket` rows
+  into one ordered partition.
 """
 
 from __future__ import annotations
@@ -20,10 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   payload: Sequence[str], pick: str = "min") -> DataFrame:
     """One row per `keys`: the row whose `order` struct is smallest (or largest).
