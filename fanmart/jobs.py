@@ -6,6 +6,8 @@ under the session's shared output folder (`spark.checkpoint.dir`).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fanmart.plans import kyc as kyc_plans
@@ -226,8 +228,11 @@ def dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and write the metrics mart, numbered 1..N in user order; returns the written rows."""
     store = _store(spark, "user-metrics")
-    dim = store.write("dim_user", _dim_user(spark, source_dir))
-    pairs = staging.write_pair_summary(_tx(spark, source_dir), store)
+    # the two inputs are independent, so their writes run as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        dim_job = pool.submit(store.write, "dim_user", _dim_user(spark, source_dir))
+        pairs_job = pool.submit(staging.write_pair_summary, _tx(spark, source_dir), store)
+        dim, pairs = dim_job.result(), pairs_job.result()
     rows = marts.metric_rows_from_summaries(dim, _countries(spark, source_dir), pairs,
                                             summaries.users_from_pairs(pairs), _rates(spark, source_dir))
     return staging.write_user_metrics(rows, store).select(*USER_METRICS.fieldNames())
