@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 
 def connected_components(memberships: DataFrame, work_dir: str, node: str = "node",
-                         group: str = "group", max_rounds: int = 100) -> DataFrame:
+                         group: str = "group", max_rounds: int = 100, hops_per_round: int = 2) -> DataFrame:
     """Map every node to the smallest node id of its component.
 
     `memberships` has one row per (node, group); null groups are ignored.
-    Returns `node` and `component` for every node of `memberships`.  Rounds
-    are bounded by the component diameter; more than `max_rounds` raises.
+    Returns `node` and `component` for every node of `memberships`.  Each
+    round takes `hops_per_round` propagation steps before its labels are
+    written; rounds are bounded by the component diameter; more than
+    `max_rounds` raises.
     """
     spark = memberships.sparkSession
     m = (memberships.select(F.col(node).alias("node"), F.col(group).alias("grp"))
@@ -31,12 +33,21 @@ def connected_components(memberships: DataFrame, work_dir: str, node: str = "nod
     m.write.parquet(m_path)
     m = spark.read.parquet(m_path)
     labels = m.select("node").distinct().withColumn("label", F.col("node"))
+
+    def hop(current: DataFrame) -> DataFrame:
+        group_min = m.join(current, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
+        node_min = m.join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("nlabel"))
+        return current.join(node_min, "node", "left").select(
+            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
+
     for rnd in range(1, max_rounds + 1):
-        group_min = (m.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel")))
-        node_min = (m.join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("nlabel")))
-        updated = (labels.join(node_min, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-                           (F.coalesce("nlabel", "label") < F.col("label")).alias("changed")))
+        # hops_per_round hops between writes; the last one also records whether anything changed
+        current = labels
+        for _ in range(hops_per_round - 1):
+            current = hop(current)
+        before = current.withColumnRenamed("label", "_before")
+        updated = hop(current).join(before, "node").select(
+            "node", "label", (F.col("label") < F.col("_before")).alias("changed"))
         path = f"{work_dir}/labels-{rnd:04d}"
         updated.write.parquet(path)
         updated = spark.read.parquet(path)
