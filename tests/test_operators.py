@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fanmart.functions.expressions import elapsed_days, level_as_int, round_money, start_of_day
-from fanmart.operators.graph import connected_components
+from fanmart.operators.graph import components_of_links, connected_components
 from fanmart.operators.intervals import containment_join
 from fanmart.operators.relational import running_total, sequence_numbers, top_per_group
 from fanmart.plans.pricing import lookup_rate_in_force, rate_pieces
@@ -104,6 +104,16 @@ def test_connected_components_match_union_find(spark):
     assert got == {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
 
 
+def test_a_long_chain_is_one_component_in_few_rounds(spark, tmp_path):
+    chain = list(range(1000))
+    random.Random(3).shuffle(chain)
+    links = spark.createDataFrame(list(zip(chain, chain[1:])) + [(2000, 2001), (2001, 2001), (7, None)],
+                                  "left long, right long")
+    got = {r["node"]: r["component"] for r in components_of_links(links, str(tmp_path)).collect()}
+    assert got == {**dict.fromkeys(range(1000), 0), 2000: 2000, 2001: 2000}
+    assert len(list(tmp_path.glob("links-*"))) <= 14
+
+
 def test_top_per_group_ignores_copies(spark):
     rows = [(1, 5, "a"), (1, 7, "b"), (1, 7, "b"), (2, None, "c"), (2, 1, "d")]
     df = spark.createDataFrame(rows, "g long, v long, p string")
