@@ -8,9 +8,11 @@ Documents that agree on a band of slots are compared in full, and verified
 links are grouped into components.
 
 Documents with equal shingle sets form one class first, so copies cost one
-comparison in all.  Within a band, classes are compared with one centre at a
-time instead of with each other: what the centre links needs no more
-comparisons among itself.
+comparison in all.  Within a band, classes are first compared with its centre
+only, the member that shares most bands with others: what the centre links
+needs no comparisons among itself.  What is left is compared in full while
+that is linear work, and otherwise in small random parts of a band for as long
+as that finds links.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from fanmart.llm.words import mix, shingles
 from fanmart.operators.graph import components_of_links
 
 BANDS, ROWS = 28, 5
+#: Members of a band that are compared with each other when the whole band would be too many.
+PART_MEMBERS = 4
 _BLOCK = 4096
 _STEP = 0x9E3779B97F4A7C15
 
@@ -105,6 +109,11 @@ def near_duplicate_components(docs: DataFrame, work_dir: str, key: str = "doc_id
     Texts without words are linked with nothing; rows that repeat a key count
     as one document; a null key has no component.  Intermediate tables go to
     `work_dir`, which must be shared storage.
+
+    Two documents at the threshold itself share no band with a chance of
+    10^-5, and more alike ones with less.  A link can also be missed if it is
+    the only one between two documents in a very large band, neither of which
+    is alike to the band's centre.
     """
     spark = docs.sparkSession
 
@@ -118,8 +127,12 @@ def near_duplicate_components(docs: DataFrame, work_dir: str, key: str = "doc_id
     classes = written(named.groupBy("set_hash").agg(F.min("id").alias("class"), F.min_by("bands", "id").alias("bands")),
                       "classes")
     members = classes.select("class", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("class").alias("centre"), F.max("class").alias("last"))
-    members = written(members.join(shared.where("centre < last").select("band", "centre"), "band"), "members")
+    sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    members = written(members.join(sizes, "band"), "shared-bands")
+    shared_with = members.groupBy("class").agg(F.sum("size").alias("weight"))
+    centres = members.join(shared_with, "class").groupBy("band").agg(
+        F.min_by("class", F.struct(-F.col("weight"), "class")).alias("centre"))
+    members = written(members.join(centres, "band"), "members")
     texts = written(docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
                     .join(members.select(F.col("class").alias("id")).distinct(), "id", "left_semi"), "texts")
 
@@ -132,36 +145,31 @@ def near_duplicate_components(docs: DataFrame, work_dir: str, key: str = "doc_id
 
     links = verified(members.where("class <> centre").select(F.col("centre").alias("left"), F.col("class").alias("right"))
                      .distinct(), "verified-0000")
-    rounds, complete, stalled = 0, False, False
+    rounds, complete = 0, False
     while True:
         groups = written(components_of_links(links, f"{work_dir}/components-{rounds:04d}"), f"groups-{rounds:04d}")
         if complete:
             break
         rounds += 1
         grouped = members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
-            "band", "class", "centre", F.coalesce("component", "class").alias("component"))
-        # only members outside the group that the centre belongs to have comparisons left
-        leads = grouped.groupBy("band").agg(
-            F.min_by("component", "class").alias("lead"), F.count("*").alias("size"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_bands = written(grouped.join(leads.select("band", "lead", "size"), "band"), f"open-{rounds:04d}")
-        outside = open_bands.where("component <> lead").select("band", "class", "component", "centre")
-        held, comparisons = open_bands.agg(F.count("*"), F.sum(F.expr("IF(component <> lead, size, 0)"))).first()
+            "band", "class", "centre", "size", F.coalesce("component", "class").alias("component"))
+        leads = grouped.where("class = centre").select("band", F.col("component").alias("lead"))
+        # only members outside the centre's group have comparisons left
+        undecided = grouped.join(leads, "band").where("class <> centre")
+        open_bands = undecided.groupBy("band").agg(F.count_if(F.expr("component <> lead")).alias("outside")).where(
+            "outside > 0")
+        undecided = written(undecided.join(open_bands, "band"), f"undecided-{rounds:04d}")
+        held, comparisons = undecided.agg(F.count("*"), F.sum("outside")).first()
         if not held:
             break
-        complete = stalled or comparisons <= 4 * held + 10_000
-        partners = open_bands
-        if not complete:  # many against many: first compare with one more member of the leading group
-            draw = F.xxhash64("class", F.lit(rounds))
-            partners = (open_bands.where("component = lead").groupBy("band")
-                        .agg(F.min_by(F.struct("class", "component"), draw).alias("c")).select("band", "c.*"))
-        partners = partners.select("band", F.col("class").alias("other"), F.col("component").alias("other_component"))
-        pairs = (outside.join(partners, "band")
-                 .where("component <> other_component AND centre <> class AND centre <> other")
+        complete = comparisons <= 2 * held + 10_000
+        part = F.lit(0) if complete else F.pmod(F.xxhash64("class", F.lit(rounds)), F.ceil(F.col("size") / PART_MEMBERS))
+        parts = undecided.select("band", part.alias("part"), "class", "component", "lead")
+        others = parts.select("band", "part", F.col("class").alias("other"), F.col("component").alias("other_component"))
+        pairs = (parts.where("component <> lead").join(others, ["band", "part"]).where("component <> other_component")
                  .select(F.least("class", "other").alias("left"), F.greatest("class", "other").alias("right")).distinct())
         found = verified(pairs, f"verified-{rounds:04d}")
-        stalled = found.isEmpty()
-        if complete and stalled:
+        if found.isEmpty():
             break
         links = links.union(found)
     result = (signed.select("id", "n_shingles", "set_hash")
