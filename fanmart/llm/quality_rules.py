@@ -27,17 +27,6 @@ def _occurrences(text: Column, characters: str) -> Column:
     return (F.length(text) - F.length(F.translate(text, characters, ""))).cast("long")
 
 
-def _repeated_words(grams: Column) -> Column:
-    """Words covered by three-word windows that occur twice or more, given the hash of each window in order."""
-    ordered = F.sort_array(F.transform(grams, lambda gram, at: F.struct(gram.alias("gram"), at.alias("at"))))
-    pairs = F.zip_with(ordered, F.slice(ordered, 2, F.greatest(F.size(grams), F.lit(1))), lambda one, following: F.when(
-        one.gram == following.gram, F.array(one["at"], following["at"])))
-    places = F.sort_array(F.array_distinct(F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))))
-    covered = F.zip_with(places, F.slice(places, 2, F.greatest(F.size(grams), F.lit(1))), lambda place, following:
-                         F.least(F.coalesce(following - place, F.lit(WINDOW)), F.lit(WINDOW)))
-    return F.aggregate(covered, F.lit(0).cast("long"), lambda total, words: total + words)
-
-
 def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the counts of every whole text that the rules need.
 
@@ -51,22 +40,32 @@ def with_text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     staged = docs.withColumns({
         "_words": F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t-\r]+")),
         "_lines": F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != ""),
-        "word_chars": F.length(F.translate(body, WHITE_SPACE, "")).cast("long"),
-        "n_symbols": _occurrences(body, SYMBOLS),
-        "n_exclamations": _occurrences(body, "!"),
-        "n_capitals": _occurrences(body, CAPITALS),
+        "_marks": F.regexp_replace(body, rf"[^{SYMBOLS}!A-Z]++", ""),  # few characters of a text are counted one by one
     })
     windows = F.greatest(F.size("_words") - (WINDOW - 1), F.lit(0))
     staged = staged.withColumn("_grams", F.transform(
         F.arrays_zip(*[F.slice("_words", F.lit(first), windows).alias(f"w{first}") for first in range(1, WINDOW + 1)]),
         lambda window: F.xxhash64(window)))
+    # a window that occurs again stands next to itself once windows are sorted by hash; texts without one skip all this
+    staged = staged.withColumn("_ordered", F.when(F.size(F.array_distinct("_grams")) < F.size("_grams"), F.sort_array(
+        F.transform("_grams", lambda gram, at: F.struct(gram.alias("gram"), at.alias("at"))))))
+    following = lambda column: F.slice(column, F.lit(2), F.greatest(F.size(column), F.lit(0)))
+    staged = staged.withColumn("_places", F.sort_array(F.array_distinct(F.flatten(F.filter(
+        F.zip_with("_ordered", following("_ordered"), lambda one, other: F.when(
+            one["gram"] == other["gram"], F.array(one["at"], other["at"]))), lambda pair: pair.isNotNull())))))
+    # each repeated window covers its words up to the start of the next one
+    covered = F.aggregate(F.zip_with("_places", following("_places"), lambda place, other: F.least(
+        F.coalesce(other - place, F.lit(WINDOW)), F.lit(WINDOW))), F.lit(0).cast("long"), lambda total, n: total + n)
     return staged.withColumns({
         "n_words": F.size("_words").cast("long"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("long"),
+        "n_symbols": _occurrences(F.col("_marks"), SYMBOLS),
+        "n_exclamations": _occurrences(F.col("_marks"), "!"),
+        "n_capitals": _occurrences(F.col("_marks"), CAPITALS),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.when(F.size(F.array_distinct("_grams")) == F.size("_grams"), F.lit(0).cast("long"))
-                           .otherwise(_repeated_words(F.col("_grams"))),
-    }).drop("_words", "_lines", "_grams")
+        "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
+    }).drop("_words", "_lines", "_grams", "_ordered", "_places", "_marks")
 
 
 def worst_fault() -> Column:
