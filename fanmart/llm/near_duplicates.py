@@ -11,8 +11,7 @@ Documents with equal shingle sets form one class first, so copies cost one
 comparison in all.  Within a band, classes are first compared with its centre
 only, the member that shares most bands with others: what the centre links
 needs no comparisons among itself.  What is left is compared in full while
-that is linear work, and otherwise in small random parts of a band for as long
-as that finds links.
+that is linear work, and otherwise in small random parts of each band.
 """
 
 from __future__ import annotations
@@ -144,34 +143,25 @@ def near_duplicate_components(docs: DataFrame, work_dir: str, key: str = "doc_id
                        .select("left", "right"), name)
 
     links = verified(members.where("class <> centre").select(F.col("centre").alias("left"), F.col("class").alias("right"))
-                     .distinct(), "verified-0000")
-    rounds, complete = 0, False
-    while True:
-        groups = written(components_of_links(links, f"{work_dir}/components-{rounds:04d}"), f"groups-{rounds:04d}")
-        if complete:
-            break
-        rounds += 1
-        grouped = members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
-            "band", "class", "centre", "size", F.coalesce("component", "class").alias("component"))
-        leads = grouped.where("class = centre").select("band", F.col("component").alias("lead"))
-        # only members outside the centre's group have comparisons left
-        undecided = grouped.join(leads, "band").where("class <> centre")
-        open_bands = undecided.groupBy("band").agg(F.count_if(F.expr("component <> lead")).alias("outside")).where(
-            "outside > 0")
-        undecided = written(undecided.join(open_bands, "band"), f"undecided-{rounds:04d}")
-        held, comparisons = undecided.agg(F.count("*"), F.sum("outside")).first()
-        if not held:
-            break
-        complete = comparisons <= 2 * held + 10_000
-        part = F.lit(0) if complete else F.pmod(F.xxhash64("class", F.lit(rounds)), F.ceil(F.col("size") / PART_MEMBERS))
-        parts = undecided.select("band", part.alias("part"), "class", "component", "lead")
-        others = parts.select("band", "part", F.col("class").alias("other"), F.col("component").alias("other_component"))
-        pairs = (parts.where("component <> lead").join(others, ["band", "part"]).where("component <> other_component")
+                     .distinct(), "links-0")
+    groups = written(components_of_links(links, f"{work_dir}/components-0"), "groups-0")
+    grouped = members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
+        "band", "class", "centre", "size", F.coalesce("component", "class").alias("component"))
+    leads = grouped.where("class = centre").select("band", F.col("component").alias("lead"))
+    # only members outside the centre's group have comparisons left
+    undecided = grouped.join(leads, "band").where("class <> centre")
+    open_bands = undecided.groupBy("band").agg(F.count_if(F.expr("component <> lead")).alias("outside")).where("outside > 0")
+    undecided = written(undecided.join(open_bands, "band"), "undecided")
+    held, comparisons = undecided.agg(F.count("*"), F.sum("outside")).first()
+    if held:
+        parts = F.lit(1) if comparisons <= 2 * held + 10_000 else F.ceil(F.col("size") / PART_MEMBERS)
+        members = undecided.select("band", F.pmod(F.xxhash64("class", "band"), parts).alias("part"), "class", "component", "lead")
+        others = members.select("band", "part", F.col("class").alias("other"), F.col("component").alias("other_component"))
+        pairs = (members.where("component <> lead").join(others, ["band", "part"]).where("component <> other_component")
                  .select(F.least("class", "other").alias("left"), F.greatest("class", "other").alias("right")).distinct())
-        found = verified(pairs, f"verified-{rounds:04d}")
-        if found.isEmpty():
-            break
-        links = links.union(found)
+        found = verified(pairs, "links-1")
+        if not found.isEmpty():
+            groups = components_of_links(links.union(found), f"{work_dir}/components-1")
     result = (signed.select("id", "n_shingles", "set_hash")
               .join(classes.select("set_hash", "class"), "set_hash", "left")
               .join(groups.withColumnRenamed("node", "class"), "class", "left"))
