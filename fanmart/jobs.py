@@ -350,11 +350,11 @@ def transaction_sample_by_type(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def quarantine_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the clean ledger and the quarantined ids with their reasons; returns the quarantined."""
+    """Write the clean and the quarantined rows of the ledger; returns the quarantined ids with their reasons."""
     store = _store(spark, "quarantine")
     clean, bad = quality.quarantine_transactions(_tx(spark, source_dir), _users(spark, source_dir))
     store.write("fact_transaction_clean", clean)
-    return store.write("fact_transaction_quarantine", bad)
+    return store.write("fact_transaction_quarantine", bad).select("id", "reasons")
 
 
 # staging and the whole job

@@ -17,25 +17,39 @@ from fanmart.plans.summaries import id_month, merge_pair_summaries, pair_summary
 from fanmart.sources.raw import normalize_missing
 from fanmart.sources.store import TableStore
 
-STATE_TABLES = ("metrics_pairs", "metrics_ids")
+#: One row with `version`, the number of batches applied; writing it makes a batch's sums and ids visible together.
+STATE = "metrics_state"
+
+
+def applied_batches(store: TableStore) -> int:
+    return store.read(STATE).first()["version"] if store.exists(STATE) else 0
+
+
+def stored_pairs(store: TableStore) -> DataFrame:
+    """The summaries of all batches applied so far."""
+    return store.read(f"metrics_pairs_{applied_batches(store)}")
 
 
 def apply_batch(store: TableStore, batch: DataFrame) -> None:
     """Fold a ledger batch into the stored summaries; ids already applied are skipped.
 
-    The id state is partitioned by filing month and joined on (month, id), so
-    dynamic partition pruning reads only the months the batch touches.
+    Sums and ids are written under the next version's names, which nothing
+    reads before the version itself is written.  A batch that is stopped at
+    any point can therefore be applied again.  Every batch adds its own table
+    of ids, partitioned by filing month and joined on (month, id), so dynamic
+    partition pruning reads only the months the batch touches.
     """
+    version = applied_batches(store)
     rows = normalize_missing(batch).withColumn("id_month", id_month(F.col("transaction_timestamp")))
-    if store.exists("metrics_ids"):
-        rows = rows.join(store.read("metrics_ids"), ["id_month", "id"], "left_anti")
+    for earlier in range(1, version + 1):
+        rows = rows.join(store.read(f"metrics_ids_{earlier}"), ["id_month", "id"], "left_anti")
     rows = rows.drop("id_month").distinct()
-    pairs, ids = pair_summary(rows), seen_ids(rows)
-    if store.exists("metrics_pairs"):
-        pairs = merge_pair_summaries(store.read("metrics_pairs"), pairs)
-        ids = store.read("metrics_ids").unionByName(ids)
-    store.write("metrics_pairs", pairs)
-    store.write("metrics_ids", ids, partition_by=["id_month"])
+    pairs = pair_summary(rows)
+    if version:
+        pairs = merge_pair_summaries(store.read(f"metrics_pairs_{version}"), pairs)
+    store.write(f"metrics_pairs_{version + 1}", pairs)
+    store.write(f"metrics_ids_{version + 1}", seen_ids(rows), partition_by=["id_month"])
+    store.write(STATE, store.spark.range(version + 1, version + 2).select(F.col("id").alias("version")))
 
 
 def refresh_user_metrics(store: TableStore, batch: DataFrame, dim: DataFrame, countries: DataFrame,
@@ -44,6 +58,6 @@ def refresh_user_metrics(store: TableStore, batch: DataFrame, dim: DataFrame, co
     from fanmart.sources.staging import write_user_metrics
 
     apply_batch(store, batch)
-    pairs = store.read("metrics_pairs")
+    pairs = stored_pairs(store)
     rows = metric_rows_from_summaries(dim, countries, pairs, users_from_pairs(pairs), rates)
     return write_user_metrics(rows, store)

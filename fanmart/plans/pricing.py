@@ -101,7 +101,8 @@ def first_transaction_usd(tx: DataFrame, rates: DataFrame) -> DataFrame:
     boundary or overlap yields one row per interval.
     """
     first = _first_priced_inputs(tx)
-    r = rates.select(F.col("primary_key").alias("rate_primary_key"), "valid_from", "valid_to", "usd_rate")
+    r = rates.select(F.col("primary_key").alias("rate_primary_key"), "valid_from", "valid_to",
+                     nan_as_null(F.col("usd_rate")).alias("usd_rate"))
     j = containment_join(first, "transaction_timestamp", r, "valid_from", "valid_to", how="inner")
     amount = round_money(usd_amount(F.col("quantity"), F.col("unit_price_chz"), F.col("usd_rate")))
     return j.select("user_id", F.col("transaction_timestamp").alias("first_transaction_timestamp"),

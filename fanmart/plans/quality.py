@@ -69,7 +69,7 @@ def validate_transactions(tx: DataFrame, users: DataFrame) -> DataFrame:
     checks = [
         F.col("transaction_timestamp").isNull(),
         ~F.coalesce(F.col("transaction_type").isin(*LEDGER_TYPES), F.lit(False)),
-        ~F.coalesce(F.col("token_code").rlike("^[A-Z]{2,10}$"), F.lit(False)),
+        ~F.coalesce(F.col("token_code").rlike(r"\A[A-Z]{2,10}\z"), F.lit(False)),
         qty.isNull() | (qty <= 0),
         price.isNull() | F.isnan(price) | (price <= 0),
         F.col("user_id").isNull() | F.coalesce(F.col("_unknown"), F.lit(False)),
@@ -79,10 +79,10 @@ def validate_transactions(tx: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def quarantine_transactions(tx: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the ledger into (clean rows, quarantined ids with reasons); each id lands in one."""
+    """Split the ledger into (clean rows, quarantined rows with their `reasons`); each id lands in one."""
     v = validate_transactions(tx, users)
     clean = v.where(F.size("reasons") == 0).drop("reasons")
-    bad = v.where(F.size("reasons") > 0).select("id", "reasons")
+    bad = v.where(F.size("reasons") > 0)
     return clean, bad
 
 

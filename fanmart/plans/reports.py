@@ -114,11 +114,11 @@ def dormant_users(users: DataFrame, tx: DataFrame, min_days: int = 90) -> DataFr
     return j.select("user_id", "last_activity", days.alias("days_inactive")).where(F.col("days_inactive") >= min_days)
 
 
-def approx_distinct_traders_daily(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct traders per calendar day and token (HyperLogLog++)."""
+def approx_distinct_traders_daily(tx: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Approximate distinct traders per calendar day and token, from mergeable sketches that are exact for small groups."""
     t = _trade_rows(tx).where(F.col("token_code").isNotNull())
     return t.groupBy(F.col("transaction_timestamp").cast("date").alias("trade_date"), "token_code").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_traders"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_traders"))
 
 
 def transaction_sample_by_type(tx: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -2,7 +2,7 @@
 
 `pair_summary` holds, per (user_id, token_code), each conditional sum the
 mart needs as a (sum, count of non-null terms) pair, so a total is null
-exactly when no non-null term exists.  `user_summary` holds, per user, the
+exactly when no non-null term exists.  `users_from_pairs` holds, per user, the
 first transaction and the last deposit as comparable structs.  Both are
 computed with one aggregation each, and two summaries of disjoint batches
 merge by adding sums and counts and taking the min or max struct, which is
@@ -34,7 +34,7 @@ def _terms(kind: Column, qty: Column) -> dict[str, Column]:
 
 def pair_summary(tx: DataFrame) -> DataFrame:
     """Per (user_id, token_code) of distinct transactions: sums, non-null term counts,
-    and the pair's first transaction and last deposit (see `user_summary`).
+    and the pair's first transaction and last deposit (see `users_from_pairs`).
 
     The ledger is deduplicated once and reduced once; per-user values come
     from this much smaller table.
@@ -90,11 +90,6 @@ def _first_last():
     return [F.min(first).alias("first"), F.max(dep).alias("last_deposit")]
 
 
-def user_summary(tx: DataFrame) -> DataFrame:
-    """Per user_id: the first transaction (null times last, then smallest id) and the last deposit."""
-    return tx.groupBy("user_id").agg(*_first_last())
-
-
 def id_month(ts: Column) -> Column:
     """The calendar month a transaction id is filed under; a missing timestamp files under 0001-01.
 

@@ -7,7 +7,6 @@ The first column of every raw table is its primary key.  Integer keys are
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -113,14 +112,11 @@ USER_METRICS = _schema(
     ("favorite_club_tokens", LongType()),
 )
 
-QUARANTINE = _schema(("id", StringType()), ("reasons", ArrayType(StringType())))
-
 __all__ = [
     "DIM_CONVERSION_RATE",
     "DIM_COUNTRY",
     "DIM_USER",
     "FACT_TRANSACTION",
-    "QUARANTINE",
     "RAW_SCHEMAS",
     "RAW_TABLES",
     "STG_USER",

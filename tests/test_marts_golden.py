@@ -135,3 +135,50 @@ def test_incremental_refresh_equals_full_build(spark):
         out = refresh_user_metrics(store, spark.createDataFrame(part, golden.SCHEMAS["fact_transaction"]), dim,
                                    t["dim_country"], t["dim_conversion_rate"])
     assert_same_rows(spark_rows(out.select(*USER_METRICS.fieldNames())), golden.EXPECTED_USER_METRICS)
+
+
+def test_stopped_refresh_can_be_applied_again(spark, monkeypatch):
+    from fanmart.plans import incremental
+    from fanmart.session import fresh_dir
+    from fanmart.sources.store import TableStore
+
+    batches = [spark.createDataFrame(rows, golden.SCHEMAS["fact_transaction"])
+               for rows in (golden.LEDGER[:8], golden.LEDGER[6:])]
+    write = TableStore.write
+
+    def totals(stop_at):
+        store = TableStore(spark, fresh_dir(spark, "stopped-refresh"))
+        for batch in batches:
+            seen = []
+
+            def stopping(self, table, *args, **kwargs):
+                seen.append(table)
+                if len(seen) == stop_at:
+                    raise OSError("stopped for the test")
+                return write(self, table, *args, **kwargs)
+
+            monkeypatch.setattr(TableStore, "write", stopping)
+            if stop_at:
+                with pytest.raises(OSError, match="stopped"):
+                    incremental.apply_batch(store, batch)
+            monkeypatch.setattr(TableStore, "write", write)
+            incremental.apply_batch(store, batch)
+        return sorted(map(str, incremental.stored_pairs(store).collect()))
+
+    expected = totals(None)
+    assert expected and all(totals(stop_at) == expected for stop_at in (1, 2, 3))
+
+
+def test_ledger_totals_of_a_small_ledger(spark):
+    """Volumes, most traded tokens, totals by type and club balances, worked out by hand."""
+    from fanmart.plans import ledger
+
+    day = ts("2024-01-01")
+    rows = [("t1", day, 1, "D", "CHZ", 100, 1.0), ("t2", day, 1, "B", "BAR", 7, 2.0), ("t3", day, 1, "S", "BAR", 3, 2.0),
+            ("t4", day, 1, "B", "PSG", 9, 2.0), ("t4", day, 1, "B", "PSG", 9, 2.0), ("t5", day, 2, "W", "CHZ", 5, 1.0)]
+    tx = spark.createDataFrame(rows, golden.SCHEMAS["fact_transaction"])
+    assert {tuple(r) for r in ledger.traded_volume(tx).collect()} == {(1, "BAR", 10), (1, "PSG", 9)}
+    assert {tuple(r)[:2] for r in ledger.most_traded_token(tx).collect()} == {(1, "BAR")}
+    totals = {(r.user_id, r.token_code): tuple(r)[2:] for r in ledger.token_totals_by_type(tx).collect()}
+    assert {k: tuple(x or 0 for x in v) for k, v in totals.items()} == {
+        (1, "CHZ"): (100, 0, 0, 0), (1, "BAR"): (0, 7, 3, 0), (1, "PSG"): (0, 9, 0, 0), (2, "CHZ"): (0, 0, 0, 5)}

@@ -106,3 +106,18 @@ def test_insert_select_casts_and_appends(spark):
     assert rows.schema == STG_USER and sorted(r["user_id"] for r in rows.collect()) == [7, 8]
     staging.insert_select(store, "stg_user", first, STG_USER)
     assert store.row_count("stg_user") == 1
+
+
+def test_csv_files_are_bound_by_their_own_headers(spark, tmp_path):
+    from fanmart.sources.csv import read_csv_table
+
+    # made-up countries; the second file orders its columns differently
+    folder = tmp_path / "dim_country"
+    folder.mkdir()
+    (folder / "a.csv").write_text('PRIMARY_KEY,COUNTRY_CODE,COUNTRY_NAME\n1,ES," Spain, ""S"" "\n')
+    (folder / "b.csv").write_text("country_name,note,Country_Code,primary_key\nItaly,x,IT,2\n")
+    rows = {tuple(r) for r in read_csv_table(spark, str(folder), "dim_country").collect()}
+    assert rows == {(1, "ES", ' Spain, "S" '), (2, "IT", "Italy")}
+    (folder / "c.csv").write_text("primary_key,country_code,COUNTRY_CODE\n3,FR,FR\n")
+    with pytest.raises(ValueError, match="collide"):
+        read_csv_table(spark, str(folder), "dim_country")
