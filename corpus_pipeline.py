@@ -18,7 +18,7 @@ from fanmart.session import fresh_dir
 def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     cutoffs = quality_rules.choose_cutoffs(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return quality_rules.judge_quality(docs, cutoffs).where("kept").select(docs.columns)
+    return quality_rules.passing_documents(docs, cutoffs)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -136,3 +136,12 @@ def judge_quality(docs: DataFrame, cutoffs: dict[str, float], text: str = "text"
         limit = F.when(F.col(stratum) == value, cutoff).otherwise(limit)
     judged = with_text_counts(docs, text).withColumns({"worst_fault": worst_fault(), "base_failed": base_failed()})
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("worst_fault") <= limit, F.lit(True)))
+
+
+def passing_documents(docs: DataFrame, cutoffs: dict[str, float], text: str = "text", stratum: str = "lang") -> DataFrame:
+    """The rows that `judge_quality` keeps, with their columns as they are."""
+    # filtering on a row number too keeps Spark from moving the filter below the counts, where it would work
+    # all of them out again for every use
+    judged = judge_quality(docs.withColumns({f"_own{i}": F.col(f"`{c}`") for i, c in enumerate(docs.columns)}), cutoffs,
+                           text, stratum).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("kept AND _row >= 0").select(*[F.col(f"_own{i}").alias(c) for i, c in enumerate(docs.columns)])

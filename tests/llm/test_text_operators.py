@@ -142,6 +142,8 @@ def test_quality_counts_and_certified_cutoffs(spark):
         covered = {j for i in range(len(own) - 2) if grams[tuple(own[i:i + 3])] > 1 for j in (i, i + 1, i + 2)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(own), sum(map(len, own)), len(covered))
     assert {r.doc_id for r in rows if r.kept} == set(range(5, 154))
+    kept = quality_rules.passing_documents(docs, cutoffs)
+    assert {r.doc_id for r in kept.collect()} == set(range(5, 154)) and kept.schema == docs.schema
     assert quality_rules.choose_cutoffs(docs, labels.where("doc_id < 30")) == {}  # too few to be certain
     assert quality_rules.chance_of_at_most(1, 3, 0.5) == pytest.approx(0.5)
 
