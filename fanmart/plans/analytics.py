@@ -20,8 +20,8 @@ from fanmart.functions.expressions import (
     elapsed_seconds,
     ntz_literal,
 )
-from fanmart.operators.relational import fill_forward, neighbour, running_total, running_totals
-from fanmart.plans.kyc import current_kyc
+from fanmart.operators.relational import fill_forward, neighbour, running_total, running_totals, top_per_group
+from fanmart.plans.kyc import kept_history
 from fanmart.plans.pricing import lookup_rate_in_force, rate_pieces
 from fanmart.sources.raw import nan_as_null, normalize_missing
 
@@ -147,9 +147,10 @@ def user_activity_features(users: DataFrame, tx: DataFrame) -> DataFrame:
 def user_activity_segments(users: DataFrame, tx: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster users into `k` activity segments with k-means over log-scaled, standardised features.
 
-    Users without activity get `days_since_active` -1 and fall in whichever
-    segment is nearest; segments are numbered by ascending mean traded
-    quantity so that numbering is stable across runs.
+    Users without activity get `days_since_active` -1; whether a user was ever
+    active is a feature of its own, so they are not taken for users active
+    today.  Segments are numbered by ascending mean traded quantity so that
+    numbering is stable across runs.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
@@ -157,8 +158,9 @@ def user_activity_segments(users: DataFrame, tx: DataFrame, k: int = 4, seed: in
 
     feats = user_activity_features(users, tx)
     cols = ["deposits", "deposited_quantity", "traded_quantity", "tokens", "days_since_active"]
-    logged = feats.select("user_id", *cols, *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"l_{c}") for c in cols])
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=[f"l_{c}" for c in cols], outputCol="raw"),
+    logged = feats.select("user_id", *cols, (F.col("days_since_active") >= 0).cast("double").alias("ever_active"),
+                          *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"l_{c}") for c in cols])
+    pipe = Pipeline(stages=[VectorAssembler(inputCols=["ever_active", *[f"l_{c}" for c in cols]], outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
                             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")])
     scored = pipe.fit(logged).transform(logged)
@@ -181,8 +183,10 @@ def conversion_training_set(users: DataFrame, registrations: DataFrame, kyc: Dat
     ts = F.col("transaction_timestamp")
     first = tx.where(ts.isNotNull() & F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min(ts).alias("_first"))
     end = tx.agg(F.max(ts)).collect()[0][0]
-    lvl = current_kyc(kyc.withColumn("kyc_level", F.when(F.trim("kyc_level").rlike("^[0-9]+$"), F.col("kyc_level"))))
-    j = base.join(first, "user_id", "left").join(lvl.select("user_id", "current_kyc"), "user_id", "left")
+    # later verification records would tell the model what happened after sign-up
+    known = kept_history(kyc).join(base.select("user_id", "registered_at"), "user_id").where("updated_at <= registered_at")
+    lvl = top_per_group(known, ["user_id"], [F.col("updated_at"), F.col("kyc_id")], ["kyc_level"], pick="max")
+    j = base.join(first, "user_id", "left").join(lvl, "user_id", "left")
     secs = elapsed_seconds(F.col("registered_at"), F.col("_first"))
     horizon = horizon_days * 86400
     window_closed = elapsed_seconds(F.col("registered_at"), ntz_literal(end)) >= horizon
@@ -192,7 +196,7 @@ def conversion_training_set(users: DataFrame, registrations: DataFrame, kyc: Dat
         "user_id", "registered_at",
         F.col("affiliate_key").isNotNull().cast("double").alias("has_affiliate"),
         F.coalesce(F.col("residence_country_code"), F.lit("(none)")).alias("country"),
-        F.coalesce(F.col("current_kyc"), F.lit(-1)).cast("double").alias("kyc_level"),
+        F.coalesce(F.col("kyc_level"), F.lit(-1)).cast("double").alias("kyc_level"),
         F.hour("registered_at").cast("double").alias("signup_hour"),
         F.dayofweek("registered_at").cast("double").alias("signup_weekday"),
         label.alias("label"))

@@ -88,13 +88,25 @@ def test_propensity_on_held_out_users(spark, sf001):
     scored = score_propensity(model, data.where(held_out))
     rows = scored.where(F.col("label").isNotNull())
     auc = BinaryClassificationEvaluator(rawPredictionCol="propensity", labelCol="label").evaluate(rows)
-    assert auc >= 0.5
+    assert auc > 0.52
     assert scored.where((F.col("propensity") < 0) | (F.col("propensity") > 1)).count() == 0
     full = conversion_propensity(jobs._users(spark, sf001), jobs._regs(spark, sf001),
                                  jobs._kyc(spark, sf001), jobs._tx(spark, sf001))
     assert full.count() == data.count()
 
 
+def test_later_verification_does_not_change_sign_up_features(spark, sf001):
+    users, regs, kyc, tx = (jobs._users(spark, sf001), jobs._regs(spark, sf001), jobs._kyc(spark, sf001), jobs._tx(spark, sf001))
+
+    def records(level, at):  # made-up records, long before or after every sign-up
+        return kyc.withColumns({"kyc_level": F.lit(level), "updated_at": F.lit(at).cast("timestamp_ntz")})
+
+    early = kyc.unionByName(records("1", "1999-01-01"))
+    known = conversion_training_set(users, regs, early, tx)
+    later = conversion_training_set(users, regs, early.unionByName(records("9", "2999-01-01")), tx)
+    assert known.exceptAll(later).isEmpty() and known.where("kyc_level = 1").count() > 0
+
+
 def test_segments_cover_every_user(spark, sf001):
     seg = jobs.user_activity_segments(spark, sf001)
     users = jobs._users(spark, sf001)
