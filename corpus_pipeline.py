@@ -17,8 +17,8 @@ from fanmart.session import fresh_dir
 
 def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    cutoffs = quality_rules.choose_cutoffs(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return quality_rules.passing_documents(docs, cutoffs)
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet")
+    return quality_rules.passing_documents(docs, labels, fresh_dir(spark, "quality"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -86,7 +86,11 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text counts of every document and whether it passes the quality rules."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
-    judged = quality_rules.judge_quality(docs, quality_rules.choose_cutoffs(docs, _table(spark, source_dir, "labels")))
+    path = f"{fresh_dir(spark, 'quality')}/measured"
+    quality_rules.measure_quality(docs).drop("text").write.parquet(path)
+    measured = spark.read.parquet(path)
+    judged = quality_rules.judge_quality(
+        measured, quality_rules.choose_cutoffs(measured, _table(spark, source_dir, "labels")))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          "kept", "worst_fault")
 

@@ -5,7 +5,9 @@ usual limit; a document is as bad as its worst fault.  On labelled documents,
 ever stricter cutoffs are tested per language with an exact binomial bound:
 a cutoff counts only if the share of good documents that it rejects is below
 `max_loss` with the wanted confidence, corrected for the number of languages.
-Everything runs in DataFrame expressions on whole texts, one pass per text.
+Everything runs in DataFrame expressions on whole texts.  Measuring a text is
+the costly part: callers write the measured table once, and both the choice of
+cutoffs and the verdicts read it.
 """
 
 from __future__ import annotations
@@ -92,12 +94,17 @@ def chance_of_at_most(losses: int, trials: int, share: float) -> float:
                    + (trials - k) * log(1 - share)) for k in range(losses + 1))
 
 
-def choose_cutoffs(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang",
+def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add the text counts, `worst_fault` and `base_failed` to every row, in one pass without a shuffle."""
+    return with_text_counts(docs, text).withColumns({"worst_fault": worst_fault(), "base_failed": base_failed()})
+
+
+def choose_cutoffs(measured: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang",
                    max_loss: float = 0.05, error: float = 0.05, holdout_rows: int = 50_000) -> dict[str, float]:
     """The cutoff of each stratum that is certain enough to lose few good documents.
 
-    At most `holdout_rows` labels, drawn by a hash of their key, are joined to
-    the documents; `labels` has the key and `quality` (1 good, 0 bad).  Within
+    `measured` comes from `measure_quality`.  At most `holdout_rows` labels,
+    drawn by a hash of their key, are joined to it; `labels` has the key and `quality` (1 good, 0 bad).  Within
     a stratum, cutoffs are tested from lenient to strict and testing ends at
     the first that fails, so only the number of strata needs a correction
     (`error` is divided by it).  Of the certified cutoffs, the one that best
@@ -106,8 +113,8 @@ def choose_cutoffs(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     """
     drawn = (labels.where(F.col(key).isNotNull() & F.col("quality").isNotNull()).select(key, "quality")
              .orderBy(F.xxhash64(key), key, "quality").limit(holdout_rows).distinct())
-    judged = with_text_counts(docs.select(key, F.col(text).alias("text"), F.col(stratum).alias("stratum"))
-                              .join(F.broadcast(drawn), key)).withColumn("fault", worst_fault())
+    judged = measured.select(key, F.col(stratum).alias("stratum"), F.col("worst_fault").alias("fault")).join(
+        F.broadcast(drawn), key)
     good, bad = F.col("quality") == 1, F.col("quality") == 0
     counts = judged.where(F.col("stratum").isNotNull()).groupBy("stratum").agg(
         F.count_if(good).alias("good"), F.count_if(bad).alias("bad"),
@@ -125,8 +132,8 @@ def choose_cutoffs(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     return chosen
 
 
-def judge_quality(docs: DataFrame, cutoffs: dict[str, float], text: str = "text", stratum: str = "lang") -> DataFrame:
-    """Add the text counts, `worst_fault`, `base_failed` and `kept` to every row, in one pass without a shuffle.
+def judge_quality(measured: DataFrame, cutoffs: dict[str, float], stratum: str = "lang") -> DataFrame:
+    """Add `kept` to every row of a table from `measure_quality`.
 
     A row is kept unless it fails the base rules or its worst fault is above
     its stratum's cutoff.  Null texts have no words and fail.
@@ -134,14 +141,19 @@ def judge_quality(docs: DataFrame, cutoffs: dict[str, float], text: str = "text"
     limit = F.lit(None).cast("double")
     for value, cutoff in cutoffs.items():
         limit = F.when(F.col(stratum) == value, cutoff).otherwise(limit)
-    judged = with_text_counts(docs, text).withColumns({"worst_fault": worst_fault(), "base_failed": base_failed()})
-    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("worst_fault") <= limit, F.lit(True)))
+    return measured.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("worst_fault") <= limit, F.lit(True)))
 
 
-def passing_documents(docs: DataFrame, cutoffs: dict[str, float], text: str = "text", stratum: str = "lang") -> DataFrame:
-    """The rows that `judge_quality` keeps, with their columns as they are."""
-    # filtering on a row number too keeps Spark from moving the filter below the counts, where it would work
-    # all of them out again for every use
-    judged = judge_quality(docs.withColumns({f"_own{i}": F.col(f"`{c}`") for i, c in enumerate(docs.columns)}), cutoffs,
-                           text, stratum).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where("kept AND _row >= 0").select(*[F.col(f"_own{i}").alias(c) for i, c in enumerate(docs.columns)])
+def passing_documents(docs: DataFrame, labels: DataFrame, work_dir: str, key: str = "doc_id", text: str = "text",
+                      stratum: str = "lang") -> DataFrame:
+    """The rows that pass under cutoffs chosen from `labels`, with their columns as they are.
+
+    The rows are written to `work_dir`, which must be shared storage, together
+    with their measures.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(stratum).alias("stratum"))
+    measure_quality(rows, f"row.{text}").select("row", "key", "stratum", "worst_fault", "base_failed").write.parquet(
+        f"{work_dir}/measured")
+    measured = docs.sparkSession.read.parquet(f"{work_dir}/measured")
+    cutoffs = choose_cutoffs(measured, labels.withColumnRenamed(key, "key"), "key", "stratum")
+    return judge_quality(measured, cutoffs, "stratum").where("kept").select("row.*")

@@ -134,17 +134,17 @@ def test_quality_counts_and_certified_cutoffs(spark):
     texts += [" ".join(f"{w}###" for w in words(80, i).split()) for i in range(150, 200)]
     docs = texts_table(spark, texts)
     labels = spark.createDataFrame([(i, int(i < 154)) for i in range(6, len(texts))], "doc_id long, quality int")
-    cutoffs = quality_rules.choose_cutoffs(docs, labels)
-    rows = quality_rules.judge_quality(docs, cutoffs).collect()
+    measured = quality_rules.measure_quality(docs)
+    rows = quality_rules.judge_quality(measured, quality_rules.choose_cutoffs(measured, labels)).collect()
     for r in rows:
         own = (r.text or "").split()
         grams = Counter(zip(own, own[1:], own[2:]))
         covered = {j for i in range(len(own) - 2) if grams[tuple(own[i:i + 3])] > 1 for j in (i, i + 1, i + 2)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(own), sum(map(len, own)), len(covered))
     assert {r.doc_id for r in rows if r.kept} == set(range(5, 154))
-    kept = quality_rules.passing_documents(docs, cutoffs)
+    kept = quality_rules.passing_documents(docs, labels, fresh_dir(spark, "quality"))
     assert {r.doc_id for r in kept.collect()} == set(range(5, 154)) and kept.schema == docs.schema
-    assert quality_rules.choose_cutoffs(docs, labels.where("doc_id < 30")) == {}  # too few to be certain
+    assert quality_rules.choose_cutoffs(measured, labels.where("doc_id < 30")) == {}  # too few to be certain
     assert quality_rules.chance_of_at_most(1, 3, 0.5) == pytest.approx(0.5)
 
 
@@ -204,5 +204,6 @@ def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert near_duplicates.near_duplicate_components(docs, fresh_dir(spark, "near")).count() == 0
     assert personal_data.with_personal_data(docs, personal_data.fit_span_model(docs)).count() == 0
-    assert quality_rules.judge_quality(docs, quality_rules.choose_cutoffs(docs, docs.selectExpr("doc_id", "1 AS quality"))).count() == 0
+    labels = docs.selectExpr("doc_id", "1 AS quality")
+    assert quality_rules.passing_documents(docs, labels, fresh_dir(spark, "quality")).count() == 0
     assert docs.select(language_id.predicted_language("text", language_id.fit(docs))).count() == 0
