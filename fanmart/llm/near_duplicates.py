@@ -10,13 +10,14 @@ links are grouped into components.
 Documents with equal shingle sets form one class first, so copies cost one
 comparison in all.  Within a band, classes are first compared with its centre
 only, the member that shares most bands with others: what the centre links
-needs no comparisons among itself.  What is left is compared in full while
-that is linear work, and otherwise in small random parts of each band.
+needs no comparisons among itself.  Large bands are then compared in small
+random parts for as long as that settles most of them, and what is still
+apart is compared with everything else in its band.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,11 @@ from fanmart.operators.graph import components_of_links
 BANDS, ROWS = 28, 5
 #: Members of a band that are compared with each other when the whole band would be too many.
 PART_MEMBERS = 4
+#: Low bits kept of every slot in a sketch, and the 64-bit words that one bit of all slots takes.
+SKETCH_BITS, SKETCH_WORDS = 4, -(-BANDS * ROWS // 64)
+#: Slots that may differ between the sketches of two documents worth comparing.  Documents at a similarity of 0.8
+#: differ in 26 slots on average, and in more than this with a chance of 10^-5.
+SKETCH_DIFFERENCES = 47
 _BLOCK = 4096
 _STEP = 0x9E3779B97F4A7C15
 
@@ -61,41 +67,44 @@ def band_hashes(signature: np.ndarray) -> np.ndarray:
     return rolled.view(np.int64)
 
 
+def sketch(signature: np.ndarray) -> np.ndarray:
+    """The low bits of all slots, bit by bit in 64-bit words, so that Spark can compare two sketches by itself."""
+    planes = np.zeros((SKETCH_BITS, 64 * SKETCH_WORDS), np.uint8)
+    planes[:, :len(signature)] = signature >> np.arange(SKETCH_BITS, dtype=np.uint64)[:, None] & np.uint64(1)
+    return np.packbits(planes, axis=1).view(np.int64).ravel()
+
+
+def sketch_differences(one: Column, other: Column) -> Column:
+    """Number of slots in which two sketches differ."""
+    words = [reduce(Column.bitwiseOR, [one[at].bitwiseXOR(other[at]) for at in range(word, SKETCH_BITS * SKETCH_WORDS, SKETCH_WORDS)])
+             for word in range(SKETCH_WORDS)]
+    return reduce(Column.__add__, map(F.bit_count, words))
+
+
 def signatures(text: Column, width: int) -> Column:
-    """Struct of `n_shingles`, `set_hash` (equal for equal shingle sets) and `bands`; null hash and bands without words."""
+    """Struct of `n_shingles`, `set_hash` (equal for equal shingle sets), `bands` and `sketch`; all null but the first without words."""
 
-    @F.pandas_udf("struct<n_shingles: long, set_hash: binary, bands: array<long>>")
+    @F.pandas_udf("struct<n_shingles: long, set_hash: binary, bands: array<long>, sketch: array<long>>")
     def sign(texts: pd.Series) -> pd.DataFrame:
         out = []
         for value in texts:
             own = shingles(value, width)
-            out.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), band_hashes(super_minhash(own)))
-                       if len(own) else (0, None, None))
-        return pd.DataFrame(out, columns=["n_shingles", "set_hash", "bands"])
+            signature = super_minhash(own)
+            out.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), band_hashes(signature), sketch(signature))
+                       if len(own) else (0, None, None, None))
+        return pd.DataFrame(out, columns=["n_shingles", "set_hash", "bands", "sketch"])
 
     return sign(text)
 
 
-@lru_cache(maxsize=16)
-def _centre_shingles(text: str | None, width: int) -> np.ndarray:
-    """A centre comes with many partners, often one after the other."""
-    return shingles(text, width)
-
+def shingle_set(text: Column, width: int) -> Column:
+    """The distinct shingle hashes of a text, ascending."""
 
-def _alike(left: Column, right: Column, width: int, percent: int) -> Column:
-    """Whether the full shingle sets of two texts share at least `percent` of their union."""
-    @F.pandas_udf("boolean")
-    def compare(lefts: pd.Series, rights: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(lefts, rights):
-            own, other = _centre_shingles(a, width), shingles(b, width)
-            both = np.concatenate([own, other])
-            both.sort()
-            shared = int((both[1:] == both[:-1]).sum())
-            out.append(100 * shared >= percent * (len(both) - shared))
-        return pd.Series(out, dtype=bool)
+    @F.pandas_udf("array<long>")
+    def hashed(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda value: shingles(value, width).view(np.int64))
 
-    return compare(left, right)
+    return hashed(text)
 
 
 def near_duplicate_components(docs: DataFrame, work_dir: str, key: str = "doc_id", text: str = "text",
@@ -110,9 +119,8 @@ def near_duplicate_components(docs: DataFrame, work_dir: str, key: str = "doc_id
     `work_dir`, which must be shared storage.
 
     Two documents at the threshold itself share no band with a chance of
-    10^-5, and more alike ones with less.  A link can also be missed if it is
-    the only one between two documents in a very large band, neither of which
-    is alike to the band's centre.
+    10^-5, have sketches too different to be compared with about the same
+    chance, and more alike ones with less; no other link is missed.
     """
     spark = docs.sparkSession
 
@@ -123,8 +131,8 @@ def near_duplicate_components(docs: DataFrame, work_dir: str, key: str = "doc_id
     signed = written(docs.select(F.col(key).alias("id"), signatures(F.col(text), width).alias("s")).select("id", "s.*"),
                      "signatures")
     named = signed.where(F.col("id").isNotNull() & F.col("set_hash").isNotNull())
-    classes = written(named.groupBy("set_hash").agg(F.min("id").alias("class"), F.min_by("bands", "id").alias("bands")),
-                      "classes")
+    classes = written(named.groupBy("set_hash").agg(F.min("id").alias("class"), F.min_by("bands", "id").alias("bands"),
+                                                        F.min_by("sketch", "id").alias("sketch")), "classes")
     members = classes.select("class", F.explode("bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = written(members.join(sizes, "band"), "shared-bands")
@@ -132,36 +140,50 @@ def near_duplicate_components(docs: DataFrame, work_dir: str, key: str = "doc_id
     centres = members.join(shared_with, "class").groupBy("band").agg(
         F.min_by("class", F.struct(-F.col("weight"), "class")).alias("centre"))
     members = written(members.join(centres, "band"), "members")
-    texts = written(docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-                    .join(members.select(F.col("class").alias("id")).distinct(), "id", "left_semi"), "texts")
+    # hashed once here, since a text can have many partners
+    sets = written(docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+                   .join(members.select(F.col("class").alias("id")).distinct(), "id", "left_semi")
+                   .select("id", shingle_set(F.col("text"), width).alias("own")), "sets")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The links among (left, right) pairs of classes."""
-        both = (pairs.join(texts.select(F.col("id").alias("right"), F.col("text").alias("right_text")), "right")
-                .join(texts.select(F.col("id").alias("left"), F.col("text").alias("left_text")), "left"))
-        return written(both.where(_alike(F.col("left_text"), F.col("right_text"), width, percent))
-                       .select("left", "right"), name)
+        both = (pairs.join(sets.select(F.col("id").alias("right"), F.col("own").alias("right_set")), "right")
+                .join(sets.select(F.col("id").alias("left"), F.col("own").alias("left_set")), "left")
+                .withColumn("shared", F.size(F.array_intersect("left_set", "right_set"))))
+        union = F.size("left_set") + F.size("right_set") - F.col("shared")
+        return written(both.where(100 * F.col("shared") >= percent * union).select("left", "right"), name)
 
     links = verified(members.where("class <> centre").select(F.col("centre").alias("left"), F.col("class").alias("right"))
                      .distinct(), "links-0")
     groups = written(components_of_links(links, f"{work_dir}/components-0"), "groups-0")
-    grouped = members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
-        "band", "class", "centre", "size", F.coalesce("component", "class").alias("component"))
-    leads = grouped.where("class = centre").select("band", F.col("component").alias("lead"))
-    # only members outside the centre's group have comparisons left
-    undecided = grouped.join(leads, "band").where("class <> centre")
-    open_bands = undecided.groupBy("band").agg(F.count_if(F.expr("component <> lead")).alias("outside")).where("outside > 0")
-    undecided = written(undecided.join(open_bands, "band"), "undecided")
-    held, comparisons = undecided.agg(F.count("*"), F.sum("outside")).first()
-    if held:
-        parts = F.lit(1) if comparisons <= 2 * held + 10_000 else F.ceil(F.col("size") / PART_MEMBERS)
-        members = undecided.select("band", F.pmod(F.xxhash64("class", "band"), parts).alias("part"), "class", "component", "lead")
-        others = members.select("band", "part", F.col("class").alias("other"), F.col("component").alias("other_component"))
-        pairs = (members.where("component <> lead").join(others, ["band", "part"]).where("component <> other_component")
+    rounds, before, whole = 0, None, False
+    while not whole:
+        grouped = members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
+            "band", "class", "centre", "size", F.coalesce("component", "class").alias("component"))
+        leads = grouped.where("class = centre").select("band", F.col("component").alias("lead"))
+        # only members outside the centre's group have comparisons left
+        undecided = grouped.join(leads, "band").where("class <> centre")
+        open_bands = undecided.groupBy("band").agg(F.count_if(F.expr("component <> lead")).alias("outside")).where("outside > 0")
+        undecided = written(undecided.join(open_bands, "band").join(classes.select("class", "sketch"), "class"),
+                            f"undecided-{rounds}")
+        held, comparisons = undecided.agg(F.count("*"), F.sum("outside")).first()
+        if not held:
+            break
+        whole = comparisons <= 2 * held + 10_000 or (before is not None and 2 * comparisons > before)
+        before = comparisons
+        parts = F.lit(1) if whole else F.ceil(F.col("size") / PART_MEMBERS)
+        part = F.pmod(F.xxhash64("class", "band", F.lit(rounds)), parts)
+        parted = undecided.select("band", part.alias("part"), "class", "component", "lead", "sketch")
+        others = parted.select("band", "part", F.col("class").alias("other"), F.col("component").alias("other_component"),
+                               F.col("sketch").alias("other_sketch"))
+        pairs = (parted.where("component <> lead").join(others, ["band", "part"]).where("component <> other_component")
+                 .where(sketch_differences(F.col("sketch"), F.col("other_sketch")) <= SKETCH_DIFFERENCES)
                  .select(F.least("class", "other").alias("left"), F.greatest("class", "other").alias("right")).distinct())
-        found = verified(pairs, "links-1")
+        rounds += 1
+        found = verified(pairs, f"links-{rounds}")
         if not found.isEmpty():
-            groups = components_of_links(links.union(found), f"{work_dir}/components-1")
+            known = groups.select(F.col("node").alias("left"), F.col("component").alias("right"))
+            groups = written(components_of_links(known.union(found), f"{work_dir}/components-{rounds}"), f"groups-{rounds}")
     result = (signed.select("id", "n_shingles", "set_hash")
               .join(classes.select("set_hash", "class"), "set_hash", "left")
               .join(groups.withColumnRenamed("node", "class"), "class", "left"))

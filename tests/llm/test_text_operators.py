@@ -155,6 +155,12 @@ def test_super_minhash_estimates_similarity():
     assert np.mean(equal) == pytest.approx(0.8, abs=0.02)
 
 
+def test_sketches_count_the_slots_that_differ(spark):
+    one, other = (np.random.default_rng(seed).integers(0, 6, 140).astype(np.uint64) for seed in (1, 2))
+    rows = spark.createDataFrame([tuple(near_duplicates.sketch(s).tolist() for s in (one, other))], "a array<long>, b array<long>")
+    assert rows.select(near_duplicates.sketch_differences(F.col("a"), F.col("b"))).first()[0] == (one != other).sum()
+
+
 def test_near_duplicate_components_equal_brute_force(spark):
     rnd = random.Random(5)
     texts = [None, "", "one two", "ONE two", "one two three"]
