@@ -22,10 +22,23 @@ def good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates; rows without an id are kept."""
-    grouped = near_duplicates.near_duplicate_components(docs, fresh_dir(spark, "near-duplicates"))
-    return docs.join(grouped.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(
-        docs.columns)
+    """One row of each group of documents alike in their five-word shingles: the one with the smallest id.
+
+    Rows are compared one by one, so repeated deliveries and copies without an
+    id leave one row too.  Texts without words are like no other; of those,
+    one row is kept for each id, and every row without one.
+    """
+    work_dir = fresh_dir(spark, "near-duplicates")
+    # written, since row numbers would change if the rows were read in another way
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{work_dir}/rows")
+    rows = spark.read.parquet(f"{work_dir}/rows")
+    grouped = near_duplicates.near_duplicate_components(rows, work_dir, key="_row", width=5).join(
+        rows.select("_row", "doc_id"), "_row")
+    by_id = (F.col("n_shingles") == 0) & F.col("doc_id").isNotNull()
+    first = grouped.groupBy(F.when(by_id, F.col("doc_id")), F.when(~by_id, F.col("component_id"))).agg(
+        F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
+    others = grouped.select("_row").join(first.select("_row"), "_row", "left_anti")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fanmart.llm import (decontamination, language_id, main_text, near_duplicates, packing, personal_data, quality_rules,
                          quoted_replies, token_counts, url_filter)
 from fanmart.session import fresh_dir
@@ -185,6 +186,19 @@ def test_near_duplicate_components_equal_brute_force(spark):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group)) and len(got) == len(texts) + 1
 
 
+def test_pipeline_keeps_one_row_of_each_near_duplicate_group(spark):
+    base, other = words(400, 1, 10_000).split(), words(60, 2)
+    # one changed word in 40: above 80% of the four-word shingles are shared, below 80% of the five-word ones
+    changed = [f"new{at}" if at % 40 == 20 else word for at, word in enumerate(base)]
+    alike = [f"new{at}" if at == 200 else word for at, word in enumerate(base)]
+    rows = [(3, " ".join(base)), (3, " ".join(base)), (2, " ".join(changed)), (7, " ".join(alike)), (None, " ".join(base)),
+            (None, other), (None, other), (8, ""), (8, ""), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([rows[0], rows[2], rows[5], rows[7], rows[9]])
+
+
 @needs_tokenizers
 def test_packing_is_a_round_trip(spark):
     texts = [None, ""] + [words(n, n) for n in (1, 5, 5, 40, 90, 300, 700)] + [words(12, i) for i in range(40)]
