@@ -12,7 +12,7 @@ cutoffs and the verdicts read it.
 
 from __future__ import annotations
 
-from math import exp, lgamma, log
+from math import exp, lgamma, log, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,8 +90,11 @@ def base_failed() -> Column:
 
 def chance_of_at_most(losses: int, trials: int, share: float) -> float:
     """Probability of at most `losses` in `trials` if each has the chance `share`."""
+    mean = trials * share
+    reach = 12 * sqrt(mean * (1 - share)) + 40  # numbers of losses further from the mean add less than 10^-30
     return sum(exp(lgamma(trials + 1) - lgamma(k + 1) - lgamma(trials - k + 1) + k * log(share)
-                   + (trials - k) * log(1 - share)) for k in range(losses + 1))
+                   + (trials - k) * log(1 - share))
+               for k in range(max(0, int(mean - reach)), min(losses, int(mean + reach)) + 1) if k <= trials)
 
 
 def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -100,21 +103,19 @@ def measure_quality(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang",
-                   max_loss: float = 0.05, error: float = 0.05, holdout_rows: int = 50_000) -> dict[str, float]:
+                   max_loss: float = 0.05, error: float = 0.05) -> dict[str, float]:
     """The cutoff of each stratum that is certain enough to lose few good documents.
 
-    `measured` comes from `measure_quality`.  At most `holdout_rows` labels,
-    drawn by a hash of their key, are joined to it; `labels` has the key and `quality` (1 good, 0 bad).  Within
-    a stratum, cutoffs are tested from lenient to strict and testing ends at
-    the first that fails, so only the number of strata needs a correction
+    `measured` comes from `measure_quality`; `labels` has the key and
+    `quality` (1 good, 0 bad), and all of them count.  Within a stratum,
+    cutoffs are tested from lenient to strict and testing ends at the first
+    that fails, so only the number of strata needs a correction
     (`error` is divided by it).  Of the certified cutoffs, the one that best
     separates bad from good is taken, the most lenient on a tie.  Strata
     without a certified cutoff are missing: nothing is rejected there.
     """
-    drawn = (labels.where(F.col(key).isNotNull() & F.col("quality").isNotNull()).select(key, "quality")
-             .orderBy(F.xxhash64(key), key, "quality").limit(holdout_rows).distinct())
-    judged = measured.select(key, F.col(stratum).alias("stratum"), F.col("worst_fault").alias("fault")).join(
-        F.broadcast(drawn), key)
+    known = labels.where(F.col(key).isNotNull() & F.col("quality").isNotNull()).select(key, "quality").distinct()
+    judged = measured.select(key, F.col(stratum).alias("stratum"), F.col("worst_fault").alias("fault")).join(known, key)
     good, bad = F.col("quality") == 1, F.col("quality") == 0
     counts = judged.where(F.col("stratum").isNotNull()).groupBy("stratum").agg(
         F.count_if(good).alias("good"), F.count_if(bad).alias("bad"),

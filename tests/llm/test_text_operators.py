@@ -149,6 +149,17 @@ def test_quality_counts_and_certified_cutoffs(spark):
     assert quality_rules.chance_of_at_most(1, 3, 0.5) == pytest.approx(0.5)
 
 
+def test_every_label_counts_for_the_cutoffs(spark):
+    # a language with 0.2% of the labels: 120 good documents, and 80 bad ones that shout
+    measured = spark.range(100_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 500 == 0, "rare").otherwise("common").alias("lang"),
+        F.when(F.col("id") < 60_000, 0.1).otherwise(9.0).alias("worst_fault"))
+    labels = measured.select("doc_id", (F.col("worst_fault") < 1).cast("int").alias("quality"))
+    assert quality_rules.choose_cutoffs(measured, labels) == {"common": 8.0, "rare": 8.0}
+    assert quality_rules.chance_of_at_most(50_000_000, 1_000_000_000, 0.05) == pytest.approx(0.5, abs=0.001)
+    assert quality_rules.chance_of_at_most(900_000_000, 1_000_000_000, 0.05) == pytest.approx(1, abs=0.001)
+
+
 def test_super_minhash_estimates_similarity():
     base = np.arange(1, 20_001, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     equal = [np.mean(near_duplicates.super_minhash(base[s:s + 90]) == near_duplicates.super_minhash(base[s + 10:s + 100]))
