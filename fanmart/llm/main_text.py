@@ -26,7 +26,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 RAW = frozenset("iframe noframes noscript script style svg template textarea title".split())
 #: Elements that never belong to an article; a header does if it stands inside one.
 OUTSIDE = frozenset("aside button dialog footer form head menu nav select".split())
-#: Words in a class, id or role that mark page furniture, adverts, notices and reader comments.
+#: Words in a class, id or role that mark page furniture, adverts, notices and reader comments outside an article.
 FURNITURE = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs complementary consent
     contentinfo cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice overlay popup
     promo recommended related search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
@@ -38,17 +38,34 @@ VOID = frozenset(["hr"])
 
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>""",
                      re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|\Z)""", re.IGNORECASE)
 
 
-def _is_outside(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_outside(tag: str, attributes: str, above: set[str]) -> bool | None:
+    """Whether an element under the tags `above` never belongs to an article; None if its links have to tell.
+
+    Inside an article, words such as "search" or "social" also name its
+    sections, so only whole classes and roles count there.
+    """
+    in_article = tag == "article" or not above.isdisjoint(("article", "main"))
     if tag in OUTSIDE or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    names = {word for found in _NAMES.findall(attributes) for word in re.findall("[a-z]+", found.lower())}
-    return bool(names & COMMENTS or (tag != "article" and names & FURNITURE) or _HIDDEN.search(attributes))
+    if _HIDDEN.search(attributes):
+        return True
+    named = [(kind.lower(), value.lower().strip("\"'")) for kind, value in _NAMES.findall(attributes)]
+    marks = COMMENTS if tag == "article" else COMMENTS | FURNITURE
+    suspect = any(word in marks for _, value in named for word in re.findall("[a-z]+", value))
+    if not suspect or not in_article:
+        return suspect
+    if any(name in marks for kind, value in named if kind != "id" for name in value.split()):
+        return True
+    # reader comments below an article have few links
+    if tag != "article" and "article" not in above and any(kind == "id" and value in COMMENTS for kind, value in named):
+        return True
+    return False if tag == "a" or tag in HEADINGS else None
 
 
 class _Page:
@@ -56,6 +73,7 @@ class _Page:
 
     def __init__(self, html: str):
         self.parent, self.tag, self.outside = [-1], ["html"], [False]
+        self.doubtful: set[int] = set()  # nodes left out if most of their text is in links
         self.pieces: list[tuple[int, int, str]] = []  # node, block number, text
         self.block, stack, at = 0, [0], 0
         while at < len(html):
@@ -84,10 +102,12 @@ class _Page:
             while len(stack) > 1 and self.tag[stack[-1]] in ended | {"a"}:
                 stack.pop()
             above = stack[-1]
-            in_article = any(self.tag[node] in ("article", "main") for node in stack)
+            outside = self.outside[above] or _is_outside(tag, attributes, {self.tag[node] for node in stack})
+            if outside is None:
+                self.doubtful.add(len(self.parent))
             self.parent.append(above)
             self.tag.append(tag)
-            self.outside.append(self.outside[above] or _is_outside(tag, attributes, in_article))
+            self.outside.append(bool(outside))
             if tag not in VOID:
                 stack.append(len(self.parent) - 1)
             return
@@ -110,6 +130,8 @@ class _Page:
         for node in range(size - 1, -1, -1):
             if self.tag[node] == "a":
                 linked[node] = chars[node]
+            if node in self.doubtful and 2 * linked[node] > chars[node]:
+                self.outside[node] = True
             density[node] = (chars[node] - linked[node]) / max(tags[node], 1)
             above = self.parent[node]
             if above >= 0 and not self.outside[node]:
@@ -117,6 +139,8 @@ class _Page:
                 linked[above] += linked[node]
                 tags[above] += tags[node] + 1
                 score[above] += density[node]
+        for node in range(1, size):
+            self.outside[node] = self.outside[node] or self.outside[self.parent[node]]
         best = max(range(size), key=lambda node: (score[node] * (not self.outside[node]), -node))
         path = [best]
         while self.parent[path[-1]] >= 0:

@@ -80,6 +80,9 @@ def test_longest_host_rule_decides(spark):
     ('<div><h1>T</h1><p>first text</p><p>second text</p></div><div class="ad">buy</div>', "T\nfirst text\nsecond text"),
     ('<main><p>text</p><form>f</form><script>"</p>"</script><div id="comments"><p>nice long comment</div></main>', "text"),
     ("<section><p>aaa bbb</p><p>ccc ddd</p></section><section><p>eee fff</p></section>", "aaa bbb\nccc ddd\neee fff"),
+    ('<article id="on-comments"><p>first</p><section id="search-algorithms"><h2 id="social-policy"><a href="#s">S</a></h2>'
+     '<p>second</p></section><div class="share">s</div><ul class="related-posts"><li><a href="x">more</a></ul></article>',
+     "first\nS\nsecond"),
 ])
 def test_main_text(html, expected):
     assert main_text.main_text(html) == expected
