@@ -5,7 +5,8 @@ is the number of its characters outside links per tag below it; a node's
 score is the sum of its children's densities, so the element that directly
 holds the paragraphs of an article scores highest.  Its neighbours on the way
 up to the body belong to the article too if they are at least as dense as the
-thinnest element on that way.
+thinnest element on that way, or if they share its <article> and are mostly
+text outside links.
 """
 
 from __future__ import annotations
@@ -145,20 +146,24 @@ class _Page:
         path = [best]
         while self.parent[path[-1]] >= 0:
             path.append(self.parent[path[-1]])
-        whole = [node for node in path if self.tag[node] == "article"] or [
-            node for node in path if self.tag[node] == "main"]
         kept = [False] * size
-        if whole:
-            kept[whole[-1]] = True
-        else:
-            kept[best] = True
-            thinnest, on_path = min(density[node] for node in path), set(path)
-            for node in range(size):
-                if node not in on_path and self.parent[node] in on_path and (
-                        density[node] >= thinnest or self.tag[node] in HEADINGS):
-                    kept[node] = True
+        kept[best] = True
+        thinnest, on_path = min(density[node] for node in path), set(path)
+        # in an <article> around the best element, thinner neighbours such as short paragraphs belong to the text too
+        tagged = max((at for at, node in enumerate(path) if self.tag[node] == "article"), default=-1)
+        in_article = set(path[:tagged + 1])
+        running = in_article & {node for node, _, text in self.pieces if text.strip()}  # with text of their own
+        for node in range(size):
+            above = self.parent[node]
+            if node not in on_path and above in on_path and (
+                    density[node] >= thinnest or self.tag[node] in HEADINGS
+                    or (above in in_article and 2 * linked[node] < chars[node])
+                    or (above in running and self.tag[node] == "a")):
+                kept[node] = True
         for node in range(1, size):
             kept[node] = (kept[node] or (kept[self.parent[node]])) and not self.outside[node]
+        for node in running:
+            kept[node] = not self.outside[node]
         return kept
 
 

@@ -83,6 +83,11 @@ def test_longest_host_rule_decides(spark):
     ('<article id="on-comments"><p>first</p><section id="search-algorithms"><h2 id="social-policy"><a href="#s">S</a></h2>'
      '<p>second</p></section><div class="share">s</div><ul class="related-posts"><li><a href="x">more</a></ul></article>',
      "first\nS\nsecond"),
+    ("<article><p>aaa bbb</p><p>ccc ddd</p></article><article><p>eee fff</p></article>", "aaa bbb\nccc ddd\neee fff"),
+    ("<main><div><p>a long first paragraph</p><p>a long second paragraph</p></div><ul><li><a href=x>more</a></ul></main>",
+     "a long first paragraph\na long second paragraph"),
+    ("<article>so <a href=x>it</a> is<p>short</p><div><p>a long first paragraph</p><p>a long second paragraph</p></div>"
+     "<ul><li><a href=x>more</a></ul></article>", "so it is\nshort\na long first paragraph\na long second paragraph"),
 ])
 def test_main_text(html, expected):
     assert main_text.main_text(html) == expected
