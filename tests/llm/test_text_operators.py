@@ -132,12 +132,24 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     texts = [None, "", words(200, 7), f"{words(50, 8)} {items[1][1].upper()}! {words(20, 9)}", " ".join(changed), "too short"]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = texts_table(spark, texts)
-    assert {r.doc_id: r.item_id for r in decontamination.contaminated(docs, benchmark).collect()} == {3: 1, 4: 2}
+    assert {r.doc_id: r.item_id for r in decontamination.contaminated(docs, benchmark).collect()} == {3: 1, 4: 2, 5: 9}
     kept = decontamination.without_benchmark(docs, benchmark)
-    assert sorted(r.doc_id for r in kept.collect()) == [0, 0, 1, 2, 5] and kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 0, 1, 2] and kept.columns == docs.columns
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_without_spaces_and_short_ones_are_found(spark):
+    rnd = random.Random(6)
+    chinese, thai = ("".join(chr(rnd.randrange(*span)) for _ in range(40)) for span in ((0x4E00, 0x9000), (0x0E01, 0x0E2F)))
+    items = [(1, f"{chinese[:20]}，{chinese[20:]}。"), (2, thai), (3, "Seven words are still not very many"), (4, words(30, 1))]
+    texts = [f"{words(9, 2)}{chinese}{words(9, 3)}", f"x {thai}", "so seven words are still not very many!", "seven words are still not so many",
+             f"{words(30, 1)} {chinese} {thai}", chinese[::-1]]
+    found = decontamination.contaminated(texts_table(spark, texts[1:]), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.n_items) for r in found.collect()) == [(0, 1), (0, 1), (1, 1), (3, 3)]
+    found = decontamination.contaminated(texts_table(spark, texts[:1]), spark.createDataFrame(items, "item_id long, text string"))
+    assert [r.item_id for r in found.collect()] == [1, 1]
+
+
 def test_quality_counts_and_certified_cutoffs(spark):
     texts = [None, "", " \n\t", "a b c a b c a b", "x | y\nx | y\n", words(60, 1)] + [words(80, i) for i in range(2, 150)]
     texts += [" ".join(f"{w}###" for w in words(80, i).split()) for i in range(150, 200)]
