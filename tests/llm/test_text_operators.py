@@ -97,12 +97,14 @@ def test_reply_threads_follow_nested_quotes(spark):
     # made-up messages; the third quotes the first through the second
     rows = [("c", 0, "user", "Where is it?\nI looked."), ("c", 1, "user", "Another topic"),
             ("c", 2, "assistant", "> where  is it?\nIn the box."), ("c", 3, "user", ">> Where is it?\n> In the box.\nThanks"),
-            ("d", 0, "user", "> Where is it?\nnot quoted here"), ("d", 1, "user", None), (None, 5, "user", "x")]
+            ("d", 0, "user", "> Where is it?\nnot quoted here"), ("d", 1, "user", None), (None, 5, "user", "x"),
+            ("e", 0, "user", "\n  if x:\n    go()\n>>> go()\n"), ("e", 1, "user", ">   if x:\n>\n> from a book\n  yes")]
     got = {(r.conv_id, r.turn): (r.thread, r.reply_to, r.text) for r in quoted_replies.reply_threads(
         spark.createDataFrame(rows, "conv_id string, turn int, role string, text string"), fresh_dir(spark, "t")).collect()}
     assert got == {("c", 0): (0, None, "Where is it?\nI looked."), ("c", 1): (1, None, "Another topic"),
                    ("c", 2): (0, 0, "In the box."), ("c", 3): (0, 2, "Thanks"),
-                   ("d", 0): (0, None, "not quoted here"), ("d", 1): (1, None, ""), (None, 5): (5, None, "x")}
+                   ("d", 0): (0, None, "> Where is it?\nnot quoted here"), ("d", 1): (1, None, ""), (None, 5): (5, None, "x"),
+                   ("e", 0): (0, None, "  if x:\n    go()\n>>> go()"), ("e", 1): (0, 0, "> from a book\n  yes")}
 
 
 def test_strict_spans_equal_plain_matching(spark):
