@@ -2,8 +2,8 @@
 
 A text is the average of the embeddings of its hashed runs of one to four
 letters; a linear softmax names the language.  Both layers are trained
-together by stochastic gradient descent on a bounded, balanced sample of
-labelled rows.  Part of that sample is held back to calibrate the scores and
+together by stochastic gradient descent on a balanced sample of labelled rows,
+with a bounded number for each language.  Part of that sample is held back to calibrate the scores and
 to choose the score below which a prediction is rejected.
 """
 
@@ -71,13 +71,18 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 def train(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 6, rate: float = 0.5,
           precision: float = 0.99, seed: int = 7) -> LanguageModel:
-    """Fit the model to (language, buckets, counts) rows, every fifth row held back for calibration."""
+    """Fit the model to (language, buckets, counts) rows.
+
+    Every fifth row is held back for calibration, unless its language has no other.
+    """
     rng = np.random.default_rng(seed)
     languages = tuple(sorted({language for language, _, _ in rows}))
     target = {language: i for i, language in enumerate(languages)}
     data = [(target[language], buckets, (counts / counts.sum())[:, None].astype(np.float32))
             for language, buckets, counts in rows]
-    held_back, learned = data[::5], [row for i, row in enumerate(data) if i % 5]
+    taught = {row[0] for i, row in enumerate(data) if i % 5}
+    held_back = [row for row in data[::5] if row[0] in taught]
+    learned = [row for i, row in enumerate(data) if i % 5 or row[0] not in taught]
     embeddings = rng.normal(0, 0.5, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights = np.zeros((DIMENSIONS, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
@@ -121,25 +126,26 @@ def _bucket_counts(text: Column | str) -> Column:
 
 
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
-        sample_rows: int = 2000, max_languages: int = 64) -> LanguageModel | None:
-    """Train on about `sample_rows` labelled rows, spread evenly over the `max_languages` commonest languages.
+        sample_rows: int = 2000, least_rows: int = 30) -> LanguageModel | None:
+    """Train on labelled rows of every language, spread evenly over them.
 
-    Rows are chosen by a hash of `key`, so the same table gives the same
-    model.  Both bounds hold at any table size.  Rows without a language, or
+    There are about `sample_rows` in all, or `least_rows` for each language if
+    that is more; a language with fewer gives all it has.  Rows are chosen by
+    a hash of `key`, so the same table gives the same model, and their number
+    does not grow with the table.  Rows without a language, or
     without a letter in their text, teach nothing; without any other row
     there is no model (None).
     """
     labelled = docs.where(F.col(language).isNotNull())
-    sizes = {r[0]: r[1] for r in labelled.groupBy(language).count()
-             .orderBy(F.desc("count"), language).limit(max_languages).collect()}
+    sizes = {r[0]: r[1] for r in labelled.groupBy(language).count().orderBy(F.desc("count"), language).collect()}
     if not sizes:
         return None
+    sample_rows = max(sample_rows, least_rows * len(sizes))
     rows_of = F.create_map(*[F.lit(x) for pair in sizes.items() for x in pair])
     # a uniform number below 1 times its language's size: the smallest are an even draw from every language
     draw = F.pmod(F.xxhash64(F.lit("language sample"), key), F.lit(1 << 40)) / (1 << 40) * rows_of[F.col(language)]
-    cut = (labelled.where(F.col(language).isin(list(sizes))).select(draw.alias("draw"))
-           .orderBy("draw").limit(sample_rows).agg(F.max("draw")).first()[0])
-    sample = (labelled.where(F.col(language).isin(list(sizes))).where(draw <= cut)
+    cut = (labelled.select(draw.alias("draw")).orderBy("draw").limit(sample_rows).agg(F.max("draw")).first()[0])
+    sample = (labelled.where(draw <= cut)
               .select(F.col(language).alias("language"), F.xxhash64(key, text).alias("at"),
                       _bucket_counts(F.col(text)).alias("runs"))
               .where(F.size("runs.buckets") > 0).orderBy("at").limit(sample_rows).collect())

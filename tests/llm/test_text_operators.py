@@ -57,6 +57,18 @@ def test_languages_are_learned_and_rejected(spark):
     assert language_id.fit(docs.where("lang = 'none'")) is None
 
 
+def test_every_labelled_language_is_learned(spark):
+    # 80 languages of three letters each; the last has a single row
+    make = lambda lang, seed: " ".join("".join(random.Random(seed + at).choices([chr(0x4E00 + 3 * lang + i) for i in range(3)], k=5))
+                                       for at in range(20))
+    rows = [(100 * lang + i, make(lang, i), f"l{lang:02}") for lang in range(80) for i in range(1 if lang == 79 else 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(docs)
+    assert len(model.languages) == 80
+    got = docs.select("lang", language_id.predicted_language("text", model).alias("p")).collect()
+    assert sum(r.lang == r.p.language for r in got) > 0.95 * len(rows)
+
+
 def test_wildcards_match_like_a_regular_expression():
     rnd = random.Random(3)
     patterns = ["".join(rnd.choice("ab?*") for _ in range(rnd.randint(0, 9))) for _ in range(60)]
