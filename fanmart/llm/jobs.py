@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from fanmart.llm import (
     decontamination,
+    filter_interactions,
     language_id,
     main_text,
     near_duplicates,
     packing,
     personal_data,
     quality_rules,
+    source_divergence,
     token_counts,
+    toxicity,
     url_filter,
 )
 from fanmart.session import fresh_dir
@@ -108,3 +111,25 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
     return packing.pack(pieces, fresh_dir(spark, "packing")).select(
         "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity of every document, by a lexicon learned from the labels of three quarters of them."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = _table(spark, source_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    lexicon = toxicity.fit(docs.where(~held_out).join(labels, "doc_id"))
+    scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                         toxicity.toxicity("text", lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def source_divergences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each source's word use is from the other sources of its language, and the terms that set it apart."""
+    return source_divergence.divergence_audit(_table(spark, source_dir, "documents"), fresh_dir(spark, "source-divergence"))
+
+
+def filter_order_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of application."""
+    return filter_interactions.filter_interactions(
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"), fresh_dir(spark, "filter-orders"))
