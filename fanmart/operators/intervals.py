@@ -1,18 +1,28 @@
 """Joining points in time to the closed intervals that contain them.
 
-Spark plans a join on `ts BETWEEN start AND end` alone as a nested loop.
-Here every well-formed interval is exploded into the calendar days it
-touches and joined on the day, with the exact bounds checked afterwards.
-A point falls on exactly one day, so no match is produced twice.
+Spark plans a join on `ts BETWEEN start AND end` alone as a nested loop.  Here
+every well-formed interval is covered with blocks of days and joined on the
+block, with the exact bounds checked afterwards.  Blocks are 1, 16, 256, ... days
+long and each interval takes the shortest that cover it with at most 17, so an
+interval without a practical end costs no more rows than a short one.  Points
+are looked up once for each block length in use, which is one for a table of
+short intervals.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest exploded interval table that is broadcast; above it the join shuffles on the day.
+# Largest number of blocks that are broadcast; above it the join shuffles on the block.
 BROADCAST_ROW_LIMIT = 2_000_000
+#: A block of one length holds two to this power blocks of the length before.
+STEP_BITS = 4
+#: Enough lengths for all days that a timestamp can name.
+SIZES = tuple(range(0, 24, STEP_BITS))
 
 
 def well_formed(start: Column, end: Column) -> Column:
@@ -20,38 +30,41 @@ def well_formed(start: Column, end: Column) -> Column:
     return start.isNotNull() & end.isNotNull() & (start <= end)
 
 
-def bin_by_day(intervals: DataFrame, start: str, end: str, out: str = "_day") -> DataFrame:
-    """One row per well-formed interval and calendar day it touches."""
-    s, e = F.col(start), F.col(end)
-    return (intervals.where(well_formed(s, e))
-            .withColumn(out, F.explode(F.sequence(s.cast("date"), e.cast("date")))))
+def _block(ts: Column, size: int) -> Column:
+    """Number of the block of 2^size days that holds a timestamp."""
+    return F.shiftright(F.unix_date(ts.cast("date")), size)
 
 
-_SIZE_CACHE: dict[tuple, int] = {}
+def block_size(start: Column, end: Column) -> Column:
+    """The smallest of SIZES whose blocks cover an interval with at most 17 of them."""
+    few = [F.when(_block(end, size) - _block(start, size) <= 1 << STEP_BITS, size) for size in SIZES]
+    return F.coalesce(*few, F.lit(SIZES[-1]))
 
 
-def exploded_rows(intervals: DataFrame, start: str, end: str) -> int:
-    """Rows `bin_by_day` would produce, computed without exploding.
+@dataclass(frozen=True)
+class Blocks:
+    """Intervals by block: for each size in use a table with one row per interval and block (`_block`)."""
 
-    The count is remembered per plan and input files, so repeated joins
-    against the same rate table in one session check its size once.
-    """
-    try:
-        key = (intervals.semanticHash(), tuple(sorted(intervals.inputFiles())), start, end)
-    except Exception:
-        key = None
-    if key is not None and key in _SIZE_CACHE:
-        return _SIZE_CACHE[key]
-    n = _count_exploded(intervals, start, end)
-    if key is not None:
-        _SIZE_CACHE[key] = n
-    return n
+    tables: dict[int, DataFrame]
 
+    @classmethod
+    def of(cls, intervals: DataFrame, start: str, end: str, broadcast: bool | None = None) -> Blocks:
+        """Cover the well-formed intervals; the tables are broadcast if their checked size allows it."""
+        s, e = F.col(start), F.col(end)
+        sized = intervals.where(well_formed(s, e)).withColumn("_size", block_size(s, e))
+        # an interval has at most 17 blocks, so the number of intervals bounds what is sent
+        counts = {r["_size"]: r["count"] for r in sized.groupBy("_size").count().collect()} or {0: 0}
+        if broadcast is None:
+            broadcast = (2 + (1 << STEP_BITS)) * sum(counts.values()) <= BROADCAST_ROW_LIMIT
+        tables = {size: sized.where(F.col("_size") == size).drop("_size").withColumn(
+            "_block", F.explode(F.sequence(_block(s, size), _block(e, size)))) for size in sorted(counts)}
+        return cls({size: F.broadcast(t) if broadcast else t for size, t in tables.items()})
 
-def _count_exploded(intervals: DataFrame, start: str, end: str) -> int:
-    s, e = F.col(start), F.col(end)
-    days = F.datediff(e.cast("date"), s.cast("date")) + 1
-    return intervals.where(well_formed(s, e)).agg(F.coalesce(F.sum(days), F.lit(0))).collect()[0][0]
+    def join(self, points: DataFrame, ts: str, matches, how: str) -> list[DataFrame]:
+        """For each size, the points joined to the intervals of their block for which `matches(point, interval)` holds."""
+        joined = [points.join(table, (_block(points[ts], size) == table["_block"]) & matches(points, table), how)
+                  for size, table in self.tables.items()]
+        return joined if how == "left_anti" else [j.drop("_block") for j in joined]
 
 
 def containment_join(points: DataFrame, ts: str, intervals: DataFrame, start: str, end: str,
@@ -60,15 +73,20 @@ def containment_join(points: DataFrame, ts: str, intervals: DataFrame, start: st
 
     Intervals with a null bound or start > end match nothing.  A point in
     several overlapping intervals pairs with each.  `how` is "inner" or
-    "left" (points without a match kept once, interval columns null).  The
-    interval side is broadcast only when its exploded size is checked to be
-    at most BROADCAST_ROW_LIMIT rows, unless `broadcast` forces the choice.
+    "left" (points without a match kept once, interval columns null).
+    `broadcast` forces or forbids sending the intervals to every task.
     """
-    binned = bin_by_day(intervals, start, end, "_iday")
-    if broadcast is None:
-        broadcast = exploded_rows(intervals, start, end) <= BROADCAST_ROW_LIMIT
-    right = F.broadcast(binned) if broadcast else binned
-    left = points.withColumn("_pday", F.col(ts).cast("date"))
-    cond = ((left["_pday"] == right["_iday"])
-            & (right[start] <= left[ts]) & (left[ts] <= right[end]))
-    return left.join(right, cond, how).drop("_pday", "_iday")
+    blocks = Blocks.of(intervals, start, end, broadcast)
+
+    def inside(p: DataFrame, i: DataFrame) -> Column:
+        return (i[start] <= p[ts]) & (p[ts] <= i[end])
+
+    if how == "left" and len(blocks.tables) == 1:
+        return blocks.join(points, ts, inside, "left")[0]
+    paired = reduce(DataFrame.unionByName, blocks.join(points, ts, inside, "inner"))
+    if how == "inner":
+        return paired
+    unmatched = points
+    for size, table in blocks.tables.items():
+        unmatched = Blocks({size: table}).join(unmatched, ts, inside, "left_anti")[0]
+    return paired.unionByName(unmatched, allowMissingColumns=True)

@@ -8,11 +8,11 @@ or leave gaps, and are joined by calendar-day bins (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanmart.functions.expressions import DEPOSIT, TRADE_TYPES, round_money, usd_amount
-from fanmart.operators.intervals import BROADCAST_ROW_LIMIT, exploded_rows, bin_by_day, containment_join, well_formed
+from fanmart.operators.intervals import Blocks, containment_join, well_formed
 from fanmart.operators.relational import neighbour, top_per_group
 from fanmart.plans.ledger import first_transaction
 from fanmart.sources.raw import nan_as_null
@@ -57,16 +57,23 @@ def rate_pieces(rates: DataFrame) -> DataFrame:
 def lookup_rate_in_force(points: DataFrame, ts: str, pieces: DataFrame, how: str = "left") -> DataFrame:
     """Attach `rate_primary_key` and `usd_rate` in force at `ts` using disjoint rate pieces.
 
-    Works on streaming `points` too (a stream-static join).  The piece table
-    is broadcast only when its exploded size passes the row limit check.
+    Works on streaming `points` too (a stream-static join).  The pieces are
+    broadcast only when their checked size allows it.  `how` is "left" or
+    "inner" (only points with a rate).
     """
-    binned = bin_by_day(pieces, "lo", "hi", "_iday")
-    right = F.broadcast(binned) if exploded_rows(pieces, "lo", "hi") <= BROADCAST_ROW_LIMIT else binned
-    left = points.withColumn("_pday", F.col(ts).cast("date"))
-    t = left[ts]
-    inside = F.when(right["closed"], t == right["lo"]).otherwise((right["lo"] < t) & (t < right["hi"]))
-    j = left.join(right, (left["_pday"] == right["_iday"]) & inside, how)
-    return j.select(*[left[c] for c in points.columns], right["rate_primary_key"], right["usd_rate"])
+    def inside(p: DataFrame, i: DataFrame) -> Column:
+        return F.when(i["_closed"], p[ts] == i["_lo"]).otherwise((i["_lo"] < p[ts]) & (p[ts] < i["_hi"]))
+
+    named = pieces.select(F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), F.col("closed").alias("_closed"),
+                          F.struct("rate_primary_key", "usd_rate").alias("_rate"))
+    found, rates = points, []
+    # a point is in one piece at most, so each block size can add its match to the same row
+    for size, table in Blocks.of(named, "_lo", "_hi").tables.items():
+        rates.append(f"_rate{size}")
+        found = Blocks({size: table}).join(found, ts, inside, "left")[0].withColumnRenamed("_rate", rates[-1]).drop("_lo", "_hi", "_closed")
+    rate = F.coalesce(*rates)
+    out = found.select(*points.columns, rate["rate_primary_key"].alias("rate_primary_key"), rate["usd_rate"].alias("usd_rate"))
+    return out.where("rate_primary_key IS NOT NULL") if how == "inner" else out
 
 
 def transactions_usd_value(tx: DataFrame, rates: DataFrame) -> DataFrame:
