@@ -4,24 +4,23 @@
   instead of a window: the partial aggregate runs before the shuffle, so an
   account holding a third of the ledger is reduced map-side.
 * `sequence_numbers` numbers rows 1..N in a global order without a
-  single-partition window: rows are cut into order-preserving buckets at
-  fixed boundaries, numbered inside each bucket, and shifted by the running
-  count of earlier buckets.
+  single-partition window: rows are dealt by ranges of their sort key,
+  numbered inside each range, and shifted by the sizes of earlier ranges.
 * `running_total(s)`, `neighbour` and `fill_forward` are per-group prefix
   sums or minimums, next/previous rows and last-non-null fills whose groups
   are cut into order-preserving chunks, so one hot group never lands in a
-  single task.  `sequence_numbers` takes at most `rows_per_bucket` rows
-  into one ordered partition.
+  single task.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fanmart.session import fresh_dir
+
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   payload: Sequence[str], pick: str = "min") -> DataFrame:
@@ -38,57 +37,28 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
 
 
-def _boundaries(df: DataFrame, lead: str, rows_per_bucket: int, max_buckets: int) -> tuple[int, list[float]]:
-    """Row count and approximate quantile boundaries of `lead`, sized for `rows_per_bucket` rows each."""
-    n = df.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / max(1, rows_per_bucket))))
-    if buckets == 1:
-        return n, []
-    probes = [i / buckets for i in range(1, buckets)]
-    qs = df.agg(F.percentile_approx(lead, probes, max(10_000, 4 * buckets)).alias("q")).collect()[0]["q"]
-    return n, sorted({float(v) for v in (qs or []) if v is not None and not math.isnan(v)})
-
-
-def bucket_of(df: DataFrame, lead: str, splits: Sequence[float], out: str) -> DataFrame:
-    """Add `out`, the index of the bucket holding `lead` for sorted `splits`.
-
-    Order-preserving (a <= b gives bucket(a) <= bucket(b)); null and NaN go
-    after every other bucket.  The lookup is a JVM-side binary search.
-    """
-    if not splits:
-        return df.withColumn(out, F.when(F.col(lead).isNull() | F.isnan(lead), F.lit(1)).otherwise(F.lit(0)))
-    from pyspark.ml.feature import Bucketizer
-
-    full = [-math.inf, *splits, math.inf]
-    tmp = f"{out}_raw"
-    bucketed = Bucketizer(splits=full, inputCol=lead, outputCol=tmp, handleInvalid="keep").transform(df)
-    last = float(len(full))
-    return bucketed.withColumn(out, F.coalesce(F.col(tmp), F.lit(last)).cast("int")).drop(tmp)
-
-
-def sequence_numbers(df: DataFrame, lead: Column, order: Sequence[Column], out: str = "seq",
-                     rows_per_bucket: int = 2_000_000, max_buckets: int = 100_000) -> DataFrame:
+def sequence_numbers(df: DataFrame, order: Sequence[Column], out: str = "seq", work_dir: str | None = None) -> DataFrame:
     """Number rows 1..N without gaps, ascending by `order`.
 
-    `lead` must be a numeric expression that is non-decreasing in `order`
-    (typically the first sort key as a number, null placed last by
-    `order`).  Bucket boundaries are computed once and fixed as literals, so
-    a recomputed task assigns the same numbers.  The offset table has at
-    most `max_buckets + 2` rows, which bounds its broadcast.
+    Rows are dealt by ranges of the whole sort key, so a leading value that
+    many rows share (or lack) is spread over tasks, and sorted within each
+    range.  They are written once with their place in it; a place and the
+    sizes of the ranges before it make the number.  `order` should tell all
+    rows apart; equal rows are numbered in any order.  The table goes to
+    `work_dir`, which must be shared storage (by default a new folder under the
+    session's output root).
     """
-    keyed = df.withColumn("_lead", lead.cast("double"))
-    n, splits = _boundaries(keyed, "_lead", rows_per_bucket, max_buckets)
-    if n <= rows_per_bucket:
-        # at most rows_per_bucket rows: one ordered partition is within bounds
-        return keyed.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long")).drop("_lead")
-    keyed = bucket_of(keyed, "_lead", splits, "_bucket")
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = (keyed.join(F.broadcast(offsets), "_bucket")
-                .withColumn(out, (F.row_number().over(within) + F.col("_offset")).cast("long")))
-    return numbered.drop("_lead", "_bucket", "_offset")
+    path = f"{work_dir or fresh_dir(df.sparkSession, 'numbering')}/ordered"
+    # the id holds the number of the range in its upper 31 bits and the place within it in the lower 33
+    df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id()) \
+        .write.parquet(path)
+    placed = df.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_place", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # one row for each range, of which there are at most as many as shuffle partitions
+    offsets = placed.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    number = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("_before") + 1
+    return placed.join(F.broadcast(offsets), "_range").withColumn(out, number).select(*df.columns, out)
 
 
 def _chunk_join(rows: DataFrame, table: DataFrame, group: Sequence[str]) -> DataFrame:

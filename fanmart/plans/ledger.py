@@ -218,16 +218,8 @@ def daily_token_activity(tx: DataFrame) -> DataFrame:
         F.sum("quantity").cast("long").alias("quantity"))
 
 
-def epoch_seconds(ts):
-    """Whole seconds since 1970-01-01 of a zone-less timestamp, without any time-zone shift."""
-    return (F.unix_date(ts.cast("date")).cast("long") * 86400
-            + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
-
-
-def ledger_sequence_numbers(tx: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
+def ledger_sequence_numbers(tx: DataFrame, work_dir: str | None = None) -> DataFrame:
     """A dense sequence number from 1 per distinct id, by time (nulls last), then id."""
     t = distinct_transactions(tx, ["transaction_timestamp"])
-    ts = F.col("transaction_timestamp")
-    numbered = sequence_numbers(t, epoch_seconds(ts), [ts.asc_nulls_last(), F.col("id")], "seq",
-                                rows_per_bucket=rows_per_bucket)
-    return numbered.select("id", "seq")
+    order = [F.col("transaction_timestamp").asc_nulls_last(), F.col("id").asc()]
+    return sequence_numbers(t, order, "seq", work_dir).select("id", "seq")

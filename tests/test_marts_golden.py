@@ -31,7 +31,8 @@ def test_user_metrics_golden(spark):
 
 def test_non_integer_winning_level_fails(spark):
     kyc = [r if r[0] != 2 else (2, 1, "2.0", ts("2024-01-05")) for r in golden.KYC]
-    dim, _ = build(spark, stg_user_kyc=kyc)
+    t = golden.frames(spark, stg_user_kyc=kyc)
+    dim = marts.dim_user(t["stg_user"], t["str_user_registration"], t["stg_user_kyc"])
     with pytest.raises(PySparkException):
         dim.collect()
 
@@ -49,6 +50,12 @@ def test_repeated_country_code_repeats_users(spark):
     assert sorted(r["primary_key"] for r in metrics.collect()) == list(range(1, len(names) + 1))
 
 
+def test_an_empty_country_name_is_null(spark):
+    _, metrics = build(spark, dim_country=[(1, "ES", ""), (2, "FR", "France")])
+    countries = {r["username"]: r["residency_country"] for r in metrics.collect()}
+    assert countries["ana"] is None and countries["ben"] == "France"
+
+
 def test_negative_elapsed_days_truncate_toward_zero(spark):
     regs = [r if r[0] != 1 else (1, ts("2024-01-03 13:00:00"), "192.0.2.1", "AFF1") for r in golden.REGISTRATIONS]
     _, metrics = build(spark, str_user_registration=regs)

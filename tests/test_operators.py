@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fanmart.functions.expressions import elapsed_days, level_as_int, round_money, start_of_day
 from fanmart.operators.graph import components_of_links, connected_components
-from fanmart.operators.intervals import containment_join
+from fanmart.operators.intervals import Blocks, containment_join
 from fanmart.operators.relational import running_total, sequence_numbers, top_per_group
 from fanmart.plans.pricing import lookup_rate_in_force, rate_pieces
 from fanmart.session import fresh_dir
@@ -21,18 +21,29 @@ def h(hours: float):
     return T0 + dt.timedelta(hours=hours)
 
 
-def test_sequence_numbers_many_buckets(spark):
+def test_sequence_numbers_follow_the_whole_order(spark):
     rnd = random.Random(7)
     rows = [(f"id{i:04d}", None if i % 17 == 0 else h(rnd.randint(0, 50))) for i in range(400)]
     df = spark.createDataFrame(rows, "id string, ts timestamp_ntz")
-    lead = F.unix_date(F.col("ts").cast("date")) * 86400 + F.hour("ts") * 3600
-    out = sequence_numbers(df.repartition(7), lead, [F.col("ts").asc_nulls_last(), F.col("id")], "seq",
-                           rows_per_bucket=25)
+    out = sequence_numbers(df.repartition(7), [F.col("ts").asc_nulls_last(), F.col("id").asc()], "seq")
+    assert out.columns == ["id", "ts", "seq"]
     got = {r["id"]: r["seq"] for r in out.collect()}
     order = sorted(rows, key=lambda r: (r[1] is None, r[1] or T0, r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(order)}
 
 
+def test_rows_without_a_leading_key_are_numbered_by_many_tasks(spark, tmp_path):
+    df = spark.range(80_000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("k"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = sequence_numbers(df, [F.col("k").asc_nulls_last(), F.col("id").asc()], "seq", str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sizes = [r["count"] for r in spark.read.parquet(f"{tmp_path}/ordered").groupBy(F.shiftright("_place", 33)).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 20_000
+    assert out.where("seq <> CASE WHEN k IS NULL THEN 40000 + (id + 1) / 2 ELSE id / 2 + 1 END").count() == 0
+
+
 def test_running_total_across_chunks(spark):
     rnd = random.Random(3)
     rows = [(f"id{i:04d}", rnd.choice([1, 2]), rnd.choice(["A", "B"]), h(rnd.randint(0, 100) / 4), rnd.randint(-5, 9))
@@ -54,17 +65,30 @@ def test_containment_join_matches_nested_loop(spark):
     points = [(i, None if i == 0 else h(i * 1.5)) for i in range(40)]
     iv = spark.createDataFrame(intervals, "k long, s timestamp_ntz, e timestamp_ntz")
     pt = spark.createDataFrame(points, "p long, t timestamp_ntz")
-    for forced in (True, False):
-        got = sorted((r["p"], r["k"]) for r in containment_join(pt, "t", iv, "s", "e", broadcast=forced).collect())
-        expected = sorted((p, k) for p, t in points for k, s, e in intervals
+    # three more take longer blocks: months, years, and no practical end
+    longer = intervals + [(8, h(-900), h(5)), (9, h(-90_000), h(20)), (10, h(9), dt.datetime(9999, 12, 31))]
+    for forced, rows in ((True, intervals), (False, intervals), (None, longer)):
+        iv = spark.createDataFrame(rows, "k long, s timestamp_ntz, e timestamp_ntz")
+        expected = sorted((p, k) for p, t in points for k, s, e in rows
                           if t is not None and s is not None and e is not None and s <= t <= e)
+        got = sorted((r["p"], r["k"]) for r in containment_join(pt, "t", iv, "s", "e", broadcast=forced).collect())
         assert got == expected
+        kept = containment_join(pt, "t", iv, "s", "e", "left", forced).collect()
+        alone = {p for p, _ in points} - {p for p, _ in expected}
+        assert sorted((r["p"], r["k"]) for r in kept if r["k"]) == expected
+        assert sorted(r["p"] for r in kept if r["k"] is None) == sorted(alone)
+
+
+def test_an_interval_without_practical_end_takes_few_rows(spark):
+    iv = spark.createDataFrame([(h(0), dt.datetime(9999, 12, 31)), (h(0), h(3)), (h(20), h(30))], "s timestamp_ntz, e timestamp_ntz")
+    assert sum(t.count() for t in Blocks.of(iv, "s", "e").tables.values()) <= 17 + 1 + 2
 
 
 def test_rate_in_force_pieces_match_definition(spark):
     rates = [(1, "CHZ", h(0), h(4), 0.1), (2, "CHZ", h(4), h(8), 0.2), (3, "CHZ", h(2), h(6), 0.3),
              (4, "CHZ", h(12), h(10), 0.4), (5, "CHZ", h(20), None, 0.5), (6, "ARV", h(0), h(30), 9.0),
-             (7, "CHZ", h(9), h(11), None), (8, "CHZ", h(9), h(11), float("nan")), (9, "CHZ", h(14), h(16), 0.9)]
+             (7, "CHZ", h(9), h(11), None), (8, "CHZ", h(9), h(11), float("nan")), (9, "CHZ", h(14), h(16), 0.9),
+             (10, "CHZ", h(22), h(2000), 1.0)]
     r = spark.createDataFrame(rates, "primary_key long, token_code string, valid_from timestamp_ntz, "
                                      "valid_to timestamp_ntz, usd_rate double")
     points = [(i, h(i / 2)) for i in range(-2, 50)] + [(999, None)]

@@ -45,7 +45,7 @@ def test_elapsed_days_truncate_toward_zero(spark, pairs):
 def test_sequence_numbers_are_one_to_n_whatever_the_partitioning(spark, keys, parts):
     rows = [(f"r{i:04d}", k) for i, k in enumerate(keys)]
     df = spark.createDataFrame(rows, "id string, k long").repartition(parts)
-    out = sequence_numbers(df, F.col("k"), [F.col("k").asc_nulls_last(), F.col("id")], "seq", rows_per_bucket=7)
+    out = sequence_numbers(df, [F.col("k").asc_nulls_last(), F.col("id").asc()], "seq")
     got = {r["id"]: r["seq"] for r in out.collect()}
     order = sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(order)}

@@ -18,11 +18,3 @@ def test_job_matches_query_sql(spark, request, folder, name):
     df = getattr(jobs, name)(spark, source_dir)
     assert df.columns == cols
     assert_same_rows(spark_rows(df, cols), expected)
-
-
-def test_sequence_numbers_with_many_buckets_match_sql(spark, sf001):
-    from fanmart.plans.ledger import ledger_sequence_numbers
-
-    cols, expected = duck_rows(query_sql("ledger_sequence_numbers"), sf001)
-    df = ledger_sequence_numbers(jobs._tx(spark, sf001), rows_per_bucket=3000)
-    assert_same_rows(spark_rows(df, cols), expected)
