@@ -12,6 +12,7 @@ from fanmart.sources.schemas import FACT_TRANSACTION, STG_USER
 from fanmart.sources.store import TableStore
 from fanmart.sources.workbooks import serial_to_timestamp
 from tests import golden
+from tests.golden import ts
 
 
 def test_unfinished_attempt_is_invisible(spark):
@@ -108,6 +109,41 @@ def test_insert_select_casts_and_appends(spark):
     assert store.row_count("stg_user") == 1
 
 
+def test_a_delivery_rewrites_only_the_months_it_falls_in(spark):
+    store = TableStore(spark, fresh_dir(spark, "merge"))
+    ledger = spark.createDataFrame(golden.LEDGER + [("u1", None, 1, "B", "BAR", 1, 1.0)], FACT_TRANSACTION)
+    month = staging.ledger_month(F.col("transaction_timestamp"))
+    store.write("fact_transaction", ledger)
+    # the first merge sorts the rows staged as a whole into months
+    staging.merge_by_key(store, "fact_transaction", ledger.limit(1), month)
+    before = store.parts("fact_transaction")
+    assert set(before) == {"2024-01", "2024-02", "2024-04", "undated"}
+    # a corrected row, a late one, a repeated one and one of a new month
+    delivery = [("t08", ts("2024-02-02 09:00:00"), 2, "S", "", 6, float("nan")), ("n1", ts("2024-02-28"), 9, "B", "BAR", 1, 1.0),
+                ("n1", ts("2024-02-28"), 9, "B", "BAR", 1, 1.0), ("n2", ts("2024-05-01"), 9, "B", "BAR", 1, 1.0)]
+    for _ in range(2):
+        merged = {r["id"]: tuple(r) for r in staging.merge_by_key(
+            store, "fact_transaction", spark.createDataFrame(delivery, FACT_TRANSACTION), month).collect()}
+        expected = {r[0]: r for r in golden.LEDGER + delivery + [("u1", None, 1, "B", "BAR", 1, 1.0)]}
+        expected["t08"] = ("t08", ts("2024-02-02 09:00:00"), 2, "S", None, 6, None)
+        assert merged == expected and store.row_count("fact_transaction") == len(expected)
+    after = store.parts("fact_transaction")
+    assert set(after) == {*before, "2024-05"}
+    assert {part for part in before if after[part] != before[part]} == {"2024-02"}
+
+
+def test_appending_leaves_earlier_files_alone(spark):
+    store = TableStore(spark, fresh_dir(spark, "append"))
+    users = spark.createDataFrame(golden.USERS, STG_USER)
+    staging.insert_select(store, "stg_user", users, STG_USER)
+    first = set(store.parts("stg_user").values())
+    staging.insert_select(store, "stg_user", users.limit(2), STG_USER, mode="append")
+    staging.insert_select(store, "stg_user", users.limit(1), STG_USER, mode="append")
+    assert first < set(store.parts("stg_user").values()) and store.row_count("stg_user") == 10
+    staging.insert_select(store, "stg_user", users.limit(3), STG_USER)
+    assert store.row_count("stg_user") == 3
+
+
 def test_csv_files_are_bound_by_their_own_headers(spark, tmp_path):
     from fanmart.sources.csv import read_csv_table
 
