@@ -209,6 +209,16 @@ def rate_table_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return pricing.rate_table_anomalies(_rates(spark, source_dir))
 
 
+def month_end_holdings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What all accounts together hold of each token at each month's end, in USD."""
+    return pricing.month_end_holdings(_tx(spark, source_dir), _rates(spark, source_dir))
+
+
+def repaired_rate_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the rate table with exactly one rate per token and instant; returns the written rows."""
+    return _store(spark, "rates").write("dim_conversion_rate_repaired", pricing.repaired_rate_intervals(_rates(spark, source_dir)))
+
+
 # marts
 
 def _store(spark: SparkSession, label: str) -> TableStore:
@@ -329,6 +339,16 @@ def monthly_active_traders(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.monthly_active_traders(_tx(spark, source_dir))
 
 
+def trader_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Of the users who first traded in a month, how many trade in each later month."""
+    return reports.trader_retention(_tx(spark, source_dir))
+
+
+def daily_volume_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's trading volume as known at its close, against the final figure."""
+    return reports.daily_volume_restatements(_tx(spark, source_dir), read_raw(spark, source_dir, "ledger_arrival"))
+
+
 def top_tokens_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's most traded tokens by bought plus sold quantity, ties kept."""
     return reports.top_tokens_per_month(_tx(spark, source_dir))

@@ -11,6 +11,7 @@ short intervals.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -68,9 +69,11 @@ class Blocks:
 
 
 def containment_join(points: DataFrame, ts: str, intervals: DataFrame, start: str, end: str,
-                     how: str = "inner", broadcast: bool | None = None) -> DataFrame:
+                     how: str = "inner", broadcast: bool | None = None, same: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Pair each point with every interval with start <= ts <= end (both ends included).
 
+    `same` names pairs of columns, of the point and of the interval, that must
+    be equal too.
     Intervals with a null bound or start > end match nothing.  A point in
     several overlapping intervals pairs with each.  `how` is "inner" or
     "left" (points without a match kept once, interval columns null).
@@ -79,7 +82,8 @@ def containment_join(points: DataFrame, ts: str, intervals: DataFrame, start: st
     blocks = Blocks.of(intervals, start, end, broadcast)
 
     def inside(p: DataFrame, i: DataFrame) -> Column:
-        return (i[start] <= p[ts]) & (p[ts] <= i[end])
+        equal = [p[own] == i[other] for own, other in same]
+        return reduce(Column.__and__, equal, (i[start] <= p[ts]) & (p[ts] <= i[end]))
 
     if how == "left" and len(blocks.tables) == 1:
         return blocks.join(points, ts, inside, "left")[0]

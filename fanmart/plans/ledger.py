@@ -8,6 +8,8 @@ compared exactly as stored: 'd' and ' D' are not deposits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,24 +118,24 @@ def favorite_club_balance(users: DataFrame, tx: DataFrame) -> DataFrame:
     return joined.select(fav["user_id"], "favorite_club", balance.cast("long").alias("favorite_club_tokens"))
 
 
-def _counted(tx: DataFrame, timed: bool = False) -> DataFrame:
-    """Rows that move a balance: known user and token, a standard type."""
-    cols = ["user_id", "token_code", "transaction_type", "quantity"] + (["transaction_timestamp"] if timed else [])
+def counted_transactions(tx: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Rows that move a balance: known user and token, a standard type; `columns` are kept besides those that tell how."""
     return distinct_transactions(
         tx.where(F.col("user_id").isNotNull() & F.col("token_code").isNotNull()
-                 & F.col("transaction_type").isin(*LEDGER_TYPES)), cols)
+                 & F.col("transaction_type").isin(*LEDGER_TYPES)),
+        ["user_id", "token_code", "transaction_type", "quantity", *columns])
 
 
 def net_token_balances(tx: DataFrame) -> DataFrame:
     """Net holding per (user_id, token_code): deposits + buys - sells - withdrawals."""
-    t = _counted(tx)
+    t = counted_transactions(tx)
     return t.groupBy("user_id", "token_code").agg(
         F.sum(signed_quantity(F.col("transaction_type"), F.col("quantity"))).cast("long").alias("balance"))
 
 
 def running_token_balance(tx: DataFrame) -> DataFrame:
     """The user's balance in the token right after each transaction, in time order."""
-    t = _counted(tx, timed=True).where(F.col("transaction_timestamp").isNotNull())
+    t = counted_transactions(tx, ["transaction_timestamp"]).where(F.col("transaction_timestamp").isNotNull())
     ts = F.col("transaction_timestamp")
     hour = F.date_format(ts, "yyyy-MM-dd HH")
     out = running_total(t, ["user_id", "token_code"], hour, [ts, F.col("id")],

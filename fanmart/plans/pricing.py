@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanmart.functions.expressions import DEPOSIT, TRADE_TYPES, round_money, usd_amount
+from fanmart.functions.expressions import DEPOSIT, TRADE_TYPES, round_money, signed_quantity, usd_amount
 from fanmart.operators.intervals import Blocks, containment_join, well_formed
 from fanmart.operators.relational import neighbour, top_per_group
-from fanmart.plans.ledger import first_transaction
-from fanmart.sources.raw import nan_as_null
+from fanmart.plans.ledger import counted_transactions, first_transaction
+from fanmart.sources.raw import nan_as_null, normalize_missing
 
+# Stands for the end of an interval that has none.
+NO_END = "9999-12-31 00:00:00"
 TX_COLS = ["id", "transaction_timestamp", "user_id", "transaction_type", "token_code", "quantity", "unit_price_chz"]
 
 
@@ -54,6 +56,41 @@ def rate_pieces(rates: DataFrame) -> DataFrame:
                        F.col("_r.usd_rate").alias("usd_rate"))
 
 
+def repaired_rate_intervals(rates: DataFrame) -> DataFrame:
+    """One rate for every instant from a token's first usable rate on.
+
+    Of the usable rows whose interval [from, to) holds an instant, the one with
+    the latest start, then the largest key, gives the rate; where there is none,
+    the last one goes on.  A row without an end holds until the token's next
+    start.  Rows without a token, start or rate and inverted ones are not usable.
+    Returns the longest stretches with one source: they neither overlap nor
+    leave gaps, the last has no end, and repairing them again changes nothing.
+
+    The rates of one token are put in order in one task: even one a minute for
+    ten years is a small table.
+    """
+    no_end = F.lit(NO_END).cast("timestamp_ntz")
+    usable = normalize_missing(rates).where("token_code IS NOT NULL AND valid_from IS NOT NULL AND usd_rate IS NOT NULL").where(
+        "valid_to IS NULL OR valid_to > valid_from")
+    in_order = Window.partitionBy("_token").orderBy("_from")
+    sources = (usable.groupBy(F.col("token_code").alias("_token"), F.col("valid_from").alias("_from"))
+               .agg(F.collect_list(F.struct("valid_to", "primary_key", "usd_rate")).alias("rows"))
+               .withColumn("next", F.lead("_from").over(in_order))
+               .select("_token", "_from", "next", F.inline("rows"))
+               .select("_token", "_from", F.coalesce("valid_to", "next", no_end).alias("_to"),
+                       F.struct("_from", "primary_key", "usd_rate").alias("source")))
+    # the source can change only where an interval starts or ends
+    bounds = sources.select(F.col("_token").alias("token_code"), F.explode(F.array("_from", "_to")).alias("start")).where(
+        F.col("start") < no_end).distinct()
+    covered = containment_join(bounds, "start", sources, "_from", "_to", same=[("token_code", "_token")])
+    chosen = covered.groupBy("token_code", "start").agg(F.max(F.when(F.col("start") < F.col("_to"), F.col("source"))).alias("source"))
+    by_time = Window.partitionBy("token_code").orderBy("start")
+    filled = chosen.withColumn("source", F.last("source", ignorenulls=True).over(by_time))
+    changes = filled.withColumn("before", F.lag("source").over(by_time)).where("NOT source <=> before")
+    return changes.select("token_code", F.col("start").alias("valid_from"), F.lead("start").over(by_time).alias("valid_to"),
+                          F.col("source.primary_key").alias("rate_primary_key"), "source.usd_rate")
+
+
 def lookup_rate_in_force(points: DataFrame, ts: str, pieces: DataFrame, how: str = "left") -> DataFrame:
     """Attach `rate_primary_key` and `usd_rate` in force at `ts` using disjoint rate pieces.
 
@@ -266,3 +303,39 @@ def holdings_value_usd(tx: DataFrame, rates: DataFrame) -> DataFrame:
     value = F.col("balance").cast("double") * price
     return j.select("user_id", "token_code", "balance", price.alias("price_chz"), value.alias("value_chz"),
                     (value * F.lit(rate).cast("double")).alias("value_usd"))
+
+
+def month_end_holdings(tx: DataFrame, rates: DataFrame) -> DataFrame:
+    """What all accounts together hold of each token at each month's end, valued in USD.
+
+    An account's balance carries on through months in which it does nothing.
+    Only changes are added up, by month: an account that comes to hold a token
+    adds one holder, one that empties its balance takes it away.  So there is one
+    row for each account, token and month with transactions, never one for each
+    month that an account merely holds.  Negative balances count as nothing
+    held.  The price is the token's latest one above 0, the rate the CHZ rate in
+    force when the next month begins.
+    """
+    t = counted_transactions(tx, ["transaction_timestamp", "unit_price_chz"]).where("transaction_timestamp IS NOT NULL")
+    month = F.trunc(F.col("transaction_timestamp").cast("date"), "month")
+    last_month = t.agg(F.max(month)).first()[0]
+    price = nan_as_null(F.col("unit_price_chz"))
+    latest = F.max(F.when(price > 0, F.struct("transaction_timestamp", "id", price.alias("price")))).alias("latest")
+    moved = t.groupBy("user_id", "token_code", month.alias("month")).agg(
+        F.sum(signed_quantity(F.col("transaction_type"), F.col("quantity"))).alias("moved"), latest)
+    account = Window.partitionBy("user_id", "token_code").orderBy("month")
+    after = F.sum("moved").over(account)
+    balances = moved.withColumn("after", after).withColumn("before", F.col("after") - F.col("moved"))
+    changes = balances.groupBy("token_code", "month").agg(
+        F.sum((F.col("after") > 0).cast("long") - (F.col("before") > 0).cast("long")).alias("holders"),
+        F.sum(F.greatest("after", F.lit(0)) - F.greatest("before", F.lit(0))).alias("held"), F.max("latest").alias("latest"))
+    token = Window.partitionBy("token_code").orderBy("month")
+    # each state holds until the month before the token's next change
+    until = F.coalesce(F.add_months(F.lead("month").over(token), -1), F.lit(last_month).cast("date"))
+    states = changes.select("token_code", "month", until.alias("until"), F.sum("holders").over(token).alias("holders"),
+                            F.sum("held").over(token).alias("held_quantity"), F.max("latest").over(token)["price"].alias("price_chz"))
+    monthly = states.withColumn("month", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
+    at_end = monthly.withColumn("_end", F.add_months("month", 1).cast("timestamp_ntz"))
+    valued = lookup_rate_in_force(at_end, "_end", rate_pieces(rates))
+    return valued.select("month", "token_code", "holders", "held_quantity", "price_chz",
+                         usd_amount(F.col("held_quantity"), F.col("price_chz"), F.col("usd_rate")).alias("value_usd"))

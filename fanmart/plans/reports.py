@@ -89,6 +89,46 @@ def monthly_active_traders(tx: DataFrame) -> DataFrame:
                                   F.count(F.when(F.col("month") == F.col("_first"), 1)).alias("new_traders"))
 
 
+def trader_retention(tx: DataFrame) -> DataFrame:
+    """Of the users who first traded in a month, how many trade in each later month up to the latest trade's.
+
+    Months without any returning trader are there with 0.
+    """
+    month = F.trunc(F.col("transaction_timestamp").cast("date"), "month")
+    active = _trade_rows(tx).select("user_id", month.alias("month")).distinct()
+    first = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    counts = active.join(first, "user_id").groupBy("cohort_month", "month").agg(F.count("*").alias("n"))
+    # from here on a row is a cohort, of which there is one a month
+    cohorts = counts.groupBy("cohort_month").agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("n"),
+                                                 F.max("month").alias("last"))
+    end = F.max("last").over(Window.partitionBy(F.lit(1)))
+    grid = cohorts.withColumn("end", end).select("cohort_month", "n", F.posexplode(
+        F.sequence("cohort_month", "end", F.expr("INTERVAL 1 MONTH"))).alias("months_since", "month"))
+    return grid.select("cohort_month", "months_since", F.col("n")[F.col("cohort_month")].alias("cohort_size"),
+                       F.coalesce(F.col("n")[F.col("month")], F.lit(0)).alias("active_traders"))
+
+
+def daily_volume_restatements(tx: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Each day's trades and quantity as known when the day closed, against all that arrived since.
+
+    A trade is known from the first time that the arrival log names it, and
+    counts only in the final figures if no arrival is known.  A day closes at
+    the midnight that ends it.
+    """
+    trades = (tx.where(F.col("transaction_type").isin(*TRADE_TYPES) & F.col("transaction_timestamp").isNotNull())
+              .select("id", "transaction_timestamp", "quantity").distinct())
+    arrived = arrivals.where("arrived_at IS NOT NULL").groupBy(F.col("transaction_id").alias("id")).agg(
+        F.min("arrived_at").alias("arrived_at"))
+    day = F.col("transaction_timestamp").cast("date")
+    in_time = F.col("arrived_at") <= F.date_add(day, 1).cast("timestamp_ntz")
+    quantity = F.coalesce(F.col("quantity").cast("long"), F.lit(0))
+    return trades.join(arrived, "id", "left").groupBy(day.alias("trade_date")).agg(
+        F.count("*").alias("trades"), F.sum(quantity).alias("traded_quantity"),
+        F.count_if(in_time).alias("trades_at_close"),
+        F.coalesce(F.sum(F.when(in_time, quantity)), F.lit(0)).alias("quantity_at_close"),
+        F.max("arrived_at").alias("last_arrival_at"))
+
+
 def top_tokens_per_month(tx: DataFrame, top: int = 3) -> DataFrame:
     """Each month's most traded tokens by bought plus sold quantity, ties kept."""
     t = tx.where(F.col("transaction_type").isin(*TRADE_TYPES) & F.col("transaction_timestamp").isNotNull()

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
-from fanmart.sources.schemas import RAW_SCHEMAS
+from fanmart.sources.schemas import RAW_SCHEMAS, SOURCE_SCHEMAS
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -67,18 +67,11 @@ def normalize_missing(df: DataFrame, columns: Iterable[str] | None = None) -> Da
     return df.select(*out)
 
 
-def read_raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table from `source_dir`, bound to its declared schema."""
-    schema = RAW_SCHEMAS[table]
-    path = f"{source_dir.rstrip('/')}/{table}.{fmt}" if fmt == "parquet" else f"{source_dir.rstrip('/')}/{table}"
-    if fmt == "parquet":
-        # the declared schema spares footer inference; columns bind by name, case-insensitively
-        df = spark.read.schema(schema).parquet(path)
-    elif fmt == "csv":
-        df = spark.read.option("header", True).csv(path)
-    else:
-        df = spark.read.format(fmt).load(path)
-    return conform_schema(df, schema)
+def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Read one raw table, a Parquet file named after it in `source_dir`, bound to its declared schema."""
+    schema = SOURCE_SCHEMAS[table]
+    # the declared schema spares footer inference; columns bind by name, case-insensitively
+    return conform_schema(spark.read.schema(schema).parquet(f"{source_dir.rstrip('/')}/{table}.parquet"), schema)
 
 
 def read_sources(spark: SparkSession, source_dir: str, tables: Iterable[str] | None = None) -> dict[str, DataFrame]:

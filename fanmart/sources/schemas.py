@@ -67,6 +67,12 @@ DIM_CONVERSION_RATE = _schema(
     ("usd_rate", DoubleType()),
 )
 
+LEDGER_ARRIVAL = _schema(
+    ("arrival_seq", LongType()),
+    ("transaction_id", StringType()),
+    ("arrived_at", TimestampNTZType()),
+)
+
 # The six raw tables in load order.
 RAW_SCHEMAS: dict[str, StructType] = {
     "stg_user": STG_USER,
@@ -79,6 +85,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
 
 RAW_TABLES = tuple(RAW_SCHEMAS)
 
+# All tables that jobs read; the arrival log is read in place and not staged.
+SOURCE_SCHEMAS: dict[str, StructType] = RAW_SCHEMAS | {"ledger_arrival": LEDGER_ARRIVAL}
+
 
 def primary_key(table: str) -> str:
     """The key column of a raw table: its first column."""
@@ -117,8 +126,10 @@ __all__ = [
     "DIM_COUNTRY",
     "DIM_USER",
     "FACT_TRANSACTION",
+    "LEDGER_ARRIVAL",
     "RAW_SCHEMAS",
     "RAW_TABLES",
+    "SOURCE_SCHEMAS",
     "STG_USER",
     "STG_USER_KYC",
     "STR_USER_REGISTRATION",

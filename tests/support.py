@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-RAW = ("stg_user", "str_user_registration", "stg_user_kyc", "dim_country", "fact_transaction", "dim_conversion_rate")
+RAW = ("stg_user", "str_user_registration", "stg_user_kyc", "dim_country", "fact_transaction", "dim_conversion_rate",
+       "ledger_arrival")
 
 
 def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
