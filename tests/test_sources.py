@@ -1,5 +1,7 @@
 """Staging, the table store, CSV and workbook reading, and the quarantine split."""
 
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from fanmart.sources.csv import read_csv_table
 from fanmart.sources.raw import conform_schema, lowercase_columns
 from fanmart.sources.schemas import FACT_TRANSACTION, STG_USER
 from fanmart.sources.store import TableStore
-from fanmart.sources.workbooks import serial_to_timestamp
+from fanmart.sources.workbooks import serial_to_timestamp, workbook_files, workbook_table
 from tests import golden
 from tests.golden import ts
 
@@ -78,6 +80,32 @@ def test_workbook_date_serials():
     assert serial_to_timestamp(45292.0 + 1 / 86_400_000_000) == "2024-01-01 00:00:00.000001"
 
 
+def test_workbook_cells_of_every_kind(spark, tmp_path):
+    # a made-up workbook of one sheet; columns B and C lack an address in row 3, and row 4 counts on the workbook's epoch
+    names = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    office = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    text = lambda value: f'<c t="inlineStr"><is><t>{value}</t></is></c>'
+    head = "".join(map(text, ("USER_ID", "Username", "note", "updated_at")))
+    rows = ['<c r="A2"><v>1</v></c><c r="B2" t="e"><v>#N/A</v></c><c r="D2" t="d"><v>2024-01-02T03:04:05.5</v></c>',
+            f'<c><v>2.0</v></c><c t="s"><v>1</v></c>{text("x")}<c t="e"><v>#REF!</v></c>',
+            '<c r="A4"><v>3</v></c><c r="B4" t="str"><v>cy</v></c><c r="D4"><v>43830.25</v></c>']
+    for from_1904, day in ((0, "2019-12-31 06:00:00"), (1, "2024-01-01 06:00:00")):
+        folder = tmp_path / str(from_1904)
+        folder.mkdir()
+        with zipfile.ZipFile(folder / "users.xlsx", "w") as z:
+            z.writestr("xl/workbook.xml", f'<workbook {names} xmlns:r="{office}"><workbookPr date1904="{from_1904}"/>'
+                                          '<sheets><sheet name="stg_user" sheetId="1" r:id="r1"/></sheets></workbook>')
+            z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                                                     '<Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>')
+            z.writestr("xl/sharedStrings.xml", f"<sst {names}><si><t>ana</t></si><si><r><t>b</t></r><r><t>en</t></r></si></sst>")
+            z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {names}><sheetData><row>{head}</row>"
+                                                   + "".join(f"<row>{row}</row>" for row in rows) + "</sheetData></worksheet>")
+        files = workbook_files(spark, str(folder))
+        got = workbook_table(files, "stg_user").select("user_id", "username", "updated_at").collect()
+        assert sorted(map(tuple, got)) == [(1, None, ts("2024-01-02 03:04:05.500000")), (2, "ben", None), (3, "cy", ts(day))]
+        assert workbook_table(files, "dim_country").count() == 0
+
+
 def test_quarantine_puts_every_id_in_one_output(spark):
     # made-up ledger rows, each breaking a different rule
     rows = golden.LEDGER + [
