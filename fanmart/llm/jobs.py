@@ -115,10 +115,9 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The toxicity of every document, by a lexicon learned from the labels of three quarters of them."""
-    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    docs, labels = _table(spark, source_dir, "documents").select("doc_id", "text"), _table(spark, source_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labels = _table(spark, source_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    lexicon = toxicity.fit(docs.where(~held_out).join(labels, "doc_id"))
+    lexicon = toxicity.fit(docs, labels.where(~held_out))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),
                          toxicity.toxicity("text", lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -133,27 +133,36 @@ def _without_overlaps(rows: list, gain) -> dict[str, float]:
     return chosen
 
 
-def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", toxic_rows: int = 2000, clean_rows: int = 4000,
-        least_evidence: float = 12.0, lexicon_size: int = 5000) -> Lexicon:
-    """Learn a lexicon from labelled texts (`toxic` 1 or 0; rows without a label teach nothing).
-
-    At most `toxic_rows` toxic and `clean_rows` clean texts are read, chosen
-    by a hash of the text, so the same table gives the same lexicon and the
-    work does not grow with it.  A pattern enters the lexicon if so many of the
-    texts that use it are toxic that chance explains it with a probability
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
+        toxic_rows: int = 2000, clean_rows: int = 4000, least_evidence: float = 12.0, lexicon_size: int = 5000) -> Lexicon:
+    """Learn a lexicon from labelled texts: `labels` has `toxic` 1 or 0 for some keys of `docs`.
+
+    At most `toxic_rows` toxic and `clean_rows` clean labels are used, chosen
+    by a hash of the key, so the same tables give the same lexicon and the
+    work does not grow with them.  A pattern enters the lexicon if so many of
+    the texts that use it are toxic that chance explains it with a probability
     below exp(-`least_evidence`), and toxic texts use it more densely; the
-    `lexicon_size` strongest are weighed against each other.  Without toxic
+    `lexicon_size` strongest are weighed against each other.  Rows without a
+    label teach nothing, and one toxic label of a key is enough.  Without toxic
     texts the lexicon is empty and every score is 0.
     """
-    rows = labelled.select(F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic")).where("toxic IS NOT NULL")
-    draw = F.xxhash64(F.lit("toxicity sample"), "text")
-    totals = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    if not totals.get(True):
-        return Lexicon({})
-    cuts = [rows.where(F.col("toxic") == kind).select(draw.alias("draw")).orderBy("draw").limit(limit)
-            .agg(F.max("draw")).first()[0] for kind, limit in ((True, toxic_rows), (False, clean_rows))]
-    sample = rows.where(draw <= F.when(F.col("toxic"), F.lit(cuts[0])).otherwise(F.lit(cuts[1]))).repartition(SAMPLE_PARTS, "text")
-    n_toxic, n_clean = min(totals[True], toxic_rows), max(min(totals.get(False, 0), clean_rows), 1)
+    known = labels.where(F.col(key).isNotNull() & F.col(toxic).isNotNull()).groupBy(key).agg(
+        (F.max(toxic) == 1).alias("toxic"))
+    totals = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    drawn = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64(F.lit("toxicity sample"), key), key).limit(limit)
+             for kind, limit in ((True, toxic_rows), (False, clean_rows))]
+    # the labels drawn are few enough to go to every task, so texts stay where they are
+    sample = docs.select(key, F.col(text).alias("text")).join(F.broadcast(drawn[0].unionByName(drawn[1])), key).select(
+        "text", "toxic").repartition(SAMPLE_PARTS).persist()
+    try:
+        read = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+        return _fit(sample, read, totals, least_evidence, lexicon_size) if read.get(True) else Lexicon({})
+    finally:
+        sample.unpersist()
+
+
+def _fit(sample: DataFrame, read: dict[bool, int], totals: dict[bool, int], least_evidence: float, lexicon_size: int) -> Lexicon:
+    n_toxic, n_clean = read[True], read.get(False, 0) or 1
 
     def strongest(patterns, *conditions: Column) -> list:
         """Patterns under the conditions; their weight is the logarithm of how much more densely toxic texts use them."""

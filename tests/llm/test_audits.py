@@ -47,12 +47,13 @@ def test_toxic_words_stems_and_exceptions_are_learned(spark):
     rows += [(with_words(f"zwinn{rnd.choice('abcdefgh')}{rnd.randrange(99)}", "zwinnert"), 1) for _ in range(60)]
     rows += [(with_words("grolk soup"), 0) for _ in range(25)] + [(with_words(), 0) for _ in range(400)]
     rows += [(None, 0), ("", 1), ("x" * 300_000, None)]
-    lexicon = toxicity.fit(spark.createDataFrame(rows, "text string, toxic int"))
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    lexicon = toxicity.fit(rows.drop("toxic"), rows.drop("text").union(rows.drop("text").limit(3)))
     new = [with_words("grоlk!", "grolk"), with_words("zwinnxyz", "zwinnq"), with_words("grolk soup", "grolk soup"), with_words(),
            None, "", "long " * 200_000]
     scores = lexicon.scores(np.array(list(lexicon.densities(new))))
     assert (scores >= 0.3).tolist() == [True, True, False, False, False, False, False]
-    nothing = toxicity.fit(spark.createDataFrame([("text", 0)], "text string, toxic int"))
+    nothing = toxicity.fit(rows.drop("toxic"), rows.where("toxic = 0"))
     assert spark.createDataFrame([("text",), (None,)], "text string").select(toxicity.toxicity("text", nothing)).distinct().count() == 1
 
 
