@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 import string
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanmart.llm.words import mix
+from fanmart.llm.words import WordCache, forget_words, mix
 from fanmart.session import fresh_dir
 
 #: Positions compared within eight consecutive words.
@@ -51,17 +52,8 @@ def words_of(text: str | None) -> list[str]:
     return text.split() if text.isascii() or not _HAS_UNSPACED.search(text) else _WORDS.findall(text)
 
 
-class _Codes(dict):
-    """The hash of each word as written in a text, without its punctuation; forgets all when it holds too many."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        code = self[word] = xxhash.xxh3_64_intdigest(word.strip(EDGES).encode("utf-8", "replace"))
-        return code
-
-
-_codes = _Codes()
+# The hash of each word as written in a text, without its punctuation.
+_codes = WordCache(lambda word: xxhash.xxh3_64_intdigest(word.strip(EDGES).encode("utf-8", "replace")))
 
 
 class _Numbers(dict):
@@ -94,6 +86,7 @@ def _masks(size: int) -> tuple[tuple[int, ...], ...]:
 
 def text_seeds(text: str | None, masks: tuple[tuple[int, ...], ...] | None = None) -> tuple[int, np.ndarray]:
     """Number of words of a text, and its hashes under the masks (by default those for an item of its size)."""
+    _codes.begin()
     words = words_of(text)
     codes = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
     hashes = [_seed_hashes(codes, mask, np.arange(len(codes) - mask[-1]))
@@ -202,7 +195,7 @@ def passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", window:
     bitmap[filled["byte"].to_numpy()] = filled["bits"].to_numpy()
 
     @F.pandas_udf("array<long>")
-    def known_seeds(texts: pd.Series) -> pd.Series:
+    def known_seeds(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         def known(value: str | None) -> np.ndarray:
             own = text_seeds(value, masks)[1]
             for nth in (1, 2):
@@ -210,7 +203,9 @@ def passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", window:
                 own = own[(bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
             return np.unique(own).view(np.int64)
 
-        return texts.map(known)
+        for texts in batches:
+            yield texts.map(known)
+        forget_words()
 
     @F.udf(MATCHES)
     def best_passages(value: str, found: list[tuple[int, str]]) -> list[tuple[int, int, int, int]]:

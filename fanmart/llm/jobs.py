@@ -109,8 +109,8 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in training sequences of 4096 tokens, with a checksum of its tokens."""
     docs = _table(spark, source_dir, "documents")
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"))
-    return packing.pack(pieces, fresh_dir(spark, "packing")).select(
-        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset")
+    # only the checksum travels to the places of the pieces, not the tokens
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), fresh_dir(spark, "packing"))
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ apart is compared with everything else in its band.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -25,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fanmart.llm.words import mix, shingles
+from fanmart.llm.words import forget_words, mix, shingles
 from fanmart.operators.graph import components_of_links
 
 BANDS, ROWS = 28, 5
@@ -85,14 +86,16 @@ def signatures(text: Column, width: int) -> Column:
     """Struct of `n_shingles`, `set_hash` (equal for equal shingle sets), `bands` and `sketch`; all null but the first without words."""
 
     @F.pandas_udf("struct<n_shingles: long, set_hash: binary, bands: array<long>, sketch: array<long>>")
-    def sign(texts: pd.Series) -> pd.DataFrame:
-        out = []
-        for value in texts:
-            own = shingles(value, width)
-            signature = super_minhash(own)
-            out.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), band_hashes(signature), sketch(signature))
-                       if len(own) else (0, None, None, None))
-        return pd.DataFrame(out, columns=["n_shingles", "set_hash", "bands", "sketch"])
+    def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            out = []
+            for value in texts:
+                own = shingles(value, width)
+                signature = super_minhash(own)
+                out.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), band_hashes(signature), sketch(signature))
+                           if len(own) else (0, None, None, None))
+            yield pd.DataFrame(out, columns=["n_shingles", "set_hash", "bands", "sketch"])
+        forget_words()
 
     return sign(text)
 
@@ -101,8 +104,10 @@ def shingle_set(text: Column, width: int) -> Column:
     """The distinct shingle hashes of a text, ascending."""
 
     @F.pandas_udf("array<long>")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda value: shingles(value, width).view(np.int64))
+    def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield texts.map(lambda value: shingles(value, width).view(np.int64))
+        forget_words()
 
     return hashed(text)
 

@@ -11,6 +11,7 @@ length and joins them to their places.
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,33 +22,45 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanmart.llm.words import batches_by_bytes
+from fanmart.llm.words import WordCache, batches_by_bytes
 
 END_OF_DOCUMENT = 1
 SEQUENCE_TOKENS = 4096
-KNOWN_PARTS = 1_000_000
+#: Distinct parts of texts whose tokens a worker remembers.
+KNOWN_PARTS = 400_000
 BATCH_CHARS = 1 << 20
-#: Parts into which the numbering of one length is split, so that a length shared by many documents is many tasks' work.
-NUMBERING_PARTS = 256
+#: Pieces that one task numbers: a length shared by more of them is several tasks' work.
+PIECES_PER_PART = 50_000
 
 
 class WordEncoder:
-    """Token ids of texts, for a tokenizer that never joins characters across white space."""
+    """Token ids of texts, for a tokenizer that never joins characters across white space and ignores case."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+        self.known = WordCache()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        self.known.begin()
+        # special tokens such as <|endoftext|> are the only parts in which capitals count
+        lowered = (text.encode() if "<|" in text else text.encode().lower() for text in texts)
+        split = [text.replace(b"\n", b" ").split(b" ") for text in lowered]
         if len(self.known) > KNOWN_PARTS:
-            self.known = {}
-        for batch in batches_by_bytes({part for parts in split for part in parts} - self.known.keys(), BATCH_CHARS):
+            self.known.clear()
+        unseen = {part for parts in split for part in parts} - self.known.keys()
+        other = []
+        for part in unseen:
+            if part.isalpha():  # ASCII letters alone need no normalisation and are one word to the model
+                ids = [token.id for token in self.tokenizer.model.tokenize(part.lower().decode())]
+                self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                other.append(part.decode())
+        for batch in batches_by_bytes(other, BATCH_CHARS):
             encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            self.known.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(batch, encoded))
+            self.known.update((part.encode(), np.array(e.ids, "<u4").tobytes()) for part, e in zip(batch, encoded))
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
@@ -85,6 +98,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text
                      pc.multiply(number.cast(pa.int64()), capacity),
                      pa.array([len(p) // 4 for p in pieces], pa.int64()), pa.array(pieces, pa.binary())],
                     names=[key, "piece", "start", "length", "token_ids"])
+        encoder.known.clear()  # a worker idles between tasks, and the next task has mostly other words
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(
@@ -160,29 +174,30 @@ def _places(counts: dict[int, int], capacity: int) -> list[tuple[int, ...]]:
 def pack(pieces: DataFrame, work_dir: str, key: str = "doc_id", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give each piece a `sequence_id` and an `offset` in a sequence of at most `capacity` tokens.
 
-    Pieces lie gapless from offset 0.  `pieces` comes from `token_pieces`; it
-    is written to `work_dir`, which must be shared storage, because it is read
-    once to count lengths and once to place the pieces.  Rows that repeat a
-    key are packed like any other.
+    Pieces lie gapless from offset 0.  `pieces` comes from `token_pieces`, with
+    or without the tokens themselves, or with further columns; it is written to
+    `work_dir`, which must be shared storage, because it is read once to count
+    lengths and once to place the pieces.  Rows that repeat a key or have none
+    are packed like any other.
     """
-    spark = pieces.sparkSession
+    spark, columns = pieces.sparkSession, pieces.columns
     pieces.write.parquet(f"{work_dir}/pieces")
-    pieces = spark.read.parquet(f"{work_dir}/pieces").withColumn(
-        "_part", F.pmod(F.xxhash64(key, "piece"), F.lit(NUMBERING_PARTS)))
+    pieces = spark.read.parquet(f"{work_dir}/pieces")
+    parts = pieces.count() // PIECES_PER_PART + 1
+    pieces = pieces.withColumn("_part", F.pmod(F.xxhash64(key, "piece"), F.lit(parts)))
     sizes = pieces.groupBy("length", "_part").count()
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("length", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     places = spark.createDataFrame(
         _places(counts, capacity), "length long, _first long, _last long, _per_bin long, _sequence long, _offset long")
-    within = Window.partitionBy("length", "_part").orderBy(key, "piece", "token_ids")
+    within = Window.partitionBy("length", "_part").orderBy(key, "piece", *[c for c in columns if c not in (key, "piece")])
     numbered = (pieces.withColumn("_number", F.row_number().over(within))
                 .join(starts, ["length", "_part"]).withColumn("_number", F.expr("_number - 1 + _before")))
     placed = numbered.join(F.broadcast(places).withColumnRenamed("length", "_length"),
                            F.expr("length = _length AND _number BETWEEN _first AND _last"))
     return placed.select(
-        key, "piece", "start", "length", "token_ids",
-        F.expr("_sequence + (_number - _first) DIV _per_bin").alias("sequence_id"),
+        *columns, F.expr("_sequence + (_number - _first) DIV _per_bin").alias("sequence_id"),
         F.expr("_offset + (_number - _first) % _per_bin * length").alias("offset"))
 
 

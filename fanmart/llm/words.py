@@ -2,26 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any, ClassVar
 
 import numpy as np
 import xxhash
 
-KNOWN_WORDS = 1_000_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """The 64-bit hash of each word, remembered; forgets all words when it holds too many."""
+class WordCache(dict):
+    """What a function gives for each word, remembered in a worker process.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN_WORDS:
+    It forgets everything when it holds `limit` words.  A worker runs the tasks
+    of one operator after those of another, so only the cache used last keeps
+    anything: `begin` empties the one before.
+    """
+
+    _last: ClassVar[WordCache | None] = None
+
+    def __init__(self, value: Callable[[Any], Any] | None = None, limit: int = 500_000):
+        super().__init__()
+        self.value, self.limit = value, limit
+
+    def begin(self) -> None:
+        if WordCache._last is not self:
+            if WordCache._last is not None:
+                WordCache._last.clear()
+            WordCache._last = self
+
+    def __missing__(self, word):
+        if len(self) >= self.limit:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = self[word] = self.value(word)
         return value
 
 
-_hashes = WordHashes()
+_hashes = WordCache(xxhash.xxh3_64_intdigest)
+
+
+def forget_words() -> None:
+    """Empty the cache used last; called at the end of a task, since a worker may idle for long after it."""
+    if WordCache._last is not None:
+        WordCache._last.clear()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -39,6 +62,7 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     have 64 bits, so two different shingles of a pair of texts collide with a
     chance below 10^-7 even at a million words.
     """
+    _hashes.begin()
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, np.uint64)
