@@ -429,4 +429,5 @@ def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFram
     """Score each distinct transaction for unusual size, price or timing."""
     from fanmart.plans import analytics
 
-    return analytics.transaction_anomaly_scores(_tx(spark, source_dir), _rates(spark, source_dir))
+    return analytics.transaction_anomaly_scores(_tx(spark, source_dir), _rates(spark, source_dir),
+                                                work_dir=fresh_dir(spark, "anomalies"))

@@ -20,6 +20,7 @@ from fanmart.functions.expressions import (
     elapsed_seconds,
     ntz_literal,
 )
+from fanmart.operators.joins import skew_safe_join
 from fanmart.operators.relational import fill_forward, neighbour, running_total, running_totals, top_per_group
 from fanmart.plans.kyc import kept_history
 from fanmart.plans.pricing import lookup_rate_in_force, rate_pieces
@@ -235,7 +236,7 @@ def conversion_propensity(users: DataFrame, registrations: DataFrame, kyc: DataF
     return score_propensity(fit_propensity_model(data), data)
 
 
-def transaction_anomaly_scores(tx: DataFrame, rates: DataFrame) -> DataFrame:
+def transaction_anomaly_scores(tx: DataFrame, rates: DataFrame, work_dir: str | None = None) -> DataFrame:
     """Score each distinct transaction for unusual size, price or timing.
 
     * quantity_z: log quantity against the account's own mean and spread;
@@ -243,9 +244,14 @@ def transaction_anomaly_scores(tx: DataFrame, rates: DataFrame) -> DataFrame:
     * hour_rarity: -log of the share of the account's rows in that hour of day;
     * usd_value at the CHZ rate in force, for context.
     All statistics are grouped sums (partially aggregated before shuffles);
-    `anomaly_score` is the largest absolute z-score plus the rarity.
+    `anomaly_score` is the largest absolute z-score plus the rarity.  With a
+    `work_dir` on shared storage the distinct ledger is written there once
+    instead of being formed anew for every statistic.
     """
     t = normalize_missing(tx).distinct()
+    if work_dir:
+        t.write.parquet(f"{work_dir}/ledger")
+        t = tx.sparkSession.read.parquet(f"{work_dir}/ledger")
     t = t.withColumn("_lq", F.when(F.col("quantity") > 0, F.log(F.col("quantity").cast("double")))) \
         .withColumn("_lp", F.when(F.col("unit_price_chz") > 0, F.log(F.col("unit_price_chz")))) \
         .withColumn("_month", F.trunc(F.col("transaction_timestamp").cast("date"), "month")) \
@@ -254,9 +260,10 @@ def transaction_anomaly_scores(tx: DataFrame, rates: DataFrame) -> DataFrame:
                                         F.count(F.lit(1)).alias("_u_rows"))
     per_token = t.groupBy("token_code", "_month").agg(F.avg("_lp").alias("_tp_mean"),
                                                       F.stddev_pop("_lp").alias("_tp_sd"))
-    per_hour = t.groupBy("user_id", "_hour").agg(F.count(F.lit(1)).alias("_h_rows"))
-    j = (t.join(per_user, "user_id", "left").join(per_token, ["token_code", "_month"], "left")
-         .join(per_hour, ["user_id", "_hour"], "left"))
+    # one row per account and hour with the account's own statistics, so the ledger meets its accounts once
+    habits = t.groupBy("user_id", F.col("_hour").alias("_h")).agg(F.count(F.lit(1)).alias("_h_rows")).join(per_user, "user_id")
+    j = (skew_safe_join(t, habits, "user_id", lambda b, s: b["_hour"].eqNullSafe(s["_h"]), how="left", salt_source="id")
+         .join(per_token, ["token_code", "_month"], "left"))
 
     def z(x, m, s):
         return F.when(F.col(s) > 0, (F.col(x) - F.col(m)) / F.col(s)).otherwise(F.when(F.col(x).isNotNull(), 0.0))
