@@ -12,6 +12,7 @@ text outside links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -37,19 +38,24 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "th": {"td", "th"}}
 VOID = frozenset(["hr"])
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>""",
-                     re.DOTALL)
+#: What markup starts with: a comment, a tag with its name, or a declaration.
+_MARKUP = re.compile(r"<(?:!--|(/?)([A-Za-z][^\s/>]*)|[!?/])")
+#: The rest of a tag, whose quoted values may hold a ">".
+_REST_OF_TAG = re.compile(r"""((?:[^>"']++|"[^"]*"|'[^']*')*+)>""")
+#: Tags with quotes left open that a page may have; behind them, every tag ends at the next ">".  Looking for the
+#: missing quotes takes a pass over the rest of the page each time.
+OPEN_QUOTES = 20
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?=[\s=/]|\Z)""", re.IGNORECASE)
 
 
-def _is_outside(tag: str, attributes: str, above: set[str]) -> bool | None:
-    """Whether an element under the tags `above` never belongs to an article; None if its links have to tell.
+def _is_outside(tag: str, attributes: str, below_article: bool, below_main: bool) -> bool | None:
+    """Whether an element never belongs to an article; None if its links have to tell.
 
     Inside an article, words such as "search" or "social" also name its
     sections, so only whole classes and roles count there.
     """
-    in_article = tag == "article" or not above.isdisjoint(("article", "main"))
+    in_article = tag == "article" or below_article or below_main
     if tag in OUTSIDE or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body", "main"):
@@ -64,7 +70,7 @@ def _is_outside(tag: str, attributes: str, above: set[str]) -> bool | None:
     if any(name in marks for kind, value in named if kind != "id" for name in value.split()):
         return True
     # reader comments below an article have few links
-    if tag != "article" and "article" not in above and any(kind == "id" and value in COMMENTS for kind, value in named):
+    if tag != "article" and not below_article and any(kind == "id" and value in COMMENTS for kind, value in named):
         return True
     return False if tag == "a" or tag in HEADINGS else None
 
@@ -74,22 +80,43 @@ class _Page:
 
     def __init__(self, html: str):
         self.parent, self.tag, self.outside = [-1], ["html"], [False]
+        self.in_article, self.in_main = [False], [False]  # the element itself or one above it
+        self.open: Counter[str] = Counter()  # elements on the stack by tag
         self.doubtful: set[int] = set()  # nodes left out if most of their text is in links
         self.pieces: list[tuple[int, int, str]] = []  # node, block number, text
-        self.block, stack, at = 0, [0], 0
+        self.block, self.open_quotes, stack, at = 0, 0, [0], 0
         while at < len(html):
             found = _MARKUP.search(html, at)
+            attributes, end = self._rest_of_markup(html, found) if found else ("", len(html))
+            if end < 0:  # no tag ends any more, but a comment may still start
+                comment = html.find("<!--", at)
+                self._text(stack[-1], html[at:comment if comment >= 0 else len(html)])
+                break
             self._text(stack[-1], html[at:found.start() if found else len(html)])
             if not found:
                 break
-            at, tag = found.end(), (found[2] or "").lower()
-            if tag in RAW and not found[1] and not found[3].endswith("/"):
+            at, tag = end, (found[2] or "").lower()
+            if tag in RAW and not found[1] and not attributes.endswith("/"):
                 end = re.compile(f"</{tag}", re.IGNORECASE).search(html, at)
                 at = end.start() if end else len(html)
             elif tag == "br":
                 self._text(stack[-1], " ")
             elif tag in BLOCKS or tag in ("a", "button", "select"):
-                self._turn(stack, tag, found[3] or "", bool(found[1]))
+                self._turn(stack, tag, attributes, bool(found[1]))
+
+    def _rest_of_markup(self, html: str, found: re.Match) -> tuple[str, int]:
+        """The attributes of a tag, and where it or other markup ends; -1 if it never does."""
+        start = found.end()
+        if found[0] == "<!--":
+            end = html.find("-->", start)
+            return "", end + 3 if end >= 0 else len(html)
+        end = html.find(">", start)
+        if found[2] and end >= 0 and self.open_quotes < OPEN_QUOTES:
+            rest = _REST_OF_TAG.match(html, start)
+            if rest:
+                return rest[1], rest.end()
+            self.open_quotes += 1
+        return html[start:end] if end >= 0 else "", end + 1 if end >= 0 else -1
 
     def _text(self, node: int, text: str) -> None:
         if text and not self.outside[node]:
@@ -101,24 +128,36 @@ class _Page:
         if not closes:
             ended = ENDS.get(tag, set()) | ({"p", *(HEADINGS if tag in HEADINGS else ())} if tag in BLOCKS else {tag})
             while len(stack) > 1 and self.tag[stack[-1]] in ended | {"a"}:
-                stack.pop()
+                self._leave(stack, len(stack) - 1)
             above = stack[-1]
-            outside = self.outside[above] or _is_outside(tag, attributes, {self.tag[node] for node in stack})
+            outside = self.outside[above] or _is_outside(
+                tag, attributes, self.in_article[above], self.in_main[above])
             if outside is None:
                 self.doubtful.add(len(self.parent))
             self.parent.append(above)
             self.tag.append(tag)
             self.outside.append(bool(outside))
+            self.in_article.append(self.in_article[above] or tag == "article")
+            self.in_main.append(self.in_main[above] or tag == "main")
             if tag not in VOID:
+                self.open[tag] += 1
                 stack.append(len(self.parent) - 1)
             return
+        if not self.open[tag]:
+            return
         for depth in range(len(stack) - 1, 0, -1):
             if self.tag[stack[depth]] == tag:
-                del stack[depth:]
+                self._leave(stack, depth)
                 return
             if tag == "a" and self.tag[stack[depth]] in BLOCKS:
                 return
 
+    def _leave(self, stack: list[int], depth: int) -> None:
+        """End the elements on the stack from a depth on."""
+        for node in stack[depth:]:
+            self.open[self.tag[node]] -= 1
+        del stack[depth:]
+
     def article(self) -> list[bool]:
         """Whether each node belongs to the main text."""
         size = len(self.parent)

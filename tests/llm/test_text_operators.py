@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -105,6 +106,20 @@ def test_main_text(html, expected):
     assert main_text.main_text(html) == expected
 
 
+@pytest.mark.parametrize("html", [
+    '<a "' * 20_000, """<a "'>""" * 14_000, "<div>" * 10_000 + "x", "<div>" * 10_000 + "</section>" * 10_000, "<p" * 40_000,
+    "<!--" * 20_000, "<article>" * 5_000 + "<b id='" * 5_000])
+def test_broken_pages_take_time_in_proportion_to_their_length(html):
+    began = time.process_time()
+    main_text.main_text(html)
+    assert time.process_time() - began < 1
+
+
+def test_quotes_hide_the_end_of_a_tag_unless_they_stay_open():
+    assert main_text.main_text('<p title="a > b">one</p><p title="x>two</p><p>three</p>') == "one\ntwo\nthree"
+    assert main_text.main_text("<p>a < b</p><p>c <!-- d") == "a < b\nc"
+
+
 def test_reply_threads_follow_nested_quotes(spark):
     # made-up messages; the third quotes the first through the second
     rows = [("c", 0, "user", "Where is it?\nI looked."), ("c", 1, "user", "Another topic"),
@@ -207,6 +222,23 @@ def test_sketches_count_the_slots_that_differ(spark):
     assert rows.select(near_duplicates.sketch_differences(F.col("a"), F.col("b"))).first()[0] == (one != other).sum()
 
 
+def test_odd_counts_never_hide_a_link(spark):
+    rnd = np.random.default_rng(3)
+    rows, linked = [], []
+    for size in (1, 2, 9, 100, 147, 900, 6000):
+        for changed in {0, 1, size // 10, size // 9, size // 8, size // 5, size}:
+            one = rnd.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+            other = np.concatenate([one[changed:], rnd.integers(0, 1 << 63, changed, dtype=np.uint64) * np.uint64(2)])
+            about = [(len(own), [0] * 12, near_duplicates.odd_counts(own).tolist()) for own in (one, other)]
+            rows.append(tuple(about))
+            linked.append((100 * (size - changed) >= 80 * (size + changed), 100 <= size < 1000 and changed >= size // 5))
+    kind = "struct<n_shingles: long, sketch: array<long>, odd: array<long>>"
+    pairs = spark.createDataFrame(rows, f"a {kind}, b {kind}").coalesce(1)
+    got = [r[0] for r in pairs.select(near_duplicates.may_be_linked(F.col("a"), F.col("b"), 80)).collect()]
+    assert all(may for may, (is_linked, _) in zip(got, linked) if is_linked)
+    assert not any(may for may, (_, is_far) in zip(got, linked) if is_far)
+
+
 def test_near_duplicate_components_equal_brute_force(spark):
     rnd = random.Random(5)
     texts = [None, "", "one two", "ONE two", "one two three"]
