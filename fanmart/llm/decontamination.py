@@ -30,8 +30,11 @@ from fanmart.session import fresh_dir
 #: Positions compared within eight consecutive words.
 SEEDS = ((0, 1, 2, 4, 7), (0, 2, 3, 6, 7))
 SPAN = 8
+#: One more mask for items of up to so many words.  With it, no choice of a fifth of an item's words hides it; longer
+#: items need no third mask for that.
+SHORT_SEEDS = {14: (0, 3, 4, 5, 6), 17: (0, 2, 3, 4, 5)}
 #: The seeds, and a mask over all words for each length of a shorter item.
-MASKS = (*SEEDS, *(tuple(range(size)) for size in range(1, SPAN)))
+MASKS = (*SEEDS, *SHORT_SEEDS.values(), *(tuple(range(size)) for size in range(1, SPAN)))
 #: The bitmap of seed hashes has two to this power bits (16 MB).
 BITMAP_POWER = 27
 MATCHES = "array<struct<item_id: long, start: int, words: int, equal_words: int>>"
@@ -79,9 +82,11 @@ def _seed_hashes(words: np.ndarray, seed: tuple[int, ...], places: np.ndarray) -
     return mix(sum(words[places + at] * factor for at, factor in zip(seed, _FACTORS)) + np.uint64(MASKS.index(seed)))
 
 
-def _masks(size: int) -> tuple[tuple[int, ...], ...]:
+def item_masks(size: int) -> tuple[tuple[int, ...], ...]:
     """The masks that find an item of `size` words."""
-    return SEEDS if size >= SPAN else tuple(mask for mask in MASKS[len(SEEDS):] if len(mask) == size)
+    if size < SPAN:
+        return (tuple(range(size)),) if size else ()
+    return (*SEEDS, *[mask for most, mask in SHORT_SEEDS.items() if size <= most][:1])
 
 
 def text_seeds(text: str | None, masks: tuple[tuple[int, ...], ...] | None = None) -> tuple[int, np.ndarray]:
@@ -90,7 +95,7 @@ def text_seeds(text: str | None, masks: tuple[tuple[int, ...], ...] | None = Non
     words = words_of(text)
     codes = np.fromiter(map(_codes.__getitem__, words), np.uint64, len(words))
     hashes = [_seed_hashes(codes, mask, np.arange(len(codes) - mask[-1]))
-              for mask in (_masks(len(codes)) if masks is None else masks) if len(codes) > mask[-1]]
+              for mask in (item_masks(len(codes)) if masks is None else masks) if len(codes) > mask[-1]]
     return len(codes), np.concatenate([*hashes, np.empty(0, np.uint64)])
 
 
@@ -116,7 +121,7 @@ class SeedIndex:
         words = np.concatenate([*coded, np.empty(0, np.uint64)])
         inside = defaultdict(list)
         for own, start in zip(coded, starts):
-            for mask in _masks(len(own)):
+            for mask in item_masks(len(own)):
                 inside[mask].append(start + np.arange(len(own) - mask[-1]))
         by_mask = {mask: np.concatenate(places) for mask, places in inside.items()}
         hashes = np.concatenate([*(_seed_hashes(words, *pair) for pair in by_mask.items()), np.empty(0, np.uint64)])
@@ -183,8 +188,8 @@ def passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", window:
     items = benchmark.select("item_id", F.col("text").alias("item")).where("item IS NOT NULL").distinct()
     items = written(items.select("item_id", "item", F.xxhash64("item_id", "item").alias("at"),
                                  item_seeds("item").alias("s")).select("item_id", "item", "at", "s.*"), "items")
-    sizes = [row[0] for row in items.select(F.least("size", F.lit(SPAN))).distinct().collect()]
-    masks = tuple(mask for size in sorted(sizes) for mask in _masks(size))
+    sizes = [row[0] for row in items.select(F.least("size", F.lit(max(SHORT_SEEDS) + 1))).distinct().collect()]
+    masks = tuple(dict.fromkeys(mask for size in sorted(sizes) for mask in item_masks(size)))
     seeds = items.select("at", F.explode("seeds").alias("seed"))
     # every seed sets two bits
     bits = seeds.select(F.explode(F.array(*[F.shiftrightunsigned("seed", 64 - BITMAP_POWER * nth).bitwiseAND(

@@ -5,6 +5,7 @@ import random
 import re
 import time
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -167,6 +168,16 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", range(8, 20))
+def test_no_fifth_of_its_words_hides_an_item(size):
+    item = [f"w{at}" for at in range(size)]
+    seeds = set(decontamination.text_seeds(" ".join(item))[1].tolist())
+    masks = decontamination.item_masks(size)
+    for changed in combinations(range(size), size // 5):
+        text = " ".join("other" if at in changed else word for at, word in enumerate(item))
+        assert not seeds.isdisjoint(decontamination.text_seeds(text, masks)[1].tolist())
+
+
 def test_benchmark_items_without_spaces_and_short_ones_are_found(spark):
     rnd = random.Random(6)
     chinese, thai = ("".join(chr(rnd.randrange(*span)) for _ in range(40)) for span in ((0x4E00, 0x9000), (0x0E01, 0x0E2F)))
