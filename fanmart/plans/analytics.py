@@ -129,7 +129,7 @@ def user_activity_features(users: DataFrame, tx: DataFrame) -> DataFrame:
     t = normalize_missing(tx).where(F.col("transaction_type").isin(*LEDGER_TYPES)) \
         .select("id", "user_id", "transaction_type", "token_code", "quantity", "transaction_timestamp").distinct()
     ts = F.col("transaction_timestamp")
-    end = t.agg(F.max(ts)).collect()[0][0]
+    end = tx.where(F.col("transaction_type").isin(*LEDGER_TYPES)).agg(F.max(ts)).collect()[0][0]
     kind, qty = F.col("transaction_type"), F.coalesce(F.col("quantity"), F.lit(0)).cast("double")
     per_user = t.groupBy("user_id").agg(
         F.count(F.when(kind == DEPOSIT, 1)).alias("deposits"),
@@ -145,19 +145,24 @@ def user_activity_features(users: DataFrame, tx: DataFrame) -> DataFrame:
     return feats
 
 
-def user_activity_segments(users: DataFrame, tx: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+def user_activity_segments(users: DataFrame, tx: DataFrame, k: int = 4, seed: int = 7,
+                           work_dir: str | None = None) -> DataFrame:
     """Cluster users into `k` activity segments with k-means over log-scaled, standardised features.
 
     Users without activity get `days_since_active` -1; whether a user was ever
     active is a feature of its own, so they are not taken for users active
     today.  Segments are numbered by ascending mean traded quantity so that
-    numbering is stable across runs.
+    numbering is stable across runs.  With a `work_dir` on shared storage the
+    features are written there once instead of being formed anew from the
+    ledger for scaling, clustering, numbering and the result.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     feats = user_activity_features(users, tx)
+    if work_dir:
+        feats = _materialize(feats, work_dir, "features")
     cols = ["deposits", "deposited_quantity", "traded_quantity", "tokens", "days_since_active"]
     logged = feats.select("user_id", *cols, (F.col("days_since_active") >= 0).cast("double").alias("ever_active"),
                           *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"l_{c}") for c in cols])

@@ -146,3 +146,8 @@ def test_linked_accounts_match_union_find(spark, sf001):
     got = {r["user_id"]: (r["component_id"], r["component_size"])
            for r in jobs.linked_account_components(spark, sf001).collect()}
     assert got == expected
+
+
+def test_segments_read_the_ledger_only_for_their_features(spark, sf001):
+    read = jobs.user_activity_segments(spark, sf001).inputFiles()
+    assert read and not [f for f in read if "fact_transaction" in f]
