@@ -33,18 +33,17 @@ def _terms(kind: Column, qty: Column) -> dict[str, Column]:
 
 
 def pair_summary(tx: DataFrame) -> DataFrame:
-    """Per (user_id, token_code) of distinct transactions: sums, non-null term counts,
-    and the pair's first transaction and last deposit (see `users_from_pairs`).
+    """Per (user_id, token_code): sums, non-null term counts, and the pair's
+    first transaction and last deposit (see `users_from_pairs`).
 
-    The ledger is deduplicated once and reduced once; per-user values come
+    `tx` must hold no copies.  The ledger is reduced once; per-user values come
     from this much smaller table.
     """
-    t = tx.distinct()
     terms = _terms(F.col("transaction_type"), F.col("quantity"))
     aggs = []
     for name, term in terms.items():
         aggs += [F.sum(term).cast("long").alias(f"{name}_sum"), F.count(term).alias(f"{name}_n")]
-    return t.groupBy("user_id", "token_code").agg(*aggs, *_first_last())
+    return tx.groupBy("user_id", "token_code").agg(*aggs, *_first_last())
 
 
 def merge_pair_summaries(a: DataFrame, b: DataFrame) -> DataFrame:
