@@ -8,8 +8,8 @@ way it is written and by what stands around it, not by the checks; proposals
 above their kind's calibrated threshold are added.
 
 Texts are handled row by row in DataFrame expressions.  The trees are fitted
-by Spark ML on a bounded sample and then written out as an expression, so
-applying them needs no shuffle.
+by Spark ML on the proposals of all texts and then written out as an expression,
+so applying them needs no shuffle.
 """
 
 from __future__ import annotations
@@ -146,37 +146,37 @@ def _tree(node) -> object:
     return split.featureIndex(), float(split.threshold()), _tree(node.leftChild()), _tree(node.rightChild())
 
 
-def fit_span_model(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = 20_000,
-                   precision: float = 0.95) -> SpanModel | None:
-    """Train on the proposals in about `sample_rows` documents, drawn by a hash of their key and text.
+def fit_span_model(docs: DataFrame, key: str = "doc_id", text: str = "text", precision: float = 0.95) -> SpanModel | None:
+    """Train on the proposals in all documents.
 
     A proposal that overlaps a strict find of its kind is a positive example,
-    any other a negative one.  A quarter of the documents is held back: each
-    kind's threshold is the lowest score from which on at least `precision` of
-    the held-back proposals are positive; a kind without one adds nothing.
-    None if the sample has no positive or no negative example.
+    any other a negative one.  A quarter of the documents, drawn by a hash of
+    their key and text, is held back: each kind's threshold is the lowest score
+    from which on at least `precision` of the held-back proposals are positive; a
+    kind without one adds nothing.  None if there is no positive or no negative
+    example to learn from.
     """
-    total = docs.count()
     draw = F.pmod(F.xxhash64(F.lit("span sample"), key, text), F.lit(1 << 30))
     body = F.coalesce(F.col(text), F.lit(""))
-    examples = (docs.where(draw < (1 << 30) * min(1.0, sample_rows / max(total, 1)))
-                .select((draw % 4 == 0).alias("held_back"), body.alias("body"))
+    # proposals that look alike are one example with their number as its weight, so the trees read a small table
+    examples = (docs.select((draw % 4 == 0).alias("held_back"), body.alias("body"))
                 .withColumn("strict", strict_spans(F.col("body")))
                 .select("held_back", "strict", F.explode(proposals(F.col("body"))).alias("span"))
                 .select("held_back", "span.kind", "span.features", _overlaps(F.col("span"), F.filter(
-                    "strict", lambda s: s["kind"] == F.col("span.kind"))).cast("double").alias("label")).persist())
+                    "strict", lambda s: s["kind"] == F.col("span.kind"))).cast("double").alias("label"))
+                .groupBy("held_back", "kind", "features", "label").agg(F.count("*").cast("double").alias("n")).persist())
     learned = examples.where("NOT held_back")
     if learned.select("label").distinct().count() < 2:
         examples.unpersist()
         return None
     columns = [f"f{i}" for i in range(N_FEATURES)]
     assembled = VectorAssembler(inputCols=columns, outputCol="vector").transform(
-        learned.select("label", *[F.col("features")[i].alias(c) for i, c in enumerate(columns)]))
-    fitted = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=10, maxDepth=3, seed=7).fit(assembled)
+        learned.select("label", "n", *[F.col("features")[i].alias(c) for i, c in enumerate(columns)]))
+    fitted = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="n", maxIter=10, maxDepth=3, seed=7).fit(assembled)
     trees = tuple((float(weight), _tree(tree._call_java("rootNode"))) for weight, tree in zip(fitted.treeWeights, fitted.trees))
     model = SpanModel(trees, {})
     scored = (examples.where("held_back").groupBy("kind", F.round(model.score(F.col("features")), 3).alias("score"))
-              .agg(F.sum("label").alias("hits"), F.count("*").alias("n")).orderBy("kind", F.desc("score")).collect())
+              .agg(F.sum(F.col("label") * F.col("n")).alias("hits"), F.sum("n").alias("n")).orderBy("kind", F.desc("score")).collect())
     examples.unpersist()
     thresholds: dict[str, float] = {}
     for kind in KINDS:

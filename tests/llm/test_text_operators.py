@@ -315,3 +315,12 @@ def test_empty_tables_give_empty_results(spark):
     labels = docs.selectExpr("doc_id", "1 AS quality")
     assert quality_rules.passing_documents(docs, labels, fresh_dir(spark, "quality")).count() == 0
     assert docs.select(language_id.predicted_language("text", language_id.fit(docs))).count() == 0
+
+
+def test_span_model_learns_from_every_document(spark):
+    # numbers made up for the test; few among many texts without any
+    few = spark.range(40).selectExpr("id AS doc_id", "CASE WHEN id % 2 = 0 THEN concat('call +49 170 1234', id + 100)"
+                                      " ELSE concat('order 98765432', id) END AS text")
+    many = few.union(spark.range(1000, 401_000).selectExpr("id", "'no number'"))
+    alone, among = personal_data.fit_span_model(few), personal_data.fit_span_model(many)
+    assert alone.thresholds and among.thresholds == alone.thresholds
