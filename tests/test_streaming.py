@@ -1,5 +1,8 @@
 """Streaming jobs over landed files: restarts and re-sent ids give the batch result."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from fanmart.plans.ledger import net_token_balances
@@ -63,3 +66,21 @@ def test_first_activity_takes_late_earlier_rows(spark):
                           f"{base}/changes", f"{base}/ckpt").awaitTermination()
     got = streams.current_values(spark, f"{base}/changes", ["user_id"]).where(F.col("user_id") == 1).first()
     assert got["first_transaction_timestamp"] == golden.ts("2024-01-02 01:00:00")
+
+
+@pytest.mark.parametrize("job", [
+    streams.hourly_volume_updates,
+])
+def test_state_is_on_disk_in_as_many_partitions_as_cores_can_use(spark, tmp_path, job):
+    _land(spark, f"{tmp_path}/landing", golden.LEDGER, "a")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        streams.write_changes(job(streams.read_ledger_stream(spark, f"{tmp_path}/landing")), f"{tmp_path}/changes",
+                              f"{tmp_path}/ckpt").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [p for p in os.listdir(tmp_path / "ckpt" / "state" / "0") if p.isdigit()]
+    assert len(partitions) == 2 * spark.sparkContext.defaultParallelism < 60
+    assert (tmp_path / "ckpt" / "state" / "0" / "0" / "1.zip").exists()
