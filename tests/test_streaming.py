@@ -72,6 +72,7 @@ def test_first_activity_takes_late_earlier_rows(spark):
     streams.hourly_volume_updates,
     streams.token_balance_updates,
     streams.distinct_ledger,
+    streams.first_activity_updates,
 ])
 def test_state_is_on_disk_in_as_many_partitions_as_cores_can_use(spark, tmp_path, job):
     _land(spark, f"{tmp_path}/landing", golden.LEDGER, "a")
