@@ -7,7 +7,7 @@ trains on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanmart.functions.expressions import (
@@ -20,7 +20,7 @@ from fanmart.functions.expressions import (
     elapsed_seconds,
     ntz_literal,
 )
-from fanmart.operators.joins import skew_safe_join
+from fanmart.operators.joins import HOT_KEY_ROWS, skew_safe_join
 from fanmart.operators.relational import fill_forward, neighbour, running_total, running_totals, top_per_group
 from fanmart.plans.kyc import kept_history
 from fanmart.plans.pricing import lookup_rate_in_force, rate_pieces
@@ -28,13 +28,13 @@ from fanmart.sources.raw import nan_as_null, normalize_missing
 
 
 def _fifo_trades(tx: DataFrame) -> DataFrame:
-    """Distinct buys and sells that can be matched: known user, token, time, positive quantity, price."""
+    """Buys and sells, copies included, that can be matched: known user, token, time, positive quantity, price."""
     t = normalize_missing(tx).where(
         F.col("transaction_type").isin(*TRADE_TYPES) & F.col("user_id").isNotNull()
         & F.col("token_code").isNotNull() & F.col("transaction_timestamp").isNotNull()
         & (F.col("quantity") > 0) & F.col("unit_price_chz").isNotNull())
     return t.select("id", "user_id", "token_code", "transaction_timestamp", "transaction_type",
-                    F.col("quantity").cast("long").alias("qty"), F.col("unit_price_chz").alias("price")).distinct()
+                    F.col("quantity").cast("long").alias("qty"), F.col("unit_price_chz").alias("price"))
 
 
 # Units of quantity per chunk of the matching axis; bounds the rows one task orders.
@@ -50,8 +50,11 @@ def _materialize(df: DataFrame, work_dir: str | None, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+PAIR = ["user_id", "token_code"]
+
+
 def fifo_realized_pnl(tx: DataFrame, rates: DataFrame, axis_chunk_units: int = AXIS_CHUNK_UNITS,
-                      work_dir: str | None = None) -> DataFrame:
+                      work_dir: str | None = None, hot_pair_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Realised profit per user and token, sells matched against earlier buys first in, first out.
 
     Quantities are laid on one axis per (user, token): buy lots occupy
@@ -64,64 +67,118 @@ def fifo_realized_pnl(tx: DataFrame, rates: DataFrame, axis_chunk_units: int = A
     valued at both legs' CHZ prices and the CHZ rates in force at their times.
     Sell quantity beyond earlier buys stays unmatched.
 
+    The trades of a pair are brought together once and matched there.  Pairs
+    with more than `hot_pair_rows` trades are spread over many tasks instead,
+    which shuffles and writes them several times.
+    """
+    t = _fifo_trades(tx)
+    pieces = rate_pieces(rates)
+    # at most (rows / hot_pair_rows) pairs qualify
+    hot = t.groupBy(*PAIR).count().where(F.col("count") > hot_pair_rows).select(*PAIR).collect()
+    if not hot:
+        return _fifo_by_pair(t, pieces)
+    pairs = F.broadcast(tx.sparkSession.createDataFrame(hot, t.select(*PAIR).schema))
+    return _fifo_by_pair(t.join(pairs, PAIR, "left_anti"), pieces).unionByName(
+        _fifo_in_chunks(t.join(pairs, PAIR, "left_semi"), pieces, axis_chunk_units, work_dir))
+
+
+def _fifo_by_pair(trades: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Match trades with one shuffle: every window and sum below works on the same partitions."""
+    t = lookup_rate_in_force(trades, "transaction_timestamp", pieces, how="left").withColumnRenamed("usd_rate", "rate")
+    t = t.drop("rate_primary_key").repartition(*PAIR).distinct()
+    is_buy, is_sell = F.col("transaction_type") == BUY, F.col("transaction_type") == SELL
+    in_time = Window.partitionBy(*PAIR).orderBy("transaction_timestamp", "id")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t = t.withColumns({"cum_buy": F.sum(F.when(is_buy, F.col("qty")).otherwise(0)).over(so_far),
+                       "cum_sell": F.sum(F.when(is_sell, F.col("qty")).otherwise(0)).over(so_far)})
+    slack = F.min(F.when(is_sell, F.col("cum_buy") - F.col("cum_sell"))).over(so_far)
+    t = t.withColumn("m_end", F.when(is_sell, F.col("cum_sell") + F.least(F.lit(0), slack)))
+    t = t.withColumn("m_start", F.coalesce(F.last("m_end", ignorenulls=True).over(
+        in_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+
+    def point(pos: Column, kind: int, **values: Column) -> Column:
+        types = {"b_price": "double", "b_rate": "double", "s_price": "double", "s_rate": "double", "s_end": "long", "sold": "long"}
+        return F.struct(pos.cast("long").alias("pos"), F.lit(kind).alias("_kind"),
+                        *[values.get(name, F.lit(None)).cast(of).alias(name) for name, of in types.items()])
+
+    # a sell without a match only cuts the axis where it is cut already, and brings its quantity
+    end = point(F.col("m_end"), 1, sold=F.col("qty"))
+    start = point(F.col("m_start"), 2, s_price=F.col("price"), s_rate=F.col("rate"), s_end=F.col("m_end"))
+    points = t.select(*PAIR, F.inline(
+        F.when(is_buy, F.array(point(F.col("cum_buy") - F.col("qty"), 0, b_price=F.col("price"), b_rate=F.col("rate"))))
+        .when(F.col("m_end") > F.col("m_start"), F.array(start, end)).otherwise(F.array(end))))
+    on_axis = Window.partitionBy(*PAIR).orderBy("pos", "_kind", "s_end")
+    up_to = on_axis.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seg = points.withColumns({"next_pos": F.lead("pos").over(on_axis)} | {
+        f"f_{c}": F.last(c, ignorenulls=True).over(up_to) for c in ("b_price", "b_rate", "s_price", "s_rate", "s_end")})
+    return _fifo_result(seg.groupBy(*PAIR).agg(F.sum("sold").alias("sold_quantity"), *_fifo_sums())
+                        .where("sold_quantity IS NOT NULL"))
+
+
+def _fifo_sums() -> list[Column]:
+    """Sums over the pieces of the axis; only those inside a match count."""
+    length = F.when((F.col("next_pos") > F.col("pos")) & (F.col("f_s_end") > F.col("pos")), F.col("next_pos") - F.col("pos"))
+    bp, br, sp, sr = F.col("f_b_price"), F.col("f_b_rate"), F.col("f_s_price"), F.col("f_s_rate")
+    usd_piece = length * (sp * sr - bp * br)
+    return [F.sum(length).cast("long").alias("matched_quantity"),
+            F.sum(length * bp).alias("cost_chz"),
+            F.sum(length * sp).alias("proceeds_chz"),
+            F.sum(usd_piece).alias("realized_pnl_usd"),
+            F.sum(F.when(usd_piece.isNotNull(), length)).cast("long").alias("usd_priced_quantity")]
+
+
+def _fifo_result(sums: DataFrame) -> DataFrame:
+    matched = F.coalesce("matched_quantity", F.lit(0))
+    return sums.select(*PAIR, "sold_quantity", matched.alias("matched_quantity"),
+                       (F.col("sold_quantity") - matched).alias("unmatched_quantity"),
+                       "cost_chz", "proceeds_chz", (F.col("proceeds_chz") - F.col("cost_chz")).alias("realized_pnl_chz"),
+                       "realized_pnl_usd", F.coalesce("usd_priced_quantity", F.lit(0)).alias("usd_priced_quantity"))
+
+
+def _fifo_in_chunks(trades: DataFrame, pieces: DataFrame, axis_chunk_units: int, work_dir: str | None) -> DataFrame:
+    """Match the trades of pairs too large for one task.
+
     Every running sum, running minimum, neighbour and fill is chunked (by
     day in time, by `axis_chunk_units` on the quantity axis), so a hot
     (user, token) pair is spread over many tasks.  Intermediate tables are
     written to `work_dir` (or checkpointed) between stages, which keeps
     each stage's plan to one pass over its input.
     """
-    t = _fifo_trades(tx)
-    t = lookup_rate_in_force(t, "transaction_timestamp", rate_pieces(rates), how="left").withColumnRenamed(
+    t = lookup_rate_in_force(trades.distinct(), "transaction_timestamp", pieces, how="left").withColumnRenamed(
         "usd_rate", "rate")
-    grp = ["user_id", "token_code"]
     day = F.date_format("transaction_timestamp", "yyyy-MM-dd")
     order = [F.col("transaction_timestamp"), F.col("id")]
     is_buy, is_sell = F.col("transaction_type") == BUY, F.col("transaction_type") == SELL
     t = _materialize(t, work_dir, "trades")
-    t = running_totals(t, grp, day, order, {"cum_buy": F.when(is_buy, F.col("qty")).otherwise(0),
+    t = running_totals(t, PAIR, day, order, {"cum_buy": F.when(is_buy, F.col("qty")).otherwise(0),
                                             "cum_sell": F.when(is_sell, F.col("qty")).otherwise(0)})
     t = _materialize(t, work_dir, "cumulative")
-    t = running_total(t, grp, day, order, F.when(is_sell, F.col("cum_buy") - F.col("cum_sell")), "slack", how="min")
+    t = running_total(t, PAIR, day, order, F.when(is_sell, F.col("cum_buy") - F.col("cum_sell")), "slack", how="min")
     t = _materialize(t, work_dir, "slack")
-    buys = t.where(is_buy).select(*grp, (F.col("cum_buy") - F.col("qty")).alias("pos"), F.lit(0).alias("_kind"),
+    buys = t.where(is_buy).select(*PAIR, (F.col("cum_buy") - F.col("qty")).alias("pos"), F.lit(0).alias("_kind"),
                                   F.col("price").alias("b_price"), F.col("rate").alias("b_rate"),
                                   F.lit(None).cast("double").alias("s_price"), F.lit(None).cast("double").alias("s_rate"),
                                   F.lit(None).cast("long").alias("s_end"))
     sells = t.where(is_sell).withColumn("m_end", F.col("cum_sell") + F.least(F.lit(0), F.col("slack")))
-    sells = neighbour(sells, grp, day, order, ["m_end"], "previous", "prev_") \
+    sells = neighbour(sells, PAIR, day, order, ["m_end"], "previous", "prev_") \
         .withColumn("m_start", F.coalesce(F.col("prev_m_end"), F.lit(0)))
     sells = sells.where(F.col("m_end") > F.col("m_start"))
-    sell_starts = sells.select(*grp, F.col("m_start").alias("pos"), F.lit(2).alias("_kind"),
+    sell_starts = sells.select(*PAIR, F.col("m_start").alias("pos"), F.lit(2).alias("_kind"),
                                F.lit(None).cast("double").alias("b_price"), F.lit(None).cast("double").alias("b_rate"),
                                F.col("price").alias("s_price"), F.col("rate").alias("s_rate"),
                                F.col("m_end").alias("s_end"))
-    sell_ends = sells.select(*grp, F.col("m_end").alias("pos"), F.lit(1).alias("_kind"),
+    sell_ends = sells.select(*PAIR, F.col("m_end").alias("pos"), F.lit(1).alias("_kind"),
                              *[F.lit(None).cast(ty).alias(c) for c, ty in
                                [("b_price", "double"), ("b_rate", "double"), ("s_price", "double"),
                                 ("s_rate", "double"), ("s_end", "long")]])
     points = _materialize(buys.unionByName(sell_starts).unionByName(sell_ends), work_dir, "axis")
     axis_chunk = F.floor(F.col("pos") / F.lit(axis_chunk_units))
     axis_order = [F.col("pos"), F.col("_kind"), F.col("s_end")]
-    points = neighbour(points, grp, axis_chunk, axis_order, ["pos"], "next", "next_")
-    seg = fill_forward(points, grp, axis_chunk, axis_order, ["b_price", "b_rate", "s_price", "s_rate", "s_end"],
+    points = neighbour(points, PAIR, axis_chunk, axis_order, ["pos"], "next", "next_")
+    seg = fill_forward(points, PAIR, axis_chunk, axis_order, ["b_price", "b_rate", "s_price", "s_rate", "s_end"],
                        prefix="f_")
-    matched = seg.where(F.col("next_pos").isNotNull() & (F.col("next_pos") > F.col("pos"))
-                        & (F.col("f_s_end") > F.col("pos")))
-    length = F.col("next_pos") - F.col("pos")
-    bp, br, sp, sr = F.col("f_b_price"), F.col("f_b_rate"), F.col("f_s_price"), F.col("f_s_rate")
-    usd_piece = length * (sp * sr - bp * br)
-    per_pair = matched.groupBy(*grp).agg(
-        F.sum(length).cast("long").alias("matched_quantity"),
-        F.sum(length * bp).alias("cost_chz"),
-        F.sum(length * sp).alias("proceeds_chz"),
-        F.sum(usd_piece).alias("realized_pnl_usd"),
-        F.sum(F.when(usd_piece.isNotNull(), length)).cast("long").alias("usd_priced_quantity"))
-    sold = t.where(is_sell).groupBy(*grp).agg(F.sum("qty").cast("long").alias("sold_quantity"))
-    out = sold.join(per_pair, grp, "left")
-    return out.select(*grp, "sold_quantity", F.coalesce("matched_quantity", F.lit(0)).alias("matched_quantity"),
-                      (F.col("sold_quantity") - F.coalesce("matched_quantity", F.lit(0))).alias("unmatched_quantity"),
-                      "cost_chz", "proceeds_chz", (F.col("proceeds_chz") - F.col("cost_chz")).alias("realized_pnl_chz"),
-                      "realized_pnl_usd", F.coalesce("usd_priced_quantity", F.lit(0)).alias("usd_priced_quantity"))
+    sold = t.where(is_sell).groupBy(*PAIR).agg(F.sum("qty").cast("long").alias("sold_quantity"))
+    return _fifo_result(sold.join(seg.groupBy(*PAIR).agg(*_fifo_sums()), PAIR, "left"))
 
 
 def user_activity_features(users: DataFrame, tx: DataFrame) -> DataFrame:

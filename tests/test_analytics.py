@@ -69,6 +69,22 @@ def test_fifo_matches_lot_queue(spark):
             assert abs(usd[key] - pnl * 0.1) < 1e-6
 
 
+def test_fifo_brings_trades_together_once(spark):
+    rnd = random.Random(8)
+    rows = [(f"tx{i:05d}", T0 + dt.timedelta(minutes=rnd.randint(0, 4000)), rnd.choice([1, 2, 3]), rnd.choice(["B", "S"]),
+             rnd.choice(["ARV", "BLZ"]), rnd.randint(1, 9), round(rnd.uniform(0.5, 3.0), 3)) for i in range(300)]
+    tx = spark.createDataFrame(rows + rows[:10], FACT_TRANSACTION)
+    rates = spark.createDataFrame([(1, "CHZ", T0, T0 + dt.timedelta(days=2), 0.1)], DIM_CONVERSION_RATE)
+    whole = fifo_realized_pnl(tx, rates)
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    # pairs counted as hot, or only some of them, give the same result
+    rounded = lambda df: sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect())
+    most = max(r["count"] for r in tx.groupBy("user_id", "token_code").count().collect())
+    for hot_rows in (0, most - 1):
+        assert rounded(fifo_realized_pnl(tx, rates, axis_chunk_units=7, hot_pair_rows=hot_rows)) == rounded(whole)
+
+
 def test_anomaly_score_flags_planted_outlier(spark):
     rows = [(f"tx{i:04d}", T0 + dt.timedelta(hours=i % 5, days=i), 1, "B", "ARV", 10 + i % 3, 1.0 + (i % 4) / 100)
             for i in range(200)]
