@@ -146,36 +146,45 @@ def _tree(node) -> object:
     return split.featureIndex(), float(split.threshold()), _tree(node.leftChild()), _tree(node.rightChild())
 
 
+def _fit_trees(examples: DataFrame) -> SpanModel | None:
+    """Trees without thresholds; None if there is no positive or no negative example to learn from."""
+    if examples.select("label").distinct().count() < 2:
+        return None
+    columns = [f"f{i}" for i in range(N_FEATURES)]
+    assembled = VectorAssembler(inputCols=columns, outputCol="vector").transform(
+        examples.select("label", "n", *[F.col("features")[i].alias(c) for i, c in enumerate(columns)]))
+    fitted = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="n", maxIter=10, maxDepth=3, seed=7).fit(assembled)
+    return SpanModel(tuple((float(weight), _tree(tree._call_java("rootNode")))
+                           for weight, tree in zip(fitted.treeWeights, fitted.trees)), {})
+
+
 def fit_span_model(docs: DataFrame, key: str = "doc_id", text: str = "text", precision: float = 0.95) -> SpanModel | None:
     """Train on the proposals in all documents.
 
     A proposal that overlaps a strict find of its kind is a positive example,
-    any other a negative one.  A quarter of the documents, drawn by a hash of
-    their key and text, is held back: each kind's threshold is the lowest score
-    from which on at least `precision` of the held-back proposals are positive; a
-    kind without one adds nothing.  None if there is no positive or no negative
-    example to learn from.
+    any other a negative one.  The trees learn from all of them.  Thresholds
+    count all of them too: documents are dealt into two halves by a hash of
+    their key and text, and each half is scored by trees that learned from the
+    other.  A kind's threshold is the lowest score from which on at least
+    `precision` of the proposals are positive; a kind without one adds nothing.
+    A half whose other half has only one sort of example is scored by the trees
+    learned from both.  None if there is no positive or no negative example.
     """
-    draw = F.pmod(F.xxhash64(F.lit("span sample"), key, text), F.lit(1 << 30))
     body = F.coalesce(F.col(text), F.lit(""))
     # proposals that look alike are one example with their number as its weight, so the trees read a small table
-    examples = (docs.select((draw % 4 == 0).alias("held_back"), body.alias("body"))
+    examples = (docs.select(F.pmod(F.xxhash64(key, text), F.lit(2)).alias("half"), body.alias("body"))
                 .withColumn("strict", strict_spans(F.col("body")))
-                .select("held_back", "strict", F.explode(proposals(F.col("body"))).alias("span"))
-                .select("held_back", "span.kind", "span.features", _overlaps(F.col("span"), F.filter(
+                .select("half", "strict", F.explode(proposals(F.col("body"))).alias("span"))
+                .select("half", "span.kind", "span.features", _overlaps(F.col("span"), F.filter(
                     "strict", lambda s: s["kind"] == F.col("span.kind"))).cast("double").alias("label"))
-                .groupBy("held_back", "kind", "features", "label").agg(F.count("*").cast("double").alias("n")).persist())
-    learned = examples.where("NOT held_back")
-    if learned.select("label").distinct().count() < 2:
+                .groupBy("half", "kind", "features", "label").agg(F.count("*").cast("double").alias("n")).persist())
+    model = _fit_trees(examples)
+    if model is None:
         examples.unpersist()
         return None
-    columns = [f"f{i}" for i in range(N_FEATURES)]
-    assembled = VectorAssembler(inputCols=columns, outputCol="vector").transform(
-        learned.select("label", "n", *[F.col("features")[i].alias(c) for i, c in enumerate(columns)]))
-    fitted = GBTClassifier(featuresCol="vector", labelCol="label", weightCol="n", maxIter=10, maxDepth=3, seed=7).fit(assembled)
-    trees = tuple((float(weight), _tree(tree._call_java("rootNode"))) for weight, tree in zip(fitted.treeWeights, fitted.trees))
-    model = SpanModel(trees, {})
-    scored = (examples.where("held_back").groupBy("kind", F.round(model.score(F.col("features")), 3).alias("score"))
+    first, second = [_fit_trees(examples.where(F.col("half") == half)) or model for half in (0, 1)]
+    score = F.when(F.col("half") == 0, second.score(F.col("features"))).otherwise(first.score(F.col("features")))
+    scored = (examples.groupBy("kind", F.round(score, 3).alias("score"))
               .agg(F.sum(F.col("label") * F.col("n")).alias("hits"), F.sum("n").alias("n")).orderBy("kind", F.desc("score")).collect())
     examples.unpersist()
     thresholds: dict[str, float] = {}
@@ -185,7 +194,7 @@ def fit_span_model(docs: DataFrame, key: str = "doc_id", text: str = "text", pre
             hits, seen = hits + row.hits, seen + row.n
             if hits >= precision * seen:
                 thresholds[kind] = row.score
-    return SpanModel(trees, thresholds)
+    return SpanModel(model.trees, thresholds)
 
 
 def with_personal_data(docs: DataFrame, model: SpanModel | None, text: str = "text") -> DataFrame:

@@ -324,3 +324,10 @@ def test_span_model_learns_from_every_document(spark):
     many = few.union(spark.range(1000, 401_000).selectExpr("id", "'no number'"))
     alone, among = personal_data.fit_span_model(few), personal_data.fit_span_model(many)
     assert alone.thresholds and among.thresholds == alone.thresholds
+
+
+def test_span_thresholds_count_every_document(spark):
+    # numbers and address made up for the test; a single text holds the only email
+    docs = spark.range(40).selectExpr("id AS doc_id", "CASE WHEN id = 7 THEN 'write to ann@example.org' WHEN id % 2 = 0"
+                                      " THEN concat('call +49 170 1234', id + 100) ELSE concat('order 98765432', id) END AS text")
+    assert "email" in personal_data.fit_span_model(docs).thresholds
