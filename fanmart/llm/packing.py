@@ -11,6 +11,7 @@ length and joins them to their places.
 
 from __future__ import annotations
 
+import re
 import struct
 from collections import Counter
 from collections.abc import Iterator
@@ -33,14 +34,34 @@ BATCH_CHARS = 1 << 20
 PIECES_PER_PART = 50_000
 
 
+#: Lower-case letters that every normalisation leaves alone, and punctuation behind them.
+WESTERN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
-    """Token ids of texts, for a tokenizer that never joins characters across white space and ignores case."""
+    """Token ids of texts, for a tokenizer that ignores case and never joins characters across white space.
+
+    It must also part letters from punctuation behind them.
+    """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known = WordCache()
+        self.marks = WordCache(lambda marks: _packed(self.tokenizer.encode(marks, add_special_tokens=False).ids), 10_000)
+        # the model knows letters beyond ASCII by other characters
+        self.spelling = str.maketrans({letter: self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0]
+                                       for letter in map(chr, range(0xDF, 0x100)) if letter.isalpha()})
+
+    def _word_ids(self, word: str, marks: str) -> bytes:
+        """Ids of a match of `WESTERN_WORD`: its letters are one word to the model, its punctuation another."""
+        letters = self.tokenizer.model.tokenize(word.translate(self.spelling))
+        return _packed([token.id for token in letters]) + self.marks[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -50,17 +71,17 @@ class WordEncoder:
         split = [text.replace(b"\n", b" ").split(b" ") for text in lowered]
         if len(self.known) > KNOWN_PARTS:
             self.known.clear()
-        unseen = {part for parts in split for part in parts} - self.known.keys()
         other = []
-        for part in unseen:
-            if part.isalpha():  # ASCII letters alone need no normalisation and are one word to the model
-                ids = [token.id for token in self.tokenizer.model.tokenize(part.lower().decode())]
-                self.known[part] = struct.pack(f"<{len(ids)}I", *ids)
-            else:
-                other.append(part.decode())
+        for part in set().union(*split):
+            if part not in self.known:
+                word = part.decode()
+                if western := WESTERN_WORD.fullmatch(word.lower()):
+                    self.known[part] = self._word_ids(*western.groups())
+                else:
+                    other.append(word)
         for batch in batches_by_bytes(other, BATCH_CHARS):
             encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            self.known.update((part.encode(), np.array(e.ids, "<u4").tobytes()) for part, e in zip(batch, encoded))
+            self.known.update((part.encode(), _packed(e.ids)) for part, e in zip(batch, encoded))
         return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 

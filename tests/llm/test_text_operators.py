@@ -6,6 +6,7 @@ import re
 import time
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -308,6 +309,18 @@ def test_packing_is_a_round_trip(spark):
     assert {k: len(r.token_ids) // 4 for k, r in whole.items()} == dict(ends)
 
 
+@needs_tokenizers
+def test_western_words_with_punctuation_skip_the_whole_tokenizer():
+    encoder = packing.WordEncoder(os.path.join(TOKENIZERS, "word_bpe_49k.json"))
+    tokenizer = encoder.tokenizer
+    encoder.tokenizer = Mock(wraps=tokenizer)
+    text = "Été, STRASSE straße?! the end... ÿ' 3rd don't <|endoftext|> İl."
+    ids = np.frombuffer(encoder.encode([text])[0], "<u4").tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+    encoded = [part for call in encoder.tokenizer.encode_batch_fast.call_args_list for part in call.args[0]]
+    assert sorted(encoded) == ["3rd", "<|endoftext|>", "don't", "İl."]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert near_duplicates.near_duplicate_components(docs, fresh_dir(spark, "near")).count() == 0
